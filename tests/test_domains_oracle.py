@@ -103,3 +103,10 @@ def test_quarantine_counts(spark, sf001):
     n = duck(sf001).execute(incident_sql.FEED_QUARANTINE_COUNT_SQL).fetchone()[0]
     assert got.count() == n
     assert got.where(F.col("reason").isNull()).count() == 0
+
+
+def test_sql_jobs(spark, sf001):
+    from starloom.jobs import sql as sql_jobs
+    assert_same(sql_jobs.sql_over_views(spark, sf001), duck(sf001), sql_jobs.SQL_OVER_VIEWS_SQL)
+    assert_same(sql_jobs.sql_with_functions(spark, sf001), duck(sf001),
+                sql_jobs.SQL_WITH_FUNCTIONS_SQL)
