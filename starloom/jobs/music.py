@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import file_day
+from starloom.functions.dates import epoch_ms_to_ts, file_day
 from starloom.functions.text import as_int
-from starloom.operators import load, quality
+from starloom.operators import conform, load, quality
 from starloom.operators.keyed import write_keyed
 from starloom.plans import music
 from starloom.session import fresh_path, use_utc
@@ -334,3 +334,37 @@ def music_star_hashed_load(spark: SparkSession, root: str, out: str | None = Non
         report = report.unionByName(nn.withColumn("check", F.lit(f"not_null:{key}")))
     quality.enforce(report)
     return t["songplays"].select("songplay_id", *music.FACT_COLUMNS)
+
+
+# Staged activity log: declared text length 256 for every text column.
+STAGED_LOG_TEXT = 256
+
+
+def staged_log_spec() -> dict:
+    text = conform.Field
+    n = STAGED_LOG_TEXT
+    return {
+        "start_time": epoch_ms_to_ts("ts"),
+        "user_id": text("userId", "int", n),
+        "session_id": text("sessionId", "int"),
+        "item_in_session": text("itemInSession", "int"),
+        "page": text("page", "string", n),
+        "artist": text("artist", "string", n),
+        "song": text("song", "string", n),
+        "length": text("length", "double"),
+        "first_name": text("firstName", "string", n),
+        "last_name": text("lastName", "string", n),
+        "level": text("level", "string", n),
+        "location": text("location", "string", n),
+        "user_agent": text("userAgent", "string", n),
+    }
+
+
+def log_stage_conform(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stage the log typed: blank text to NULL, text cut to 256 characters, rows whose
+    user id is not an integer written to a reject output; staging is replaced."""
+    out = out or fresh_path(spark, "log_staging")
+    good, rejects = conform.conform(_log(spark, root), staged_log_spec())
+    load.load_replace(good, f"{out}/staging_events")
+    load.load_replace(rejects, f"{out}/rejects")
+    return spark.read.parquet(f"{out}/staging_events")

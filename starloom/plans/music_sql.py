@@ -287,3 +287,19 @@ SELECT TRY_CAST(userId AS INTEGER) AS user_id,
        FIRST(location ORDER BY {_USER_ORDER}) AS location
 FROM listen_log WHERE userId IS NOT NULL AND userId <> '' GROUP BY 1
 """
+
+
+def _conformed(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, '^\\s*$') THEN NULL ELSE left({col}, 256) END"
+
+
+LOG_STAGE_CONFORM_SQL = f"""
+SELECT epoch_ms(ts) AS start_time, TRY_CAST({_conformed('userId')} AS INTEGER) AS user_id,
+       sessionId AS session_id, itemInSession AS item_in_session, {_conformed('page')} AS page,
+       {_conformed('artist')} AS artist, {_conformed('song')} AS song, length,
+       {_conformed('firstName')} AS first_name, {_conformed('lastName')} AS last_name,
+       {_conformed('level')} AS level, {_conformed('location')} AS location,
+       {_conformed('userAgent')} AS user_agent
+FROM listen_log
+WHERE {_conformed('userId')} IS NULL OR TRY_CAST({_conformed('userId')} AS INTEGER) IS NOT NULL
+"""

@@ -40,6 +40,7 @@ CASES = [
     (jobs.log_load_period, sql.LOG_LOAD_PERIOD_SQL),
     (jobs.users_upsert, sql.USERS_UPSERT_SQL),
     (jobs.users_insert_ignore, sql.USERS_INSERT_IGNORE_SQL),
+    (jobs.log_stage_conform, sql.LOG_STAGE_CONFORM_SQL),
 ]
 
 
