@@ -22,9 +22,9 @@ Db = dict[str, DataFrame]
 
 
 def _geo(db: Db) -> DataFrame:
-    """Address with city and country names."""
+    """Address with city and (when known) country names."""
     return (db["address"].join(db["city"], "city_id")
-            .join(db["country"], "country_id"))
+            .join(db["country"], "country_id", "left"))
 
 
 # ------------------------------------------------------------------ star
