@@ -23,7 +23,8 @@ DAY_MS = 86_400_000
 
 def markers_at_or_after(df: DataFrame, key: str, ts: str, is_marker: Column, out: str,
                         tie_order: list[str] | None = None,
-                        bucket_width: int = DAY_MS) -> DataFrame:
+                        bucket_width: int = DAY_MS,
+                        dedupe_on: list[str] | None = None) -> DataFrame:
     """Add ``out``: the number of the key's marker rows at or after each row.
 
     ``ts`` is a numeric time (epoch milliseconds).  Without ``tie_order`` rows
@@ -31,11 +32,17 @@ def markers_at_or_after(df: DataFrame, key: str, ts: str, is_marker: Column, out
     ordered newest first by ``ts`` and then by ``tie_order`` descending, and
     the count runs over rows up to and including the current one (a ROWS
     frame), so tied timestamps can differ.
+
+    With ``dedupe_on``, rows equal in (key, ts, *dedupe_on) are copies and
+    kept once; the de-duplication shares the one shuffle on (key, bucket)
+    that the windows need.
     """
     bucket = "__bucket"
     flag = "__marker"
-    rows = df.withColumn(bucket, F.floor(F.col(ts) / bucket_width)) \
-             .withColumn(flag, F.when(is_marker, 1).otherwise(0))
+    rows = df.withColumn(bucket, F.floor(F.col(ts) / bucket_width))
+    if dedupe_on is not None:
+        rows = rows.repartition(key, bucket).dropDuplicates([key, bucket, ts, *dedupe_on])
+    rows = rows.withColumn(flag, F.when(is_marker, 1).otherwise(0))
 
     per_bucket = rows.groupBy(key, bucket).agg(F.sum(flag).alias("__in_bucket"))
     later = (Window.partitionBy(key).orderBy(F.col(bucket).desc())

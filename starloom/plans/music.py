@@ -33,13 +33,18 @@ CANCEL_PAGE = "Cancellation Confirmation"
 # Order in which log rows of one user are applied.
 EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
 
+# Log rows equal in these columns are whole-row copies (a delivered file read
+# twice), so de-duplicating on them equals whole-row DISTINCT while shuffling
+# only the columns a question reads.
+LOG_KEY = ["userId", "sessionId", "itemInSession"]
+
 
 # ---------------------------------------------------------------- row sets
 
 def plays(log: DataFrame, distinct: bool = True) -> DataFrame:
     """Play rows; whole-row repeats collapse unless ``distinct`` is False."""
     p = log.where(F.col("page") == PLAY_PAGE)
-    return p.distinct() if distinct else p
+    return p.dropDuplicates(LOG_KEY) if distinct else p
 
 
 def known(log: DataFrame) -> DataFrame:
@@ -61,27 +66,29 @@ def _order_struct() -> Column:
 
 def event_phase(log: DataFrame) -> DataFrame:
     """Per known-user event, the number of downgrades at or after it."""
-    rows = (known(log).distinct()
-            .select("userId", "sessionId", "itemInSession", "ts", "page"))
-    return markers_at_or_after(rows, "userId", "ts", F.col("page") == DOWNGRADE_PAGE, "phase") \
+    rows = known(log).select("userId", "sessionId", "itemInSession", "ts", "page")
+    return markers_at_or_after(rows, "userId", "ts", F.col("page") == DOWNGRADE_PAGE, "phase",
+                               dedupe_on=["sessionId", "itemInSession"]) \
         .select("userId", "sessionId", "itemInSession", "ts", "page", "phase")
 
 
 def events_between_markers(log: DataFrame) -> DataFrame:
     """Plays per (user, period); periods are cut by home page visits (RANGE frame)."""
-    rows = (log.where(F.col("page").isin(PLAY_PAGE, HOME_PAGE)).distinct()
-            .select("userId", "ts", "page"))
-    phased = markers_at_or_after(rows, "userId", "ts", F.col("page") == HOME_PAGE, "period")
+    rows = (log.where(F.col("page").isin(PLAY_PAGE, HOME_PAGE))
+            .select("userId", "ts", "sessionId", "itemInSession", "page"))
+    phased = markers_at_or_after(rows, "userId", "ts", F.col("page") == HOME_PAGE, "period",
+                                 dedupe_on=["sessionId", "itemInSession"])
     return (phased.where(F.col("page") == PLAY_PAGE)
             .groupBy("userId", "period").agg(F.count(F.lit(1)).alias("plays")))
 
 
 def avg_events_between_markers(log: DataFrame) -> DataFrame:
     """Mean plays per (user, period) with a ROWS frame and a total row order."""
-    rows = (log.where(F.col("page").isin(PLAY_PAGE, HOME_PAGE)).distinct()
+    rows = (log.where(F.col("page").isin(PLAY_PAGE, HOME_PAGE))
             .select("userId", "ts", "sessionId", "itemInSession", "page"))
     phased = markers_at_or_after(rows, "userId", "ts", F.col("page") == HOME_PAGE, "period",
-                                 tie_order=["sessionId", "itemInSession"])
+                                 tie_order=["sessionId", "itemInSession"],
+                                 dedupe_on=["sessionId", "itemInSession"])
     counts = (phased.where(F.col("page") == PLAY_PAGE)
               .groupBy("userId", "period").agg(F.count(F.lit(1)).alias("plays")))
     return counts.agg(F.avg("plays").cast("double").alias("avg_plays"))
@@ -285,7 +292,7 @@ def plays_by_title(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (distinct play, distinct catalog row) pair with an equal title, with the
     UTC year and month of the play; ids are assigned after the join."""
     p = plays(log)
-    c = catalog.distinct().select(F.col("title").alias("c_title"), "song_id", "artist_id")
+    c = catalog.dropDuplicates(["song_id"]).select(F.col("title").alias("c_title"), "song_id", "artist_id")
     joined = p.join(c, p["song"] == c["c_title"])
     start = epoch_ms_to_ts("ts")
     fact = joined.select(*_play_columns(start), "song_id", "artist_id") \
@@ -298,7 +305,7 @@ def plays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct plays left-joined to distinct catalog rows on (title, artist, duration);
     time cut to whole seconds; id = MD5(session id text + 'yyyy-MM-dd HH:mm:ss')."""
     p = plays(log)
-    c = catalog.distinct().select(F.col("title").alias("c_title"), F.col("artist_name").alias("c_artist"),
+    c = catalog.dropDuplicates(["song_id"]).select(F.col("title").alias("c_title"), F.col("artist_name").alias("c_artist"),
                                   F.col("duration").alias("c_duration"), "song_id", "artist_id")
     joined = p.join(c, (p["song"] == c["c_title"]) & (p["artist"] == c["c_artist"])
                     & (p["length"] == c["c_duration"]), "left")

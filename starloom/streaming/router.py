@@ -98,8 +98,10 @@ def start(spark: SparkSession, folder: str, out: str, glob: str | None = None,
 
     source = read_feed(spark, folder, glob, max_files_per_trigger)
     clean = deduplicated(source)
+    # Rows are clustered by their hour folder first, so each micro-batch writes
+    # one file per folder instead of one per state partition and folder.
     queries = [
-        trigger(typed_rows(clean).writeStream.format("json")
+        trigger(typed_rows(clean).repartition("type", *HOUR_COLUMNS).writeStream.format("json")
                 .partitionBy("type", *HOUR_COLUMNS)
                 .option("path", paths.typed)
                 .option("checkpointLocation", paths.checkpoint("typed"))).start(),
