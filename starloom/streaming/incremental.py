@@ -47,7 +47,8 @@ class FactMaintainer:
         return f"{self.out}/fact"
 
     def _stage(self, df: DataFrame, name: str, by: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # one task per bucket folder, so each batch adds one file per bucket
+        (df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(by, "batch").parquet(f"{self.out}/staging/{name}"))
 
     def _read(self, name: str) -> DataFrame | None:
@@ -96,7 +97,8 @@ class FactMaintainer:
                            .join(pids, "persistent_id", "left_semi"))
         rows = incident.fact_rows(crimes_in, outcomes_in, self.hoods)
         settled = incident.settle_placeholders(rows).withColumn("cb", _bucket("crime_id", n))
-        (settled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (settled.repartition("cb").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("cb").parquet(self.fact_path))
 
     def fact(self) -> DataFrame:
