@@ -237,14 +237,20 @@ def users_insert_ignore(spark: SparkSession, root: str, out: str | None = None)
 
 # ---------------------------------------------------------- star loads
 
+SONG_BUCKETS = 16
+
+
 def music_lake_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read catalog and log with declared schemas and write the star as partitioned
-    Parquet: songs by (year, artist_id), time and plays by (year, month)."""
+    Parquet: songs by year and artist_id, time and plays by (year, month)."""
     out = out or fresh_path(spark, "music_lake")
     log, catalog = _log(spark, root), _catalog(spark, root)
+    # Songs: a folder per year, and inside it hash buckets on artist_id (a
+    # folder per artist would mean one tiny file per artist).
     songs = music.dim_songs(catalog)
-    load.load_replace(songs.repartition("year", "artist_id"), f"{out}/songs",
-                      partition_by=["year", "artist_id"])
+    (songs.repartition(SONG_BUCKETS, "artist_id").write.mode("overwrite")
+     .partitionBy("year").bucketBy(SONG_BUCKETS, "artist_id").sortBy("artist_id", "song_id")
+     .option("path", f"{out}/songs").saveAsTable("songs_" + out.rsplit("-", 1)[-1]))
     load.load_replace(music.dim_artists(catalog), f"{out}/artists")
     load.load_replace(music.dim_users(log), f"{out}/users")
     time = music.dim_time(log)
