@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.plans import sales
 from starloom.session import fresh_path, use_utc
@@ -70,9 +69,3 @@ def order_brand_list(spark: SparkSession, root: str) -> DataFrame:
     t = Lake(spark, root)
     return sales.order_brand_list(t.lineitem, t.part)
 
-
-def star_columns(spark: SparkSession, root: str) -> list[str]:
-    return _star(spark, root).columns
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "annotations")]

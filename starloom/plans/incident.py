@@ -8,7 +8,6 @@ record feed (``streaming.feed``) and meet in the outcome fact.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 from starloom.functions.dates import month_text_to_date
 from starloom.functions.text import digits_to_int
 from starloom.operators.ids import unique_id
+from starloom.operators.reshape import drop_empty_rows, explode_child, flatten_struct
 
 CONTACT_FIELDS = ["address", "e-messaging", "email", "facebook", "fax", "rss", "telephone",
                   "twitter", "website", "youtube"]
@@ -28,8 +28,8 @@ FACT_TUPLE = ["outcome", "date", "crime_id", "neighborhood_id", "force_id"]
 
 def dim_forces(forces: DataFrame) -> DataFrame:
     """A row per force and engagement method; a force without methods keeps one row."""
-    return (forces.select("id", "name", "telephone", "url",
-                          F.explode_outer("engagement_methods").alias("m"))
+    return (explode_child(forces, ["id", "name", "telephone", "url"], "engagement_methods", "m",
+                          keep_empty=True)
             .select("id", "name", "telephone", "url",
                     F.col("m.title").alias("engagement_method_title"),
                     F.col("m.url").alias("engagement_method_url")))
@@ -37,9 +37,9 @@ def dim_forces(forces: DataFrame) -> DataFrame:
 
 def senior_officers(officers: DataFrame) -> DataFrame:
     """Officers with contact fields lifted out of the contact record; bio dropped."""
-    flat = officers.select("force_id", "name", "rank",
-                           *[F.col(f"contact_details.{f}").alias(f)
-                             for f in ("email", "telephone", "twitter", "website")])
+    flat = flatten_struct(officers, {f: f"contact_details.{f}"
+                                     for f in ("email", "telephone", "twitter", "website")},
+                          keep=["force_id", "name", "rank"])
     return unique_id(flat, "officer_id")
 
 
@@ -55,11 +55,9 @@ def dim_neighborhoods(hoods: DataFrame) -> DataFrame:
 
 def neighborhood_locations(hoods: DataFrame) -> DataFrame:
     """A row per listed location that has any of its seven fields set."""
-    loc = F.col("l")
-    any_set = reduce(lambda a, b: a | b, [loc.getField(f).isNotNull() for f in LOCATION_FIELDS])
-    return (hoods.select("force_id", F.col("id").alias("neighborhood_id"),
-                         F.explode("locations").alias("l"))
-            .where(any_set)
+    children = explode_child(hoods.withColumnRenamed("id", "neighborhood_id"),
+                             ["force_id", "neighborhood_id"], "locations", "l")
+    return (drop_empty_rows(children, [F.col("l").getField(f) for f in LOCATION_FIELDS])
             .select("force_id", "neighborhood_id", F.col("l.address").alias("address"),
                     F.col("l.latitude").try_cast("double").alias("latitude"),
                     F.col("l.longitude").try_cast("double").alias("longitude"),
@@ -69,8 +67,8 @@ def neighborhood_locations(hoods: DataFrame) -> DataFrame:
 
 def neighborhood_boundaries(hoods: DataFrame) -> DataFrame:
     """A row per boundary vertex with its ring position; repeated vertices kept."""
-    return (hoods.select("force_id", F.col("id").alias("neighborhood_id"),
-                         F.posexplode("boundary").alias("vertex", "p"))
+    return (explode_child(hoods.withColumnRenamed("id", "neighborhood_id"),
+                          ["force_id", "neighborhood_id"], "boundary", "p", position="vertex")
             .select("force_id", "neighborhood_id", F.col("vertex").cast("int"),
                     F.col("p.latitude").try_cast("double").alias("latitude"),
                     F.col("p.longitude").try_cast("double").alias("longitude")))

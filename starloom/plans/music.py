@@ -16,12 +16,14 @@ use them answer different questions:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import epoch_ms_to_ts, epoch_ms_to_whole_second, weekday
 from starloom.functions.text import as_int, full_name, tokens
 from starloom.operators.ids import surrogate_key, unique_id
+from starloom.operators.joins import lookup_first
+from starloom.operators.reshape import drop_missing_keys
 from starloom.operators.windows import markers_at_or_after
 
 PLAY_PAGE = "NextSong"
@@ -49,7 +51,7 @@ def plays(log: DataFrame, distinct: bool = True) -> DataFrame:
 
 def known(log: DataFrame) -> DataFrame:
     """Rows of identified users (userId neither NULL nor empty)."""
-    return log.where(F.col("userId").isNotNull() & (F.col("userId") != ""))
+    return drop_missing_keys(log, ["userId"])
 
 
 def known_user_events(log: DataFrame) -> DataFrame:
@@ -258,14 +260,10 @@ def _play_columns(start: Column) -> list[Column]:
 def plays_lookup(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """One fact per distinct play; ids from the exact (title, artist, duration) match
     with the smallest song id, else NULL; numbered 1, 2, ... in play order."""
-    match = (catalog.groupBy(F.col("title").alias("m_title"), F.col("artist_name").alias("m_artist"),
-                             F.col("duration").alias("m_duration"))
-             .agg(F.min_by(F.struct("song_id", "artist_id"), "song_id").alias("m")))
-    p = plays(log)
-    joined = p.join(match, (p["song"] == match["m_title"]) & (p["artist"] == match["m_artist"])
-                    & (p["length"] == match["m_duration"]), "left")
-    fact = joined.select(*_play_columns(epoch_ms_to_ts("ts")),
-                         F.col("m.song_id").alias("song_id"), F.col("m.artist_id").alias("artist_id"),
+    joined = lookup_first(plays(log), catalog, ["song", "artist", "length"],
+                          ["title", "artist_name", "duration"], ["song_id"],
+                          ["song_id", "artist_id"])
+    fact = joined.select(*_play_columns(epoch_ms_to_ts("ts")), "song_id", "artist_id",
                          "ts", "sessionId", "itemInSession", "userId")
     numbered = surrogate_key(
         fact, "songplay_id",

@@ -8,7 +8,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from starloom.plans import incident, music, rental, trips, weblog
 from starloom.sources.tables import SCHEMAS

@@ -144,3 +144,33 @@ def test_quality_reports_every_failure(spark):
     dup = spark.createDataFrame([(1, "x"), (1, "x"), (None, "y"), (None, "y")], "a int, b string")
     u = quality.unique([("t", dup, ["a"]), ("t", dup, ["a", "b"])]).collect()
     assert [r["duplicate_keys"] for r in u] == [1, 1]
+
+
+def test_reshape_and_join_helpers(spark):
+    from starloom.operators import joins, reshape
+    df = spark.createDataFrame(
+        [(1, "", {"a": "x"}, [1, 2]), (2, "u", {"b": "y"}, []), (3, None, None, None)],
+        "id int, user string, m map<string,string>, arr array<int>")
+    assert [r["id"] for r in reshape.drop_missing_keys(df, ["user"]).collect()] == [2]
+    assert reshape.drop_empty_rows(df, ["user", "m"]).count() == 2
+    assert sorted(tuple(r) for r in reshape.explode_child(df, ["id"], "arr", "v").collect()) == \
+        [(1, 1), (1, 2)]
+    assert reshape.explode_child(df, ["id"], "arr", "v", keep_empty=True).count() == 4
+    cols = reshape.map_to_columns(df, "m", ["a", "b"], keep=["id"]).orderBy("id").collect()
+    assert [(r["a"], r["b"]) for r in cols] == [("x", None), (None, "y"), (None, None)]
+    nested = spark.createDataFrame([((("deep", "e"),),)],
+                                   "s struct<t:struct<v:string, `e-m`:string>>")
+    flat = reshape.flatten_struct(nested, {"v": "s.t.v", "em": "s.t.e-m"}).first()
+    assert (flat["v"], flat["em"]) == ("deep", "e")
+    rows = spark.createDataFrame([(1, "A", None), (2, "A", None), (3, "B", "x")],
+                                 "id int, name string, tag string")
+    entity, keyed = reshape.normalize_entity(rows, ["name", "tag"], "k")
+    assert entity.count() == 2
+    back = keyed.join(entity, "k").select("id", "name", "tag")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+    right = spark.createDataFrame([("A", 5, "second"), ("A", 2, "first"), ("C", 1, "c")],
+                                  "name string, rank int, label string")
+    got = joins.lookup_first(rows, right, ["name"], ["name"], ["rank"], ["label"]).collect()
+    assert sorted((r["id"], r["label"]) for r in got) == [(1, "first"), (2, "first"), (3, None)]
+    enriched = joins.left_enrich(rows, right.select("name", "label").limit(1), ["name"])
+    assert enriched.count() == 3 and "label" in enriched.columns
