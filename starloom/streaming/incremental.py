@@ -2,19 +2,20 @@
 
 Each micro-batch (``foreachBatch``) does three idempotent steps:
 
-1. stage the batch's crimes and outcomes, partitioned by a hash bucket and by
-   the batch id, with dynamic partition overwrite - a rerun of the same batch
-   replaces exactly what its first attempt wrote;
-2. find the crime buckets the batch touches: buckets of its new crimes and of
-   stored crimes whose persistent id one of its new outcomes names (looked up
-   in a persistent-id index staged per id bucket, so only those buckets are read);
-3. recompute the fact rows of the touched buckets from staging and overwrite
-   only those fact partitions.  A crime with an outcome loses its no-outcome
-   placeholder, whichever of the two arrived first.
-
-Work per batch is bounded by the touched buckets, not by the whole history.
-Progress lives in the stream checkpoint, so a stop and restart resumes at the
-first unfinished batch.
+1. stage the batch's crimes, a persistent-id index of them, and its outcomes,
+   partitioned by a hash bucket and by the batch id, with dynamic partition
+   overwrite - a rerun of a batch replaces exactly what its first attempt wrote;
+2. find the crimes the batch touches: its own crimes, and stored crimes whose
+   persistent id one of its outcomes names (looked up in the index, reading
+   only the id buckets those outcomes fall in);
+3. recompute every fact row of the touched crimes from staging (reading only
+   the crime and outcome buckets involved) and append them under the batch id.
+
+The fact is a log: a crime's current rows are those of the latest batch that
+touched it (merge on read).  Work per batch follows the batch size, not the
+history, and a crime with an outcome loses its no-outcome placeholder
+whichever arrived first.  Progress lives in the stream checkpoint, so a stop
+and restart resumes at the first unfinished batch.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def _bucket(col: str, buckets: int):
 class FactMaintainer:
     """The ``foreachBatch`` function plus the layout of staging and fact tables."""
 
-    def __init__(self, spark: SparkSession, hoods: DataFrame, out: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, hoods: DataFrame, out: str, buckets: int = 64):
         self.spark = spark
         self.hoods = hoods
         self.out = out
@@ -44,12 +45,12 @@ class FactMaintainer:
 
     @property
     def fact_path(self) -> str:
-        return f"{self.out}/fact"
+        return f"{self.out}/fact_log"
 
-    def _stage(self, df: DataFrame, name: str, by: str) -> None:
-        # one task per bucket folder, so each batch adds one file per bucket
-        (df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(by, "batch").parquet(f"{self.out}/staging/{name}"))
+    def _write(self, df: DataFrame, path: str, by: list[str]) -> None:
+        # one task per partition folder, so each batch adds one file per folder
+        (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*by).parquet(path))
 
     def _read(self, name: str) -> DataFrame | None:
         return read_if_exists(self.spark, f"{self.out}/staging/{name}")
@@ -57,57 +58,61 @@ class FactMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         n = self.buckets
         decoded = feed.decode(feed.distinct_records(batch)).persist()
-        crimes = (feed.crimes(decoded)
-                  .select("persistent_id", "id", "neighborhood_id")
+        crimes = (feed.crimes(decoded).select("persistent_id", "id", "neighborhood_id")
                   .withColumn("cb", _bucket("id", n)).withColumn("pb", _bucket("persistent_id", n))
                   .withColumn("batch", F.lit(batch_id)))
-        outcomes = (feed.outcomes(decoded)
-                    .select("persistent_id", "category_name", "date")
+        outcomes = (feed.outcomes(decoded).select("persistent_id", "category_name", "date")
                     .withColumn("pb", _bucket("persistent_id", n))
                     .withColumn("batch", F.lit(batch_id)))
-        self._stage(crimes.drop("pb"), "crimes", "cb")
-        self._stage(crimes.select("persistent_id", "cb", "pb", "batch"), "crime_pids", "pb")
-        self._stage(outcomes, "outcomes", "pb")
+        staging = f"{self.out}/staging"
+        self._write(crimes.drop("pb"), f"{staging}/crimes", ["cb", "batch"])
+        self._write(crimes.select("persistent_id", "id", "cb", "pb", "batch"),
+                    f"{staging}/crime_pids", ["pb", "batch"])
+        self._write(outcomes, f"{staging}/outcomes", ["pb", "batch"])
 
-        touched = {r["cb"] for r in crimes.select("cb").distinct().collect()}
+        touched = crimes.select("id", "cb")
         new_pb = [r["pb"] for r in outcomes.select("pb").distinct().collect()]
-        pid_index = self._read("crime_pids")
-        if new_pb and pid_index is not None:
-            hits = (pid_index.where(F.col("pb").isin(new_pb))
-                    .join(outcomes.select("persistent_id").distinct(), "persistent_id", "left_semi")
-                    .select("cb").distinct().collect())
-            touched |= {r["cb"] for r in hits}
+        if new_pb:
+            index = self._read("crime_pids")
+            named = (index.where(F.col("pb").isin(new_pb))
+                     .join(outcomes.select("persistent_id").distinct(), "persistent_id", "left_semi")
+                     .select("id", "cb"))
+            touched = touched.unionByName(named)
+        touched = touched.distinct().persist()
+        touched_cb = [r["cb"] for r in touched.select("cb").distinct().collect()]
         decoded.unpersist()
-        if not touched:
+        if not touched_cb:
+            touched.unpersist()
             return
 
-        stored_crimes = self._read("crimes")
-        if stored_crimes is None:
-            return
-        crimes_in = stored_crimes.where(F.col("cb").isin(sorted(touched)))
+        crimes_in = (self._read("crimes").where(F.col("cb").isin(touched_cb))
+                     .join(touched.select("id"), "id", "left_semi"))
+        pids = crimes_in.select("persistent_id").distinct()
+        pid_buckets = [r["pb"] for r in pids.select(_bucket("persistent_id", n).alias("pb"))
+                       .distinct().collect()]
         stored_outcomes = self._read("outcomes")
         if stored_outcomes is None:
             outcomes_in = self.spark.createDataFrame(
                 [], "persistent_id string, category_name string, date string")
         else:
-            pids = crimes_in.select("persistent_id").distinct()
-            pid_buckets = [r["pb"] for r in pids.select(_bucket("persistent_id", n).alias("pb"))
-                           .distinct().collect()]
             outcomes_in = (stored_outcomes.where(F.col("pb").isin(pid_buckets))
                            .join(pids, "persistent_id", "left_semi"))
         rows = incident.fact_rows(crimes_in, outcomes_in, self.hoods)
-        settled = incident.settle_placeholders(rows).withColumn("cb", _bucket("crime_id", n))
-        (settled.repartition("cb").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("cb").parquet(self.fact_path))
+        settled = incident.settle_placeholders(rows).withColumn("batch", F.lit(batch_id))
+        self._write(settled, self.fact_path, ["batch"])
+        touched.unpersist()
 
     def fact(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.fact_path).select(*incident.FACT_TUPLE)
-        return unique_id(stored, "outcome_id")
+        """Current fact rows: per crime, the rows of the latest batch that touched it."""
+        log = self.spark.read.parquet(self.fact_path)
+        latest = log.groupBy("crime_id").agg(F.max("batch").alias("__latest"))
+        current = log.join(latest, (log["crime_id"] == latest["crime_id"])
+                           & (log["batch"] == latest["__latest"]), "left_semi")
+        return unique_id(current.select(*incident.FACT_TUPLE), "outcome_id")
 
 
 def run(spark: SparkSession, folder: str, hoods: DataFrame, out: str, glob: str | None = None,
-        max_files_per_trigger: int | None = None, buckets: int = 32) -> FactMaintainer:
+        max_files_per_trigger: int | None = None, buckets: int = 64) -> FactMaintainer:
     """Drain the landing folder into the fact (availableNow) and wait."""
     maintainer = FactMaintainer(spark, hoods, out, buckets)
     source = read_feed(spark, folder, glob, max_files_per_trigger)
