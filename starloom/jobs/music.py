@@ -200,7 +200,7 @@ def log_load_period(spark: SparkSession, root: str, days: list[str] | None = Non
     log = _log(spark, root)
     rows = (log.withColumn("load_day", file_day("file_name"))
             .where(F.col("load_day").isin(wanted)))
-    load.load_replace(rows.repartition("load_day"), out, partition_by=["load_day"],
+    load.load_replace(rows.hint("rebalance", "load_day"), out, partition_by=["load_day"],
                       only_touched_partitions=True)
     cols = ["load_day"] + [c for c in log.columns]
     return spark.read.parquet(out).where(F.col("load_day").isin(wanted)).select(*cols)
@@ -254,10 +254,10 @@ def music_lake_etl(spark: SparkSession, root: str, out: str | None = None) -> Da
     load.load_replace(music.dim_artists(catalog), f"{out}/artists")
     load.load_replace(music.dim_users(log), f"{out}/users")
     time = music.dim_time(log)
-    load.load_replace(time.repartition("year", "month"), f"{out}/time",
+    load.load_replace(time.hint("rebalance", "year", "month"), f"{out}/time",
                       partition_by=["year", "month"])
     fact = music.plays_by_title(log, catalog)
-    load.load_replace(fact.repartition("year", "month"), f"{out}/songplays",
+    load.load_replace(fact.hint("rebalance", "year", "month"), f"{out}/songplays",
                       partition_by=["year", "month"])
     cols = ["songplay_id", *music.FACT_COLUMNS, "year", "month"]
     return spark.read.parquet(f"{out}/songplays").select(*cols)
@@ -314,7 +314,7 @@ def _hashed_star(spark: SparkSession, root: str, out: str,
     log = spark.read.schema(SCHEMAS["listen_log"]).parquet(f"{out}/staging_events")
     catalog = spark.read.schema(SCHEMAS["song_catalog"]).parquet(f"{out}/staging_songs")
     fact = music.plays_hashed(log, catalog).withColumn("load_day", F.to_date("start_time"))
-    load.load_replace(fact.repartition("load_day"), f"{out}/songplays", partition_by=["load_day"],
+    load.load_replace(fact.hint("rebalance", "load_day"), f"{out}/songplays", partition_by=["load_day"],
                       only_touched_partitions=True)
     load.load_replace(music.dim_users(log), f"{out}/users")
     load.load_replace(music.dim_songs(catalog), f"{out}/songs")

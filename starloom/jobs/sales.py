@@ -55,7 +55,7 @@ def cube_lookup(spark: SparkSession, root: str, out: str | None = None) -> DataF
     the stored 'region' partition alone."""
     out = out or fresh_path(spark, "revenue_cube")
     cube = sales.cube(_star(spark, root))
-    cube.repartition("grouping").write.mode("overwrite").partitionBy("grouping").parquet(out)
+    cube.hint("rebalance", "grouping").write.mode("overwrite").partitionBy("grouping").parquet(out)
     return sales.cube_lookup(spark.read.parquet(out), "region", ["r_name"])
 
 

@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
 def markers_at_or_after(df: DataFrame, key: str, ts: str, is_marker: Column, out: str,
                         tie_order: list[str] | None = None,
-                        bucket_width: int = DAY_MS,
+                        bucket_width: int = HOUR_MS,
                         dedupe_on: list[str] | None = None) -> DataFrame:
     """Add ``out``: the number of the key's marker rows at or after each row.
 

@@ -48,8 +48,8 @@ class FactMaintainer:
         return f"{self.out}/fact_log"
 
     def _write(self, df: DataFrame, path: str, by: list[str]) -> None:
-        # one task per partition folder, so each batch adds one file per folder
-        (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # rows grouped by folder, so each batch adds few files per folder
+        (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*by).parquet(path))
 
     def _read(self, name: str) -> DataFrame | None:
