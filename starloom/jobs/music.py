@@ -18,7 +18,7 @@ from starloom.functions.text import as_int
 from starloom.operators import conform, load, quality
 from starloom.operators.keyed import write_keyed
 from starloom.plans import music
-from starloom.session import fresh_path, use_utc
+from starloom.session import default_buckets, fresh_path, use_utc
 from starloom.sources.files import read_quoted_csv, write_quoted_csv
 from starloom.sources.tables import SCHEMAS, Lake
 
@@ -237,9 +237,6 @@ def users_insert_ignore(spark: SparkSession, root: str, out: str | None = None)
 
 # ---------------------------------------------------------- star loads
 
-SONG_BUCKETS = 16
-
-
 def music_lake_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read catalog and log with declared schemas and write the star as partitioned
     Parquet: songs by year and artist_id, time and plays by (year, month)."""
@@ -248,8 +245,9 @@ def music_lake_etl(spark: SparkSession, root: str, out: str | None = None) -> Da
     # Songs: a folder per year, and inside it hash buckets on artist_id (a
     # folder per artist would mean one tiny file per artist).
     songs = music.dim_songs(catalog)
-    (songs.repartition(SONG_BUCKETS, "artist_id").write.mode("overwrite")
-     .partitionBy("year").bucketBy(SONG_BUCKETS, "artist_id").sortBy("artist_id", "song_id")
+    buckets = default_buckets(spark)
+    (songs.repartition(buckets, "artist_id").write.mode("overwrite")
+     .partitionBy("year").bucketBy(buckets, "artist_id").sortBy("artist_id", "song_id")
      .option("path", f"{out}/songs").saveAsTable("songs_" + out.rsplit("-", 1)[-1]))
     load.load_replace(music.dim_artists(catalog), f"{out}/artists")
     load.load_replace(music.dim_users(log), f"{out}/users")

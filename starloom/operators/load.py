@@ -83,10 +83,16 @@ class VersionedTable:
         self.path = path
 
     def latest(self) -> int | None:
-        stored = read_if_exists(self.spark, self.path)
-        if stored is None or VERSION not in stored.columns:
-            return None
-        return stored.agg(F.max(VERSION)).first()[0]
+        """The newest committed version, from the folder listing alone.  A
+        version folder appears only when its write job commits."""
+        sc = self.spark.sparkContext
+        jvm = sc._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{VERSION}=*")
+        fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
+        statuses = fs.globStatus(pattern) or []
+        versions = [int(st.getPath().getName().split("=", 1)[1]) for st in statuses
+                    if st.isDirectory()]
+        return max(versions) if versions else None
 
     def current(self) -> DataFrame | None:
         v = self.latest()

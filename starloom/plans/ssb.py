@@ -25,7 +25,7 @@ SCHEMAS = {
 
 
 def stage_star(spark: SparkSession, tables: dict[str, DataFrame], out: str,
-               buckets: int = 16) -> dict[str, DataFrame]:
+               buckets: int | None = None) -> dict[str, DataFrame]:
     """Write the five tables as gzip CSV parts, load them back with declared
     schemas, and store them laid out for co-located joins and date scans."""
     staged = {}

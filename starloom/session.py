@@ -68,3 +68,9 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the work root for one run's output."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for clustered tables: one bucket per shuffle partition, so a
+    bucketed table lines up with the session's joins and aggregations."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -43,14 +43,22 @@ class RouterPaths:
         return f"{self.out}/_checkpoints/{name}"
 
 
+# Raw records gathered into one archive flush: 5 MB, or whatever arrived in 60 s.
+ARCHIVE_FLUSH_BYTES = 5 * 1024 * 1024
+ARCHIVE_FLUSH_INTERVAL = "60 seconds"
+
+
 def read_feed(spark: SparkSession, folder: str, glob: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None,
+              max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The record feed as a stream, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS["crime_feed"])
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -86,9 +94,12 @@ def rejected_rows(records: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, folder: str, out: str, glob: str | None = None,
           available_now: bool = True, max_files_per_trigger: int | None = None,
-          archive_interval: str = "60 seconds") -> list[StreamingQuery]:
+          archive_interval: str = ARCHIVE_FLUSH_INTERVAL) -> list[StreamingQuery]:
     """Start the three router queries; with ``available_now`` they stop when the
-    landing folder is drained (a scheduled or catch-up run)."""
+    landing folder is drained (a scheduled or catch-up run).  The archive
+    query takes at most 5 MB of input per micro-batch and, when running
+    continuously, fires every 60 seconds, so archive files are flushed by
+    size or by time."""
     paths = RouterPaths(out)
 
     def trigger(writer, interval: str | None = None):
@@ -108,7 +119,8 @@ def start(spark: SparkSession, folder: str, out: str, glob: str | None = None,
         trigger(rejected_rows(clean).writeStream.format("parquet")
                 .option("path", paths.quarantine)
                 .option("checkpointLocation", paths.checkpoint("quarantine"))).start(),
-        trigger(source.select("sequence_number", "arrival_time", "data")
+        trigger(read_feed(spark, folder, glob, max_bytes_per_trigger=ARCHIVE_FLUSH_BYTES)
+                .select("sequence_number", "arrival_time", "data")
                 .writeStream.format("parquet")
                 .option("path", paths.archive)
                 .option("checkpointLocation", paths.checkpoint("archive")),
