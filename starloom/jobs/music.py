@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import epoch_ms_to_ts, file_day
 from starloom.functions.text import as_int
 from starloom.operators import conform, load, quality
-from starloom.operators.keyed import write_keyed
+from starloom.operators.keyed import drop_token, write_keyed
 from starloom.plans import music
 from starloom.session import default_buckets, fresh_path, use_utc
 from starloom.sources.files import read_quoted_csv, write_quoted_csv
@@ -164,21 +164,26 @@ def _keyed_from_log(spark: SparkSession, root: str, name: str, out: str | None)
 
 
 def session_item(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return _keyed_from_log(spark, root, "songs_session", out)
+    return drop_token(_keyed_from_log(spark, root, "songs_session", out))
 
 
-def session_playlist(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def session_playlist_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The stored playlist table, with its partition token, for key lookups."""
     return _keyed_from_log(spark, root, "songs_user", out)
 
 
+def session_playlist(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return drop_token(session_playlist_table(spark, root, out))
+
+
 def song_listeners(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return _keyed_from_log(spark, root, "songs_history", out)
+    return drop_token(_keyed_from_log(spark, root, "songs_history", out))
 
 
 def session_lookup(spark: SparkSession, root: str, user_id: int = 7,
                    out: str | None = None) -> DataFrame:
     """The playlist of the user's busiest session, read by partition key."""
-    playlist = session_playlist(spark, root, out)
+    playlist = session_playlist_table(spark, root, out)
     busiest = music.busiest_session(playlist, user_id).first()
     if busiest is None:
         return music.session_lookup(playlist, user_id, -1).limit(0)

@@ -23,6 +23,7 @@ from starloom.functions.dates import epoch_ms_to_ts, epoch_ms_to_whole_second, w
 from starloom.functions.text import as_int, full_name, tokens
 from starloom.operators.ids import surrogate_key, unique_id
 from starloom.operators.joins import lookup_first
+from starloom.operators.keyed import keyed_lookup
 from starloom.operators.reshape import drop_missing_keys
 from starloom.operators.windows import markers_at_or_after
 
@@ -388,10 +389,11 @@ def song_listeners(events: DataFrame, last_write: Column | None = None) -> DataF
 
 
 def session_lookup(playlist: DataFrame, user_id: int, session_id: int) -> DataFrame:
-    """One (user, session) partition of the playlist table in clustering order."""
-    return (playlist.where((F.col("user_id") == user_id) & (F.col("session_id") == session_id))
-            .select("item_in_session", "artist", "song_title", "user")
-            .orderBy("item_in_session"))
+    """One (user, session) partition of the playlist table in clustering order;
+    on the stored keyed table the equality on both key columns reads one bucket."""
+    return (keyed_lookup(playlist, {"user_id": user_id, "session_id": session_id},
+                         ["item_in_session"])
+            .select("item_in_session", "artist", "song_title", "user"))
 
 
 def busiest_session(playlist: DataFrame, user_id: int) -> DataFrame:

@@ -70,3 +70,16 @@ def test_json_staging_and_quarantine(spark):
     assert sorted(((r["userId"], r["ts"]) for r in by_path.collect()), key=repr) == \
         [("1", 1614563898274), ("2", None), (None, None)]
     assert scan_json(spark, folder, "userId string", glob="*.json").count() == 3
+
+
+def test_keyed_lookup_reads_one_bucket(spark, sf0001):
+    from starloom.plans import music as plan
+    playlist = music.session_playlist_table(spark, sf0001)
+    # Files of other buckets are skipped in any case; with the bucketed scan
+    # kept the plan shows the selection.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        text = plan_of(plan.session_lookup(playlist, 7, 1))
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert "SelectedBucketsCount: 1 out of" in text
