@@ -18,7 +18,7 @@ from starloom.functions.text import as_int
 from starloom.operators import conform, load, quality
 from starloom.operators.keyed import drop_token, write_keyed
 from starloom.plans import music
-from starloom.session import default_buckets, fresh_path, use_utc
+from starloom.session import default_buckets, fresh_path, table_name, use_utc
 from starloom.sources.files import read_quoted_csv, write_quoted_csv
 from starloom.sources.tables import SCHEMAS, Lake
 
@@ -253,7 +253,7 @@ def music_lake_etl(spark: SparkSession, root: str, out: str | None = None) -> Da
     buckets = default_buckets(spark)
     (songs.repartition(buckets, "artist_id").write.mode("overwrite")
      .partitionBy("year").bucketBy(buckets, "artist_id").sortBy("artist_id", "song_id")
-     .option("path", f"{out}/songs").saveAsTable("songs_" + out.rsplit("-", 1)[-1]))
+     .option("path", f"{out}/songs").saveAsTable(table_name("songs")))
     load.load_replace(music.dim_artists(catalog), f"{out}/artists")
     load.load_replace(music.dim_users(log), f"{out}/users")
     time = music.dim_time(log)

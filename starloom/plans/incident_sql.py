@@ -71,7 +71,7 @@ FEED_QUARANTINE_COUNT_SQL = f"SELECT COUNT(*) FROM {ROUTED_RECORDS} WHERE route
 
 CRIME_ROWS = f"""
 (SELECT sequence_number, arrival_time,
-        CAST(json_extract(payload, '$.id') AS BIGINT) AS id,
+        TRY_CAST(json_extract(payload, '$.id') AS BIGINT) AS id,
         json_extract_string(payload, '$.persistent_id') AS persistent_id,
         json_extract_string(payload, '$.category') AS category,
         json_extract_string(payload, '$.context') AS context,

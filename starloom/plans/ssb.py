@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import table_name
 from starloom.sources.files import export_csv, stage_csv, write_clustered
 
 SCHEMAS = {
@@ -33,11 +34,10 @@ def stage_star(spark: SparkSession, tables: dict[str, DataFrame], out: str,
         export_csv(df.select(*[c.split()[0] for c in SCHEMAS[name].split(", ")]),
                    f"{out}/parts/{name}", sep="|", compression="gzip")
         staged[name] = stage_csv(spark, f"{out}/parts/{name}", SCHEMAS[name], sep="|")
-    suffix = out.rstrip("/").rsplit("-", 1)[-1]
     stored = {
-        "lineorder": write_clustered(staged["lineorder"], f"ssb_lineorder_{suffix}",
+        "lineorder": write_clustered(staged["lineorder"], table_name("ssb_lineorder"),
                                      f"{out}/lineorder", "lo_partkey", "lo_orderdate", buckets),
-        "part": write_clustered(staged["part"], f"ssb_part_{suffix}", f"{out}/part",
+        "part": write_clustered(staged["part"], table_name("ssb_part"), f"{out}/part",
                                 "p_partkey", None, buckets),
     }
     for name in ("dwdate", "supplier", "customer"):

@@ -74,3 +74,8 @@ def default_buckets(spark: SparkSession) -> int:
     """Bucket count for clustered tables: one bucket per shuffle partition, so a
     bucketed table lines up with the session's joins and aggregations."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def table_name(prefix: str) -> str:
+    """A fresh name for a table registered in the session catalog."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
