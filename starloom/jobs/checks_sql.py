@@ -102,7 +102,7 @@ CHECK_FRESHNESS_SQL = """
 WITH l AS (
   SELECT 'listen_log' AS table_name, MAX(epoch_ms(ts)) AS latest,
          TIMESTAMP '2021-05-01 00:00:00' AS as_of FROM listen_log
-  UNION ALL SELECT 'crime_feed', CAST(MAX(arrival_time) AS TIMESTAMP),
+  UNION ALL SELECT 'crime_feed', timezone('UTC', MAX(arrival_time)),
          TIMESTAMP '2022-03-15 00:00:00' FROM crime_feed
   UNION ALL SELECT 'bike_trips', MAX(start_time), TIMESTAMP '2019-07-01 00:00:00' FROM bike_trips)
 SELECT table_name, latest,

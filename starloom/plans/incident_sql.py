@@ -64,7 +64,8 @@ ROUTED_RECORDS = """
 """
 
 STREAM_ROUTE_SQL = f"""
-SELECT sequence_number, arrival_time, route, payload FROM {ROUTED_RECORDS}
+SELECT sequence_number, timezone('UTC', arrival_time) AS arrival_time, route, payload
+FROM {ROUTED_RECORDS}
 """
 
 FEED_QUARANTINE_COUNT_SQL = f"SELECT COUNT(*) FROM {ROUTED_RECORDS} WHERE route = 'bad'"
@@ -143,10 +144,10 @@ STREAM_ENVELOPE_COUNT_SQL = f"SELECT COUNT(*) FROM {CRIME_ROWS}"
 STREAM_HOURLY_SINK_SQL = f"""
 WITH rows AS (SELECT 'crimes' AS type, arrival_time FROM {CRIME_ROWS}
               UNION ALL SELECT 'outcomes', arrival_time FROM {OUTCOME_ROWS})
-SELECT type, CAST(year(arrival_time) AS INTEGER) AS year,
-       CAST(month(arrival_time) AS INTEGER) AS month, CAST(day(arrival_time) AS INTEGER) AS day,
-       CAST(hour(arrival_time) AS INTEGER) AS hour, CAST(COUNT(*) AS BIGINT) AS rows
-FROM rows GROUP BY ALL
+SELECT type, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+       CAST(day(t) AS INTEGER) AS day, CAST(hour(t) AS INTEGER) AS hour,
+       CAST(COUNT(*) AS BIGINT) AS rows
+FROM (SELECT type, timezone('UTC', arrival_time) AS t FROM rows) GROUP BY ALL
 """
 
 INCIDENT_STREAM_ROUTER_SQL = f"""
@@ -158,12 +159,14 @@ WHERE route = 'bad' OR (route = 'crimes'
                         AND json_type(payload, '$.id') IS DISTINCT FROM 'UBIGINT')
 """
 
-STREAM_ARCHIVE_SQL = "SELECT sequence_number, arrival_time, data FROM crime_feed"
+STREAM_ARCHIVE_SQL = """
+SELECT sequence_number, timezone('UTC', arrival_time) AS arrival_time, data FROM crime_feed
+"""
 
 STREAM_DEDUP_SQL = f"""
 WITH r AS (SELECT sequence_number, arrival_time, payload FROM {ROUTED_RECORDS} WHERE route <> 'bad'),
 p AS (SELECT *, lag(arrival_time) OVER (PARTITION BY payload
                                         ORDER BY arrival_time, sequence_number) AS prev FROM r)
-SELECT sequence_number, arrival_time, payload FROM p
+SELECT sequence_number, timezone('UTC', arrival_time) AS arrival_time, payload FROM p
 WHERE prev IS NULL OR arrival_time - prev > INTERVAL 7 DAY
 """

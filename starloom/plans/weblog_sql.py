@@ -9,7 +9,7 @@ def _g(i: int) -> str:
 
 ACCESS_LOG_TABLE_SQL = f"""
 SELECT {_g(1)} AS host, {_g(2)} AS client_identd, {_g(3)} AS user_id,
-       CAST(strptime({_g(4)}, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMPTZ) AS date_time,
+       timezone('UTC', strptime({_g(4)}, '%d/%b/%Y:%H:%M:%S %z')) AS date_time,
        {_g(5)} AS method, {_g(6)} AS endpoint, {_g(7)} AS protocol,
        CAST({_g(8)} AS INTEGER) AS response_code,
        CASE WHEN {_g(9)} = '-' THEN 0 ELSE CAST({_g(9)} AS BIGINT) END AS content_size

@@ -204,6 +204,7 @@ def test_incremental_fact_outcome_before_crime(spark):
 
 
 def _rental_db(spark):
+    # a tiny store database made up for the test
     d = dt.datetime
     tables = {
         "payment": ([(1, 1, 1, 1, 5.0, d(2021, 12, 3)), (2, 1, 1, 2, 7.0, d(2021, 12, 20)),
