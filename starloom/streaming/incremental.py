@@ -27,7 +27,7 @@ from starloom.operators.ids import unique_id
 from starloom.operators.load import read_if_exists
 from starloom.plans import incident
 from starloom.streaming import feed
-from starloom.streaming.router import read_feed
+from starloom.streaming.router import BATCH_BYTES, read_feed
 
 
 def _bucket(col: str, buckets: int):
@@ -115,7 +115,7 @@ def run(spark: SparkSession, folder: str, hoods: DataFrame, out: str, glob: str
         max_files_per_trigger: int | None = None, buckets: int = 64) -> FactMaintainer:
     """Drain the landing folder into the fact (availableNow) and wait."""
     maintainer = FactMaintainer(spark, hoods, out, buckets)
-    source = read_feed(spark, folder, glob, max_files_per_trigger)
+    source = read_feed(spark, folder, glob, max_files_per_trigger, BATCH_BYTES)
     query = (source.writeStream.foreachBatch(maintainer)
              .option("checkpointLocation", f"{out}/_checkpoints/fact")
              .trigger(availableNow=True).start())

@@ -47,6 +47,10 @@ class RouterPaths:
 ARCHIVE_FLUSH_BYTES = 5 * 1024 * 1024
 ARCHIVE_FLUSH_INTERVAL = "60 seconds"
 
+# Input taken per micro-batch when no other limit is given, so a catch-up run
+# over a large backlog proceeds in bounded batches.
+BATCH_BYTES = 1 << 30
+
 
 def read_feed(spark: SparkSession, folder: str, glob: str | None = None,
               max_files_per_trigger: int | None = None,
@@ -107,7 +111,7 @@ def start(spark: SparkSession, folder: str, out: str, glob: str | None = None,
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=interval or "10 seconds")
 
-    source = read_feed(spark, folder, glob, max_files_per_trigger)
+    source = read_feed(spark, folder, glob, max_files_per_trigger, BATCH_BYTES)
     clean = deduplicated(source)
     # Rows are clustered by their hour folder first, so each micro-batch writes
     # one file per folder instead of one per state partition and folder.
