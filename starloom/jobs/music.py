@@ -373,7 +373,5 @@ def log_stage_conform(spark: SparkSession, root: str, out: str | None = None) ->
     """Stage the log typed: blank text to NULL, text cut to 256 characters, rows whose
     user id is not an integer written to a reject output; staging is replaced."""
     out = out or fresh_path(spark, "log_staging")
-    good, rejects = conform.conform(_log(spark, root), staged_log_spec())
-    load.load_replace(good, f"{out}/staging_events")
-    load.load_replace(rejects, f"{out}/rejects")
-    return spark.read.parquet(f"{out}/staging_events")
+    staged, _ = conform.conform_to_tables(_log(spark, root), staged_log_spec(), out)
+    return staged

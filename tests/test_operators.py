@@ -174,3 +174,20 @@ def test_reshape_and_join_helpers(spark):
     assert sorted((r["id"], r["label"]) for r in got) == [(1, "first"), (2, "first"), (3, None)]
     enriched = joins.left_enrich(rows, right.select("name", "label").limit(1), ["name"])
     assert enriched.count() == 3 and "label" in enriched.columns
+
+
+def test_conform_blanks_lengths_and_rejects(spark):
+    from starloom.operators import conform
+    df = spark.createDataFrame([("  ", "7", "x" * 300), ("ok", "abc", "short"), ("a", None, "\t")],
+                               "page string, userId string, song string")
+    spec = {"page": conform.Field("page", "string", 10),
+            "user_id": conform.Field("userId", "int", 10),
+            "song": conform.Field("song", "string", 256)}
+    good, rejects = conform.conform(df, spec)
+    rows = sorted((tuple(r) for r in good.collect()), key=repr)
+    assert rows == sorted([(None, 7, "x" * 256), ("a", None, None)], key=repr)
+    assert [r["userId"] for r in rejects.collect()] == ["abc"]
+    out = tempfile.mkdtemp(prefix="conform-") + "/staged"
+    staged, rejected = conform.conform_to_tables(df, spec, out)
+    assert sorted((tuple(r) for r in staged.collect()), key=repr) == rows
+    assert [tuple(r) for r in rejected.collect()] == [("ok", "abc", "short")]
