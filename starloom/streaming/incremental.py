@@ -72,8 +72,8 @@ class FactMaintainer:
 
         touched = crimes.select("id", "cb")
         new_pb = [r["pb"] for r in outcomes.select("pb").distinct().collect()]
-        if new_pb:
-            index = self._read("crime_pids")
+        index = self._read("crime_pids") if new_pb else None
+        if index is not None:
             named = (index.where(F.col("pb").isin(new_pb))
                      .join(outcomes.select("persistent_id").distinct(), "persistent_id", "left_semi")
                      .select("id", "cb"))
@@ -85,7 +85,11 @@ class FactMaintainer:
             touched.unpersist()
             return
 
-        crimes_in = (self._read("crimes").where(F.col("cb").isin(touched_cb))
+        stored_crimes = self._read("crimes")
+        if stored_crimes is None:
+            touched.unpersist()
+            return
+        crimes_in = (stored_crimes.where(F.col("cb").isin(touched_cb))
                      .join(touched.select("id"), "id", "left_semi"))
         pids = crimes_in.select("persistent_id").distinct()
         pid_buckets = [r["pb"] for r in pids.select(_bucket("persistent_id", n).alias("pb"))
@@ -104,7 +108,12 @@ class FactMaintainer:
 
     def fact(self) -> DataFrame:
         """Current fact rows: per crime, the rows of the latest batch that touched it."""
-        log = self.spark.read.parquet(self.fact_path)
+        log = read_if_exists(self.spark, self.fact_path)
+        if log is None:
+            empty = self.spark.createDataFrame(
+                [], "outcome string, date date, crime_id bigint, neighborhood_id string, "
+                    "force_id string")
+            return unique_id(empty, "outcome_id")
         latest = log.groupBy("crime_id").agg(F.max("batch").alias("__latest"))
         current = log.join(latest, (log["crime_id"] == latest["crime_id"])
                            & (log["batch"] == latest["__latest"]), "left_semi")

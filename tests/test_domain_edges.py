@@ -193,9 +193,11 @@ def test_incremental_fact_outcome_before_crime(spark):
     hoods = spark.createDataFrame([("F1", "N1")], "force_id string, id string")
     charged = [{"date": "2020-02", "person_id": None, "category": {"code": "c", "name": "Charged"}}]
     landing = tempfile.mkdtemp(prefix="land-")
-    _land(spark, landing, "b1", [_record(1, _outcome("p1", charged), t),
-                                 _record(2, _crime(20, "p2"), t)])
     out = tempfile.mkdtemp(prefix="fact-")
+    # the very first batch holds an outcome and no crime at all
+    _land(spark, landing, "b0", [_record(1, _outcome("p1", charged), t)])
+    incremental.run(spark, landing + "/*", hoods, out, buckets=4)
+    _land(spark, landing, "b1", [_record(2, _crime(20, "p2"), t)])
     incremental.run(spark, landing + "/*", hoods, out, buckets=4)
     _land(spark, landing, "b2", [_record(3, _crime(10, "p1"), t), _record(4, _crime(10, "p1x"), t)])
     m = incremental.run(spark, landing + "/*", hoods, out, buckets=4)
@@ -259,3 +261,80 @@ def test_rental_balance_and_rewards(spark):
 def test_actor_info_null_without_films(spark):
     info = {r["actor_id"]: r["film_info"] for r in rental.actor_info(_rental_db(spark)).collect()}
     assert info == {1: "Comedy: Alpha; Drama: Alpha", 2: None}
+
+
+def _store_db(spark):
+    # a tiny store database made up for the test
+    d = dt.datetime
+    tables = {
+        "country": ([(1, "Landia")], "country_id int, country string"),
+        "city": ([(10, "Port", 1), (11, "Nowhere", 2)], "city_id int, city string, country_id int"),
+        "address": ([(100, "1 Quay", None, "Dock", 10, "00001", "555"),
+                     (101, "2 Hill", None, "Top", 11, "00002", "556")],
+                    "address_id int, address string, address2 string, district string, "
+                    "city_id int, postal_code string, phone string"),
+        "staff": ([(1, "mary", "SMITH", 100, 1)],
+                  "staff_id int, first_name string, last_name string, address_id int, store_id int"),
+        "store": ([(1, 1, 100)], "store_id int, manager_staff_id int, address_id int"),
+        "customer": ([(5, 1, "Al", "Bee", "al@x", 101, True, dt.date(2020, 1, 1), 1),
+                      (6, 1, "Cy", "Dee", "cy@x", 100, False, dt.date(2020, 1, 1), 0)],
+                     "customer_id int, store_id int, first_name string, last_name string, "
+                     "email string, address_id int, activebool boolean, create_date date, active int"),
+        "language": ([(1, "English")], "language_id int, name string"),
+        "film": ([(100, "Alpha", "d", 2006, 1, None, 3, 2.0, 90, 9.0, "PG", ["Trailers"]),
+                  (101, "Beta", "d", 2006, 1, 1, 5, 1.0, 80, 9.0, "G", [])],
+                 "film_id int, title string, description string, release_year int, "
+                 "language_id int, original_language_id int, rental_duration int, "
+                 "rental_rate double, length int, replacement_cost double, rating string, "
+                 "special_features array<string>"),
+        "inventory": ([(1, 100, 1), (2, 101, 1)], "inventory_id int, film_id int, store_id int"),
+        "rental": ([(1, d(2021, 12, 4), 1, 5, d(2021, 12, 6), 1), (2, d(2021, 12, 5), 2, 6, None, 1)],
+                   "rental_id int, rental_date timestamp_ntz, inventory_id int, customer_id int, "
+                   "return_date timestamp_ntz, staff_id int"),
+        "payment": ([(1, 5, 1, 1, 4.0, d(2021, 12, 4)), (2, 6, 1, 2, 6.0, d(2021, 12, 5))],
+                    "payment_id int, customer_id int, staff_id int, rental_id int, amount double, "
+                    "payment_date timestamp_ntz"),
+        "actor": ([(1, "JOHN", "O'NEIL"), (2, "ann", "lee")],
+                  "actor_id int, first_name string, last_name string"),
+        "film_actor": ([(1, 100), (2, 100)], "actor_id int, film_id int"),
+        "category": ([(1, "Drama")], "category_id int, name string"),
+        "film_category": ([(100, 1), (101, 1)], "film_id int, category_id int"),
+    }
+    return {n: spark.createDataFrame(r, s) for n, (r, s) in tables.items()}
+
+
+def test_store_reports(spark):
+    db = _store_db(spark)
+    store = rental.sales_by_store(db).collect()
+    assert [(r["store"], r["manager"], r["total_sales"]) for r in store] == \
+        [("Port,Landia", "mary SMITH", 10.0)]
+    contacts = {(r["party"], r["id"]): (r["name"], r["notes"], r["country"])
+                for r in rental.contact_list(db).collect()}
+    assert contacts == {("customer", 5): ("Al Bee", "active", None),
+                        ("customer", 6): ("Cy Dee", "", "Landia"),
+                        ("staff", 1): ("mary SMITH", None, "Landia")}
+    films = {r["title"]: r["actors"] for r in rental.film_list(db, proper_case=True).collect()}
+    assert films == {"Alpha": "Ann Lee, John O'neil"}          # Beta has no actors
+    star = rental.star(db, dt.date(2022, 1, 1))
+    assert star["factsales"].count() == 2
+    assert {r["original_language"] for r in star["dimmovie"].collect()} == {None, "English"}
+    weekend = {r["date"]: r["is_weekend"] for r in star["dimdate"].collect()}
+    assert weekend == {dt.date(2021, 12, 4): True, dt.date(2021, 12, 5): True}
+
+
+def test_stamp_updates_and_cascade(spark):
+    stamp0 = dt.datetime(2000, 1, 1)
+    target = spark.createDataFrame([(1, "a", stamp0), (2, "b", stamp0)],
+                                   "id int, v string, last_update timestamp")
+    batch = spark.createDataFrame([(2, "B", None), (3, "c", None)],
+                                  "id int, v string, last_update timestamp")
+    as_of = dt.datetime(2022, 1, 1)
+    got = {r["id"]: (r["v"], r["last_update"])
+           for r in rental.stamp_updates(target, batch, ["id"], ["v"], as_of).collect()}
+    assert got == {1: ("a", stamp0), 2: ("B", as_of), 3: ("c", as_of)}
+    child = spark.createDataFrame([(1, 10), (2, 10), (3, 20)], "item int, store_id int")
+    changes = spark.createDataFrame([(10, 11)], "old_key int, new_key int")
+    deletes = spark.createDataFrame([(20,), (30,)], "key int")
+    updated, blocked = rental.cascade_keys(child, "store_id", changes, deletes)
+    assert sorted(tuple(r) for r in updated.collect()) == [(1, 11), (2, 11), (3, 20)]
+    assert [tuple(r) for r in blocked.collect()] == [(20, 1)]
