@@ -110,12 +110,13 @@ def dim_time(spark: SparkSession, root: str) -> DataFrame:
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
     log, catalog = _log(spark, root), _catalog(spark, root)
-    return music.top_artists(music.plays_matched(log, catalog), music.dim_artists(catalog))
+    return music.top_artists(music.matched_fact_rows(log, catalog), music.dim_artists(catalog))
 
 
 def top_songs_for_segment(spark: SparkSession, root: str) -> DataFrame:
     log, catalog = _log(spark, root), _catalog(spark, root)
-    return music.top_songs_for_segment(music.plays_matched(log, catalog), music.dim_songs(catalog),
+    return music.top_songs_for_segment(music.matched_fact_rows(log, catalog),
+                                       music.dim_songs(catalog),
                                        music.dim_users(log), gender="F", k=1)
 
 

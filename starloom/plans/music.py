@@ -274,16 +274,19 @@ def plays_lookup(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return numbered.select("songplay_id", *FACT_COLUMNS)
 
 
-def plays_matched(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Plays joined to every catalog row with equal (title, artist), distinct, and
-    numbered 0, 1, ... in the order of all eight fact columns, NULLs first."""
+def matched_fact_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct fact rows of plays joined to every catalog row with equal (title, artist)."""
     p = plays(log, distinct=False)
     c = catalog.select(F.col("title").alias("c_title"), F.col("artist_name").alias("c_artist"),
                        "song_id", "artist_id")
     joined = p.join(c, (p["song"] == c["c_title"]) & (p["artist"] == c["c_artist"]))
-    fact = joined.select(*_play_columns(epoch_ms_to_ts("ts")), "song_id", "artist_id") \
-                 .select(*FACT_COLUMNS).distinct()
-    return surrogate_key(fact, "songplay_id",
+    return (joined.select(*_play_columns(epoch_ms_to_ts("ts")), "song_id", "artist_id")
+            .select(*FACT_COLUMNS).distinct())
+
+
+def plays_matched(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The matched fact numbered 0, 1, ... in the order of all eight columns, NULLs first."""
+    return surrogate_key(matched_fact_rows(log, catalog), "songplay_id",
                          order=[F.col(c).asc_nulls_first() for c in FACT_COLUMNS], start=0)
 
 
