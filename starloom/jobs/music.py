@@ -335,13 +335,9 @@ def music_star_hashed_load(spark: SparkSession, root: str, out: str | None = Non
     check that every table has rows and its key is never NULL."""
     out = out or fresh_path(spark, "music_hashed")
     t = _hashed_star(spark, root, out, days)
-    report = quality.has_rows(t).withColumn("check", F.lit("has_rows"))
     keys = {"songplays": "songplay_id", "users": "user_id", "songs": "song_id",
             "artists": "artist_id", "time": "start_time"}
-    for name, key in keys.items():
-        nn = quality.not_null(t[name], [key]).select(
-            F.lit(name).alias("table_name"), F.col("nulls").alias("observed"), "passed")
-        report = report.unionByName(nn.withColumn("check", F.lit(f"not_null:{key}")))
+    report = quality.rows_and_keys({name: (t[name], [key]) for name, key in keys.items()})
     quality.enforce(report)
     return t["songplays"].select("songplay_id", *music.FACT_COLUMNS)
 

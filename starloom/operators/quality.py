@@ -30,6 +30,23 @@ def has_rows(tables: dict[str, DataFrame], at_least: int = 1) -> DataFrame:
     return _union(frames)
 
 
+def rows_and_keys(tables: dict[str, tuple[DataFrame, list[str]]], at_least: int = 1) -> DataFrame:
+    """Per table, in one pass: the row count (passed when at least ``at_least``)
+    and the NULL count of each key column (passed when 0)."""
+    frames = []
+    for name, (df, keys) in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("__rows"),
+                        *[F.count_if(F.col(k).isNull()).alias(f"__null_{k}") for k in keys])
+        checks = [F.struct(F.lit("has_rows").alias("check"), F.col("__rows").alias("observed"),
+                           (F.col("__rows") >= at_least).alias("passed"))]
+        checks += [F.struct(F.lit(f"not_null:{k}").alias("check"),
+                            F.col(f"__null_{k}").alias("observed"),
+                            (F.col(f"__null_{k}") == 0).alias("passed")) for k in keys]
+        frames.append(counts.select(F.explode(F.array(*checks)).alias("c"))
+                      .select(F.lit(name).alias("table_name"), "c.check", "c.observed", "c.passed"))
+    return _union(frames)
+
+
 def not_null(df: DataFrame, cols: list[str]) -> DataFrame:
     """NULL count of each required column, all columns in one pass."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

@@ -191,3 +191,12 @@ def test_conform_blanks_lengths_and_rejects(spark):
     staged, rejected = conform.conform_to_tables(df, spec, out)
     assert sorted((tuple(r) for r in staged.collect()), key=repr) == rows
     assert [tuple(r) for r in rejected.collect()] == [("ok", "abc", "short")]
+
+
+def test_rows_and_keys_in_one_report(spark):
+    t = spark.createDataFrame([(1,), (None,)], "k int")
+    empty = spark.createDataFrame([], "k int")
+    got = {(r["table_name"], r["check"]): (r["observed"], r["passed"])
+           for r in quality.rows_and_keys({"t": (t, ["k"]), "e": (empty, ["k"])}).collect()}
+    assert got == {("t", "has_rows"): (2, True), ("t", "not_null:k"): (1, False),
+                   ("e", "has_rows"): (0, False), ("e", "not_null:k"): (0, True)}
