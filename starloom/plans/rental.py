@@ -30,7 +30,8 @@ def _geo(db: Db) -> DataFrame:
 # ------------------------------------------------------------------ star
 
 def dim_date(payment: DataFrame) -> DataFrame:
-    """Observed payment dates with calendar parts; Monday = 1 day numbering."""
+    """Observed payment dates with calendar parts; Monday = 1 day numbering.
+    Payments without a date give one unknown-date member with NULL parts."""
     d = payment.select(F.to_date("payment_date").alias("date")).distinct()
     return d.select(date_key("date").alias("date_key"), "date", F.year("date").alias("year"),
                     F.quarter("date").alias("quarter"), F.month("date").alias("month"),
@@ -136,8 +137,11 @@ def revenue_title_city_month(db: Db) -> DataFrame:
 
 
 def revenue_title_city_month_from_star(s: dict[str, DataFrame]) -> DataFrame:
-    """The same report from the star: fact joined to date, movie and customer."""
-    rows = (s["factsales"].join(s["dimdate"].select("date_key", "month"), "date_key")
+    """The same report from the star: fact joined to date, movie and customer.
+    A payment without a date keeps the unknown-date member (NULL key)."""
+    d = s["dimdate"].select(F.col("date_key").alias("__dk"), "month")
+    f = s["factsales"]
+    rows = (f.join(d, f["date_key"].eqNullSafe(d["__dk"]))
             .join(s["dimmovie"].select("movie_key", "title"), "movie_key")
             .join(s["dimcustomer"].select("customer_key", "city"), "customer_key"))
     return (rows.groupBy("title", "city", "month")
