@@ -338,3 +338,27 @@ def test_stamp_updates_and_cascade(spark):
     updated, blocked = rental.cascade_keys(child, "store_id", changes, deletes)
     assert sorted(tuple(r) for r in updated.collect()) == [(1, 11), (2, 11), (3, 20)]
     assert [tuple(r) for r in blocked.collect()] == [(20, 1)]
+
+
+def test_streaming_dedup_matches_batch_rule(spark):
+    from starloom.streaming import dedup
+    base = dt.datetime(2022, 3, 1, tzinfo=UTC)
+    days_a = [0, 1, 9, 9]
+    days_b = [20, 26, 27.5, 40]
+    first = [_record(i, _crime(1, "p"), base + dt.timedelta(days=d)) for i, d in enumerate(days_a)]
+    first.append(_record(99, _crime(2, "q"), base))
+    second = [_record(10 + i, _crime(1, "p"), base + dt.timedelta(days=d))
+              for i, d in enumerate(days_b)]
+    landing = tempfile.mkdtemp(prefix="land-")
+    _land(spark, landing, "b1", first)
+    _land(spark, landing, "b2", second)
+    stream = router.read_feed(spark, landing + "/*", max_files_per_trigger=1)
+    kept = dedup.dedup_recent_stream(stream, 7, lateness="30 days")
+    out = tempfile.mkdtemp(prefix="dedup-")
+    query = (kept.writeStream.format("parquet").option("path", out + "/rows")
+             .option("checkpointLocation", out + "/ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted(r["sequence_number"] for r in spark.read.parquet(out + "/rows").collect())
+    want = sorted(r["sequence_number"] for r in
+                  feed.dedup_recent(feed.route(_feed(spark, first + second)), 7).collect())
+    assert got == want
