@@ -294,7 +294,8 @@ def plays_by_title(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (distinct play, distinct catalog row) pair with an equal title, with the
     UTC year and month of the play; ids are assigned after the join."""
     p = plays(log)
-    c = catalog.dropDuplicates(["song_id"]).select(F.col("title").alias("c_title"), "song_id", "artist_id")
+    c = (catalog.dropDuplicates(["song_id"])
+         .select(F.col("title").alias("c_title"), "song_id", "artist_id"))
     joined = p.join(c, p["song"] == c["c_title"])
     start = epoch_ms_to_ts("ts")
     fact = joined.select(*_play_columns(start), "song_id", "artist_id") \
@@ -307,8 +308,9 @@ def plays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct plays left-joined to distinct catalog rows on (title, artist, duration);
     time cut to whole seconds; id = MD5(session id text + 'yyyy-MM-dd HH:mm:ss')."""
     p = plays(log)
-    c = catalog.dropDuplicates(["song_id"]).select(F.col("title").alias("c_title"), F.col("artist_name").alias("c_artist"),
-                                  F.col("duration").alias("c_duration"), "song_id", "artist_id")
+    c = (catalog.dropDuplicates(["song_id"])
+         .select(F.col("title").alias("c_title"), F.col("artist_name").alias("c_artist"),
+                 F.col("duration").alias("c_duration"), "song_id", "artist_id"))
     joined = p.join(c, (p["song"] == c["c_title"]) & (p["artist"] == c["c_artist"])
                     & (p["length"] == c["c_duration"]), "left")
     start = epoch_ms_to_whole_second("ts")
