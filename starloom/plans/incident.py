@@ -9,7 +9,7 @@ record feed (``streaming.feed``) and meet in the outcome fact.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -167,10 +167,12 @@ def fact_outcomes(stream_crimes: DataFrame, stream_outcomes: DataFrame,
 
 
 def settle_placeholders(rows: DataFrame) -> DataFrame:
-    """Drop the no-outcome placeholder of every crime that has an outcome row."""
-    has_outcome = (rows.where(F.col("matched")).select(F.col("crime_id").alias("__cid"))
-                   .distinct())
-    placeholders = rows.where(~F.col("matched"))
-    kept = placeholders.join(has_outcome, placeholders["crime_id"].eqNullSafe(has_outcome["__cid"]),
-                             "left_anti")
-    return rows.where(F.col("matched")).unionByName(kept).select(*FACT_TUPLE).distinct()
+    """Drop the no-outcome placeholder of every crime that has an outcome row.
+
+    One pass: a window over each crime's rows (bounded by its outcomes)
+    tells whether any of them matched an outcome.
+    """
+    any_match = F.max(F.col("matched").cast("int")).over(Window.partitionBy("crime_id"))
+    return (rows.withColumn("__any", any_match)
+            .where(F.col("matched") | (F.col("__any") == 0))
+            .select(*FACT_TUPLE).distinct())
