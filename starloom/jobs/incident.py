@@ -15,7 +15,7 @@ from starloom.plans import incident
 from starloom.session import fresh_path, use_utc
 from starloom.sources.files import write_json
 from starloom.sources.tables import Lake
-from starloom.streaming import feed, incremental, router
+from starloom.streaming import dedup, feed, incremental, router
 
 FEED_GLOB = "crime_feed.parquet"
 
@@ -172,6 +172,21 @@ def stream_archive(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(paths.archive).select("sequence_number", "arrival_time", "data")
 
 
+def stream_dedup_streaming(spark: SparkSession, root: str, out: str | None = None,
+                           lateness: str = "7 days") -> DataFrame:
+    """The recent-repeat filter run on the feed read as a stream (stateful per
+    payload, checkpointed); returns the kept records read back."""
+    use_utc(spark)
+    out = out or fresh_path(spark, "stream_dedup")
+    stream = router.read_feed(spark, root, FEED_GLOB, max_bytes_per_trigger=router.BATCH_BYTES)
+    kept = dedup.dedup_recent_stream(stream, horizon_days=7, lateness=lateness)
+    query = (kept.writeStream.format("parquet").option("path", f"{out}/kept")
+             .option("checkpointLocation", f"{out}/_checkpoints/kept")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/kept").select("sequence_number", "arrival_time", "payload")
+
+
 def stream_incremental_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Maintain the outcome fact from the feed read as a stream."""
     lake = _lake(spark, root)
