@@ -77,7 +77,8 @@ def neighborhood_boundaries(hoods: DataFrame) -> DataFrame:
 def profile_fields(df: DataFrame) -> DataFrame:
     """For each leaf field of a nested schema: how many values exist and how many are
     filled (not NULL).  Struct fields are 'parent.child', array element fields
-    'array[].child'.  One aggregation pass computes every count."""
+    'array[].child' and plain array elements 'array[]'.  One aggregation pass
+    computes every count."""
     specs: list[tuple[str, F.Column, F.Column]] = []
 
     def walk(prefix: str, col: F.Column, dtype, in_array: F.Column | None):
@@ -90,6 +91,10 @@ def profile_fields(df: DataFrame) -> DataFrame:
             for f in dtype.elementType.fields:
                 name = f"{prefix}[].{f.name}"
                 walk_elem(name, col, f.name, f.dataType)
+        elif isinstance(dtype, ArrayType) and in_array is None:
+            sizes = F.when(col.isNull(), 0).otherwise(F.size(col))
+            filled = F.when(col.isNull(), 0).otherwise(F.size(F.filter(col, lambda e: e.isNotNull())))
+            specs.append((f"{prefix}[]", F.sum(sizes.cast("long")), F.sum(filled)))
         else:
             specs.append((prefix, F.count(F.lit(1)), F.count(col)))
 

@@ -137,12 +137,13 @@ def test_station_names_join_back_to_trips(spark):
 
 
 def test_field_profile_matches_brute_force(spark):
-    rows = [("a", {"x": "1", "y": None}, [{"p": "1"}, {"p": None}, None]),
-            ("", None, []), (None, {"x": None, "y": "2"}, None)]
+    rows = [("a", {"x": "1", "y": None}, [{"p": "1"}, {"p": None}, None], ["t", None]),
+            ("", None, [], None), (None, {"x": None, "y": "2"}, None, ["u"])]
     df = spark.createDataFrame(rows, "name string, s struct<x:string,y:string>, "
-                                     "arr array<struct<p:string>>")
+                                     "arr array<struct<p:string>>, tags array<string>")
     got = {r["field"]: (r["total"], r["filled"]) for r in incident.profile_fields(df).collect()}
-    assert got == {"name": (3, 2), "s.x": (3, 1), "s.y": (3, 1), "arr[].p": (3, 1)}
+    assert got == {"name": (3, 2), "s.x": (3, 1), "s.y": (3, 1), "arr[].p": (3, 1),
+                   "tags[]": (3, 2)}
 
 
 def test_fact_outcomes_and_placeholders(spark):
