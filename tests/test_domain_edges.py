@@ -363,3 +363,21 @@ def test_streaming_dedup_matches_batch_rule(spark):
     want = sorted(r["sequence_number"] for r in
                   feed.dedup_recent(feed.route(_feed(spark, first + second)), 7).collect())
     assert got == want
+
+
+def test_parse_job_writes_rejects_and_counts_them(spark):
+    from starloom.jobs import weblog as weblog_jobs
+    root = tempfile.mkdtemp(prefix="tables-")
+    # made-up log lines for the test
+    lines = [("web-1/a.log", 1, 'h1 - - [01/Jul/2021:00:00:16 +0000] "GET /a HTTP/1.1" 200 31'),
+             ("web-1/a.log", 2, "junk"),
+             ("web-2/b.log", 1, '  h2 - - [01/Jul/2021:00:00:16 +0000] "GET /b HTTP/1.1" 200 1'),
+             ("web-2/b.log", 2, 'h3 - - [01/Jul/2021:00:00:17 +0000] "GET /c" 404 -')]
+    (spark.createDataFrame(lines, "file_name string, line_number int, value string")
+     .write.parquet(os.path.join(root, "access_lines.parquet")))
+    parsed, rejects, metrics = weblog_jobs.parse_to_tables(spark, root,
+                                                           tempfile.mkdtemp(prefix="parsed-"))
+    assert sorted(r["host"] for r in parsed.collect()) == ["h1", "h3"]
+    assert sorted((r["file_name"], r["line_number"]) for r in rejects.collect()) == \
+        [("web-1/a.log", 2), ("web-2/b.log", 1)]
+    assert (metrics["matched"], metrics["total"]) == (2, 4)
