@@ -200,3 +200,16 @@ def test_rows_and_keys_in_one_report(spark):
            for r in quality.rows_and_keys({"t": (t, ["k"]), "e": (empty, ["k"])}).collect()}
     assert got == {("t", "has_rows"): (2, True), ("t", "not_null:k"): (1, False),
                    ("e", "has_rows"): (0, False), ("e", "not_null:k"): (0, True)}
+
+
+def test_denormalize_and_star_join(spark):
+    from starloom.operators import joins
+    fact = spark.createDataFrame([(1, 10, 5.0), (2, 20, 7.0), (3, None, 1.0)],
+                                 "id int, cust int, amount double")
+    cust = spark.createDataFrame([(10, 100), (20, 200)], "c_id int, city_id int")
+    city = spark.createDataFrame([(100, "Port"), (200, "Hill")], "ci_id int, city string")
+    chain = joins.denormalize(fact, [(cust, "cust", "c_id", "left"), (city, "city_id", "ci_id", "left")])
+    assert sorted((r["id"], r["city"]) for r in chain.collect()) == \
+        [(1, "Port"), (2, "Hill"), (3, None)]
+    star = joins.star_join(fact, [(cust, "cust", "c_id", True)], F.col("amount") > 5)
+    assert [r["id"] for r in star.collect()] == [2]
