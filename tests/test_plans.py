@@ -83,3 +83,14 @@ def test_keyed_lookup_reads_one_bucket(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert "SelectedBucketsCount: 1 out of" in text
+
+
+def test_marker_windows_split_users_by_time_bucket(spark, sf0001):
+    plan = plan_of(music.event_phase(spark, sf0001))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    # windows over log rows are partitioned by (user, time bucket); the one over
+    # the small per-(user, bucket) table is ordered by bucket
+    for line in windows:
+        spec = line.split("], [", 1)[1]
+        assert "__bucket" in spec
