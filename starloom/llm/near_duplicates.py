@@ -20,6 +20,8 @@ BANDS = 32
 ROWS = 4
 STEP = U64(0xD6E8FEB86659FD93)
 SLICE = 2048
+BLOCK = 512
+STRIP = 8192
 
 
 def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -94,6 +96,80 @@ def checked_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
             .mapInArrow(lambda it: _linked(it, words, percent), "a long, b long"))
 
 
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections, as products of the sets' membership matrix in strips."""
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for low in range(0, len(values), STRIP):
+        at = slice(*np.searchsorted(column, [low, low + STRIP]))
+        member = np.zeros((len(sets), min(STRIP, len(values) - low)), dtype=np.float32)
+        member[row[at], column[at] - low] = 1
+        both += member @ member.T
+    return both
+
+
+def _block_links(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between rows of one unit, whose rows come together.  A pair is tried in
+    the first band that it shares, if its documents are not connected yet."""
+    held: list[pa.RecordBatch] = []
+
+    def solve(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        doc, part, band, side = (table.column(c).to_numpy() for c in ("doc", "part", "band", "side"))
+        bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(doc), -1)
+        pair = np.triu(part[:, None] != part[None, :], 1) & ((side[:, None] != side[None, :]) | (side[:, None] == 2))
+        for earlier in range(int(band[0])):
+            pair &= bands[:, None, earlier] != bands[None, :, earlier]
+        if pair.any():
+            used = np.flatnonzero(pair.any(axis=0) | pair.any(axis=1))
+            pair = pair[np.ix_(used, used)]
+            doc = doc[used]
+            sets = list(shingle_sets(table.column("text").combine_chunks().take(pa.array(used)), words))
+            size = np.array([len(s) for s in sets])
+            both = _overlaps(sets)
+            pair &= 100 * both >= percent * (size[:, None] + size[None, :] - both)
+        a, b = np.nonzero(pair)
+        return pa.RecordBatch.from_arrays([pa.array(doc[a]), pa.array(doc[b])], ["a", "b"])
+
+    for batch in batches:
+        unit = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(unit)) + 1).tolist(), len(unit)]
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            if high > low:
+                if held and held[-1].column(0)[0].as_py() != unit[low]:
+                    yield solve(held)
+                    held = []
+                held.append(batch.slice(low, high - low))
+    if held:
+        yield solve(held)
+
+
+def links_in_open_buckets(shared: DataFrame, found: DataFrame, texts: DataFrame, words: int,
+                          percent: int) -> DataFrame:
+    """All links inside the buckets that still hold documents of different components.
+
+    A bucket's members are dealt into blocks, and each pair of blocks is a unit of
+    work of at most about twice ``BLOCK`` documents.  Pairs are compared inside the
+    task; only links leave it.
+    """
+    rows = (shared.join(found.withColumnRenamed("node", "doc"), "doc", "left")
+            .select("band", "key", "doc", F.coalesce("component", "doc").alias("part")))
+    open_ = (rows.groupBy("band", "key").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n"))
+             .where("p < q").select("band", "key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    own = F.pmod(F.xxhash64("doc"), "blocks")
+    units = (rows.join(open_, ["band", "key"]).withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("side", F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") < F.col("other")).cast("int")))
+             .select(F.xxhash64("band", "key", F.least("own", "other"), F.greatest("own", "other")).alias("unit"),
+                     "doc", "part", "band", "side"))
+    return (units.join(texts, "doc").select("unit", "doc", "part", "band", "side", "bands", "text")
+            .repartition("unit").sortWithinPartitions("unit")
+            .mapInArrow(lambda it: _block_links(it, words, percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                     percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
@@ -104,10 +180,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets are taken together first, so a group of thousands
     of copies costs one sketch.  Documents that agree in a band of minima are
-    candidates.  Each bucket first tries its members against its smallest one;
-    only where a bucket still holds several components are the members of
-    different components tried with each other.  Every link is confirmed on the
-    full sets.
+    candidates.  Each bucket first tries its members against its smallest one.
+    Where that leaves a bucket with several components, the members of different
+    ones are compared in blocks.  Every link is confirmed on the full sets.
 
     An empty or null text has no shingles and is linked with nothing.  A row
     without an id has no component and is kept.  Rows that repeat an id share
@@ -128,29 +203,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .where("low < high"))
     shared = stored(spark, buckets.join(shared.select("band", "key", "low"), ["band", "key"]), "buckets")
 
-    needed = shared.select("doc").distinct()
-    texts = stored(spark, docs.join(needed, "doc", "left_semi").dropDuplicates(["doc"]), "texts")
+    needed = shared.select("doc").distinct().join(sets.select(F.col("head").alias("doc"), "bands"), "doc")
+    texts = stored(spark, docs.join(needed, "doc").dropDuplicates(["doc"]), "texts")
     alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     heads = shared.where("doc = low").select("band", "key", F.col("n").alias("m"))
     first = (shared.where("doc > low").join(heads, ["band", "key"]).where(alike)
              .select(F.col("low").alias("a"), F.col("doc").alias("b")).distinct())
-    links = stored(spark, checked_links(first, texts, words, percent), "links")
-    found = stored(spark, connected_components(links), "components")
-
-    member = (shared.join(found.withColumnRenamed("node", "doc"), "doc", "left")
-              .select("band", "key", "low", "doc", "n", F.coalesce("component", "doc").alias("part")))
-    mixed = (member.groupBy("band", "key").agg(F.min("part").alias("p"), F.max("part").alias("q"))
-             .where("p < q").select("band", "key"))
-    open_ = stored(spark, member.join(mixed, ["band", "key"]), "open")
-    other = open_.select("band", "key", F.col("doc").alias("other"), F.col("n").alias("m"),
-                         F.col("part").alias("other_part"))
-    rest = (open_.join(other, ["band", "key"])
-            .where((F.col("doc") < F.col("other")) & (F.col("part") != F.col("other_part"))
-                   & (F.col("doc") != F.col("low")) & alike)
-            .select(F.col("doc").alias("a"), F.col("other").alias("b")).distinct())
-    more = stored(spark, checked_links(rest, texts, words, percent), "links")
-    if not more.isEmpty():
-        found = stored(spark, connected_components(links.unionByName(more)), "components")
+    links = stored(spark, checked_links(first, texts.drop("bands"), words, percent), "links")
+    found = connected_components(links)
+    rest = stored(spark, links_in_open_buckets(shared, found, texts, words, percent), "links")
+    found = stored(spark, connected_components(links.unionByName(rest)), "components")
 
     merged = (full.select("doc", *same).distinct().join(sets.drop("bands"), same)
               .join(found.withColumnRenamed("node", "head"), "head", "left")
