@@ -23,7 +23,7 @@ def phrase_leaves(text: Column) -> Column:
     so that a change to one paragraph touches no leaf of another."""
     return F.transform(F.split(text, AFTER_LINE), lambda paragraph: F.transform(
         F.regexp_extract_all(paragraph, F.lit(PHRASE), F.lit(0)),
-        lambda phrase, place: F.xxhash64(phrase, place).bitwiseAND(F.lit(0xFFFFFFFF))))
+        lambda phrase, place: F.xxhash64(phrase, place).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")))
 
 
 def fingerprint(text: Column, leaves: Column) -> Column:
@@ -89,14 +89,14 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and text have one neighbour in common; a single document is its own.
     Other columns are not read.
     """
-    texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("doc_id"),
-                        F.coalesce(text_col, F.lit("")).alias("text"))
-    sizes = texts.select("key", "doc_id", F.floor(F.char_length("text") / 2).cast("int").alias("half")).distinct()
-    sizes = stored(docs.sparkSession, sizes, "sizes")
-    follows = next_rows(sizes.select("doc_id", "key")).join(sizes.select("key", "half"), "key")
-    follows = follows.select(F.col("key").alias("before"), F.col("next").alias("key"), "half")
+    key, text = F.xxhash64(id_col, text_col).alias("key"), F.coalesce(text_col, F.lit("")).alias("text")
+    texts = docs.select(key, text)
+    sizes = docs.select(key, F.col(id_col).alias("doc_id"), F.floor(F.char_length(text) / 2).cast("int").alias("half"))
+    sizes = stored(docs.sparkSession, sizes.distinct(), "sizes")
+    follows = next_rows(sizes.select("doc_id", "key")).join(sizes, "key")
+    follows = follows.select(F.col("key").alias("before"), F.col("next").alias("key"), "doc_id", "half")
     given = (texts.join(follows, "key").dropDuplicates(["before"])
-             .select(F.col("before").alias("key"), F.substring("text", F.lit(1), F.col("half")).alias("new"),
+             .select(F.col("before").alias("key"), "doc_id", F.substring("text", F.lit(1), F.col("half")).alias("new"),
                      leaf_set(phrase_leaves(F.col("text"))).alias("next_set")))
     size = F.char_length("text")
     kept = F.substring("text", F.lit(1), size - F.floor(size / 2).cast("int"))
