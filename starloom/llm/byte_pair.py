@@ -18,7 +18,7 @@ from starloom.sources.tables import read_table
 # The split that byte-level vocabularies of this kind are made with.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_CHARS = 1 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
 NEVER = 1 << 60
 
 
@@ -30,46 +30,56 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def special_tokens(spec: dict) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+
+
+def ordinary_tokens(spec: dict) -> dict[int, bytes]:
+    letters = byte_letters()
+    return {i: bytes(letters[c] for c in name) for name, i in spec["model"]["vocab"].items()
+            if all(c in letters for c in name)}
+
+
 class Vocabulary:
     """Tokens, merges and special tokens of one vocabulary file."""
 
     def __init__(self, text: str):
         spec = json.loads(text)
-        letters = byte_letters()
         names = spec["model"]["vocab"]
-        self.ids = {bytes(letters[c] for c in name): i for name, i in names.items()
-                    if all(c in letters for c in name)}
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.bytes = {i: b for b, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        self.special = special_tokens(spec)
+        self.ids = {b: i for i, b in ordinary_tokens(spec).items()}
         self.longest = max(map(len, self.ids))
         self.rank: dict[tuple[int, int], int] = {}
-        made: dict[int, tuple[int, int, int]] = {}
+        self.made: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             a, b, joined = names[left], names[right], names[left + right]
             self.rank[a, b] = rank
-            made.setdefault(joined, (rank, a, b))
-        self.right = {i: self._edge(i, made, 2) for i in self.ids.values()}
-        self.left = {i: self._edge(i, made, 1) for i in self.ids.values()}
+            self.made.setdefault(joined, (rank, a, b))
+        self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
 
-    @staticmethod
-    def _edge(token: int, made: dict[int, tuple[int, int, int]], side: int) -> list[tuple[int, int]]:
-        """The tokens that stand at one edge while ``token`` is being merged, first to
-        last, each with the rank of the merge that ends it."""
+    def edge(self, token: int, side: int) -> list[tuple[int, int]]:
+        """The tokens that stand at the left (1) or right (2) edge while ``token`` is
+        being merged, first to last, each with the rank of the merge that ends it."""
+        known = self.edges.get((token, side))
+        if known is not None:
+            return known
+        whole = token
         edge = [(token, NEVER)]
-        while token in made:
-            step = made[token]
+        while token in self.made:
+            step = self.made[token]
             token = step[side]
             edge.append((token, step[0]))
-        return edge[::-1]
+        self.edges[whole, side] = edge[::-1]
+        return self.edges[whole, side]
 
     def adjacent(self, a: int, b: int) -> bool:
         """Whether ``a`` then ``b`` stay apart: no merge across their border comes
         before the merges that complete them."""
         known = self.fits.get((a, b))
         if known is None:
-            right, left = self.right[a], self.left[b]
+            right, left = self.edge(a, 2), self.edge(b, 1)
             i = j = 0
             known = True
             while True:
@@ -160,7 +170,8 @@ def _encode(batches: Iterator[pa.RecordBatch], source: str) -> Iterator[pa.Recor
 
 
 def _decode(batches: Iterator[pa.RecordBatch], source: str) -> Iterator[pa.RecordBatch]:
-    token_bytes = Vocabulary(source).bytes
+    spec = json.loads(source)
+    token_bytes = ordinary_tokens(spec) | {i: s.encode() for s, i in special_tokens(spec).items()}
     for batch in batches:
         texts = [b"".join(map(token_bytes.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
                  .decode("utf-8", "replace") for ids in batch.column(1).to_pylist()]
