@@ -17,7 +17,8 @@ from starloom.sources.files import write_json
 from starloom.sources.tables import Lake
 from starloom.streaming import dedup, feed, incremental, router
 
-FEED_GLOB = "crime_feed.parquet"
+# A stream takes a single file only through a pattern; it matches a folder as well.
+FEED = "crime_feed.parque[t]"
 
 
 def _lake(spark: SparkSession, root: str) -> Lake:
@@ -153,22 +154,22 @@ def _null_safe(cols: list[str], left: DataFrame, right: DataFrame):
 
 # ------------------------------------------------------------ feed (stream)
 
-def _router(spark: SparkSession, root: str, out: str | None) -> router.RouterPaths:
+def _router(spark: SparkSession, root: str, out: str | None, part: str) -> router.RouterPaths:
     use_utc(spark)
-    return router.run(spark, root, out or fresh_path(spark, "incident_router"), glob=FEED_GLOB)
+    return router.run(spark, f"{root}/{FEED}", out or fresh_path(spark, "incident_router"), parts=(part,))
 
 
 def incident_stream_router(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Drain the feed through the streaming router and report rows per type."""
-    return router.type_counts(spark, _router(spark, root, out))
+    return router.type_counts(spark, _router(spark, root, out, "typed"))
 
 
 def stream_hourly_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return router.hourly_counts(spark, _router(spark, root, out))
+    return router.hourly_counts(spark, _router(spark, root, out, "typed"))
 
 
 def stream_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    paths = _router(spark, root, out)
+    paths = _router(spark, root, out, "archive")
     return spark.read.parquet(paths.archive).select("sequence_number", "arrival_time", "data")
 
 
@@ -178,7 +179,7 @@ def stream_dedup_streaming(spark: SparkSession, root: str, out: str | None = Non
     payload, checkpointed); returns the kept records read back."""
     use_utc(spark)
     out = out or fresh_path(spark, "stream_dedup")
-    stream = router.read_feed(spark, root, FEED_GLOB, max_bytes_per_trigger=router.BATCH_BYTES)
+    stream = router.read_feed(spark, f"{root}/{FEED}", max_bytes_per_trigger=router.BATCH_BYTES)
     kept = dedup.dedup_recent_stream(stream, horizon_days=7, lateness=lateness)
     query = (kept.writeStream.format("parquet").option("path", f"{out}/kept")
              .option("checkpointLocation", f"{out}/_checkpoints/kept")
@@ -190,8 +191,8 @@ def stream_dedup_streaming(spark: SparkSession, root: str, out: str | None = Non
 def stream_incremental_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Maintain the outcome fact from the feed read as a stream."""
     lake = _lake(spark, root)
-    maintainer = incremental.run(spark, root, lake.neighborhoods,
-                                 out or fresh_path(spark, "incident_fact"), glob=FEED_GLOB)
+    maintainer = incremental.run(spark, f"{root}/{FEED}", lake.neighborhoods,
+                                 out or fresh_path(spark, "incident_fact"))
     return maintainer.fact().select("outcome_id", *incident.FACT_TUPLE)
 
 
@@ -199,8 +200,9 @@ def stream_incremental_load(spark: SparkSession, root: str, out: str | None = No
 
 def incident_warehouse_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage the five flattened datasets and the streamed crimes and outcomes
-    (replacing earlier staging), replace the dimension tables, append only new
-    fact rows, then check every loaded table has rows and fail after reporting."""
+    (replacing earlier staging), replace the dimension tables, add the new
+    fact rows with continuing keys, drop those that no longer hold (the empty row of
+    a crime whose outcome has arrived), then check every loaded table has rows and fail after reporting."""
     out = out or fresh_path(spark, "incident_warehouse")
     lake = _lake(spark, root)
     staged = dict(batch_datasets(lake))
@@ -224,9 +226,14 @@ def incident_warehouse_load(spark: SparkSession, root: str, out: str | None = No
     hoods = lake.neighborhoods
     facts = incident.fact_rows(s["stream_crimes"], s["stream_outcomes"], hoods) \
         .select(*incident.FACT_TUPLE).distinct()
-    load.apply_insert_new_rows(spark, f"{out}/fact_outcomes", facts, incident.FACT_TUPLE,
-                               "outcome_id")
-    tables = {name: spark.read.parquet(f"{out}/{name}") for name in [*dims, "fact_outcomes"]}
+    table = load.VersionedTable(spark, f"{out}/fact_outcomes")
+    stored = table.current()
+    rows = load.insert_new_rows(stored, facts, incident.FACT_TUPLE, "outcome_id")
+    if stored is not None:
+        valid = stored.join(facts, _null_safe(incident.FACT_TUPLE, stored, facts), "left_semi")
+        rows = rows.unionByName(valid)
+    table.commit(rows)
+    tables = {name: spark.read.parquet(f"{out}/{name}") for name in dims} | {"fact_outcomes": table.current()}
     report = quality.has_rows(tables).select("table_name", F.col("observed").alias("rows"),
                                              "passed")
     return quality.enforce(report)

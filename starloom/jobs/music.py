@@ -270,7 +270,8 @@ def music_lake_etl(spark: SparkSession, root: str, out: str | None = None) -> Da
 def music_star_lookup_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Row-per-play load: dimensions first row wins, users keep first names and the
     last level, a fact per play with ids from the first exact catalog match.
-    Every table is loaded insert-ignore by its key, so a rerun adds nothing."""
+    The dimensions are loaded insert-ignore by key.  The fact is numbered in play order,
+    which late plays change, so each load stores a new version of it."""
     out = out or fresh_path(spark, "music_lookup")
     log, catalog = _log(spark, root), _catalog(spark, root)
     load.apply_insert_ignore(spark, f"{out}/songs", catalog.select(
@@ -284,10 +285,9 @@ def music_star_lookup_load(spark: SparkSession, root: str, out: str | None = Non
                       [F.lit(0)])
     load.apply_insert_ignore(spark, f"{out}/time", music.dim_time(log), ["start_time"],
                              ["start_time"])
-    fact = music.plays_lookup(log, catalog)
-    stored = load.apply_insert_ignore(spark, f"{out}/songplays", fact, ["songplay_id"],
-                                      ["songplay_id"])
-    return stored.select("songplay_id", *music.FACT_COLUMNS)
+    table = load.VersionedTable(spark, f"{out}/songplays")
+    table.commit(music.plays_lookup(log, catalog))
+    return table.current().select("songplay_id", *music.FACT_COLUMNS)
 
 
 def music_star_matched_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -309,15 +309,20 @@ def music_star_matched_load(spark: SparkSession, root: str, out: str | None = No
 
 def _hashed_star(spark: SparkSession, root: str, out: str,
                  days: list[str] | None) -> dict[str, DataFrame]:
-    log = _log(spark, root)
-    staged_log = log.withColumn("load_day", file_day("file_name"))
+    """Stage the period's files and load its fact, each in a partition per file day, which
+    a play that is logged late does not leave; then rebuild the dimensions from all
+    periods staged so far."""
+    staged_log = _log(spark, root).withColumn("load_day", file_day("file_name"))
     if days:
         staged_log = staged_log.where(F.col("load_day").isin([dt.date.fromisoformat(d) for d in days]))
-    load.load_replace(staged_log.drop("load_day"), f"{out}/staging_events")
+    load.load_replace(staged_log.hint("rebalance", "load_day"), f"{out}/staging_events", partition_by=["load_day"],
+                      only_touched_partitions=True)
     load.load_replace(_catalog(spark, root), f"{out}/staging_songs")
     log = spark.read.schema(SCHEMAS["listen_log"]).parquet(f"{out}/staging_events")
     catalog = spark.read.schema(SCHEMAS["song_catalog"]).parquet(f"{out}/staging_songs")
-    fact = music.plays_hashed(log, catalog).withColumn("load_day", F.to_date("start_time"))
+    day = file_day("file_name")
+    period = log.where(day.isin([dt.date.fromisoformat(d) for d in days])) if days else log
+    fact = music.plays_hashed(period, catalog, day.alias("load_day"))
     load.load_replace(fact.hint("rebalance", "load_day"), f"{out}/songplays", partition_by=["load_day"],
                       only_touched_partitions=True)
     load.load_replace(music.dim_users(log), f"{out}/users")

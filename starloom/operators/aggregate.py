@@ -20,7 +20,7 @@ def measure_by(df: DataFrame, keys: list[str], aggs: dict[str, Column]) -> DataF
 def fact_summary(df: DataFrame, fact: str, by: str) -> DataFrame:
     """max_<fact>, min_<fact> and average_<fact> per ``by``."""
     return df.groupBy(by).agg(F.max(fact).alias(f"max_{fact}"), F.min(fact).alias(f"min_{fact}"),
-                              F.avg(fact).alias(f"average_{fact}"))
+                              F.avg(F.col(fact).cast("double")).alias(f"average_{fact}"))
 
 
 def count_distinct_by(df: DataFrame, cols: list[str], by: list[str], name: str = "n") -> DataFrame:

@@ -304,7 +304,7 @@ def plays_by_title(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return unique_id(fact, "songplay_id")
 
 
-def plays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
+def plays_hashed(log: DataFrame, catalog: DataFrame, *more: Column) -> DataFrame:
     """Distinct plays left-joined to distinct catalog rows on (title, artist, duration);
     time cut to whole seconds; id = MD5(session id text + 'yyyy-MM-dd HH:mm:ss')."""
     p = plays(log)
@@ -314,10 +314,10 @@ def plays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = p.join(c, (p["song"] == c["c_title"]) & (p["artist"] == c["c_artist"])
                     & (p["length"] == c["c_duration"]), "left")
     start = epoch_ms_to_whole_second("ts")
-    fact = joined.select(*_play_columns(start), "song_id", "artist_id")
+    fact = joined.select(*_play_columns(start), "song_id", "artist_id", *more)
     songplay_id = F.md5(F.concat(F.col("session_id").cast("string"),
                                  F.date_format("start_time", "yyyy-MM-dd HH:mm:ss")))
-    return fact.select(songplay_id.alias("songplay_id"), *FACT_COLUMNS)
+    return fact.select(songplay_id.alias("songplay_id"), *FACT_COLUMNS, *fact.columns[len(FACT_COLUMNS):])
 
 
 # ---------------------------------------------------------------- reports

@@ -59,6 +59,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             spark.sparkContext.setCheckpointDir(current)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="starloom-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir()

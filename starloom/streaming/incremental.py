@@ -122,21 +122,21 @@ class FactMaintainer:
 
 
 def start(spark: SparkSession, folder: str, hoods: DataFrame, out: str,
-          glob: str | None = None, max_files_per_trigger: int | None = None,
+          max_files_per_trigger: int | None = None,
           buckets: int = 64, interval: str | None = None) -> tuple[FactMaintainer, StreamingQuery]:
     """Start maintaining the fact: every ``interval`` (for example '1 minute'),
     or, with no interval, until the landing folder is drained."""
     maintainer = FactMaintainer(spark, hoods, out, buckets)
-    source = read_feed(spark, folder, glob, max_files_per_trigger, BATCH_BYTES)
+    source = read_feed(spark, folder, max_files_per_trigger, BATCH_BYTES)
     writer = (source.writeStream.foreachBatch(maintainer)
               .option("checkpointLocation", f"{out}/_checkpoints/fact"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return maintainer, writer.start()
 
 
-def run(spark: SparkSession, folder: str, hoods: DataFrame, out: str, glob: str | None = None,
+def run(spark: SparkSession, folder: str, hoods: DataFrame, out: str,
         max_files_per_trigger: int | None = None, buckets: int = 64) -> FactMaintainer:
     """Drain the landing folder into the fact and wait (a scheduled or catch-up run)."""
-    maintainer, query = start(spark, folder, hoods, out, glob, max_files_per_trigger, buckets)
+    maintainer, query = start(spark, folder, hoods, out, max_files_per_trigger, buckets)
     query.awaitTermination()
     return maintainer

@@ -1,12 +1,10 @@
 """Streaming router: split the feed into hourly crime and outcome files, archive
 every raw record and quarantine what cannot be decoded.
 
-Three streaming queries read the same landing folder, each with its own
-checkpoint, and write through Spark's file sink, whose commit log makes the
-output exactly-once: stopping and restarting a query neither loses nor
-repeats files.  Redelivered records (same sequence number and arrival time)
-are dropped with a watermark on arrival time, so deduplication state stays
-bounded.
+Each micro-batch files its records in folders of its own, so a batch that is run
+again replaces what it wrote.  A redelivered record has the arrival time of the
+first delivery: a batch drops the records that earlier batches filed in the
+arrival hours it touches.  However late a record comes, it is filed once.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.load import read_if_exists
 from starloom.sources.tables import SCHEMAS
 from starloom.streaming import feed
 
@@ -39,6 +38,10 @@ class RouterPaths:
     def quarantine(self) -> str:
         return f"{self.out}/quarantine"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.out}/seen"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.out}/_checkpoints/{name}"
 
@@ -52,13 +55,10 @@ ARCHIVE_FLUSH_INTERVAL = "60 seconds"
 BATCH_BYTES = 1 << 30
 
 
-def read_feed(spark: SparkSession, folder: str, glob: str | None = None,
-              max_files_per_trigger: int | None = None,
+def read_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
               max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The record feed as a stream, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS["crime_feed"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     elif max_bytes_per_trigger:
@@ -66,10 +66,32 @@ def read_feed(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder)
 
 
-def deduplicated(records: DataFrame, horizon: str = "1 day") -> DataFrame:
-    """Drop redeliveries of a sequence number arriving within ``horizon``."""
-    return (records.withWatermark("arrival_time", horizon)
-            .dropDuplicatesWithinWatermark(["sequence_number"]))
+SEEN_SCHEMA = "sequence_number bigint, arrival_hour string, batch bigint"
+
+
+def first_deliveries(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The batch's records that no other batch has filed, with their arrival hour."""
+    records = (batch.dropDuplicates(["sequence_number"])
+               .withColumn("arrival_hour", F.date_format("arrival_time", "yyyy-MM-dd-HH")))
+    filed = read_if_exists(batch.sparkSession, seen, SEEN_SCHEMA)
+    if filed is None:
+        return records
+    hours = [r[0] for r in records.select("arrival_hour").distinct().collect()]
+    filed = filed.where((F.col("batch") != batch_id) & F.col("arrival_hour").isin(hours))
+    return records.join(filed.select("sequence_number", "arrival_hour"),
+                        ["sequence_number", "arrival_hour"], "left_anti")
+
+
+def file_batch(paths: RouterPaths, batch: DataFrame, batch_id: int) -> None:
+    """Write one batch's typed rows and rejects, then the numbers it filed."""
+    records = first_deliveries(batch, batch_id, paths.seen).persist()
+    # Rows are clustered by their hour folder first: one file per folder.
+    (typed_rows(records).repartition("type", *HOUR_COLUMNS).write.mode("overwrite")
+     .partitionBy("type", *HOUR_COLUMNS).json(f"{paths.typed}/batch={batch_id}"))
+    rejected_rows(records).write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
+    (records.select("sequence_number", "arrival_hour").write.mode("overwrite")
+     .partitionBy("arrival_hour").parquet(f"{paths.seen}/batch={batch_id}"))
+    records.unpersist()
 
 
 def hourly(df: DataFrame) -> DataFrame:
@@ -96,63 +118,56 @@ def rejected_rows(records: DataFrame) -> DataFrame:
                     F.coalesce(F.col("reason"), F.lit("crime without an integer id")).alias("reason")))
 
 
-def start(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-          available_now: bool = True, max_files_per_trigger: int | None = None,
-          archive_interval: str = ARCHIVE_FLUSH_INTERVAL) -> list[StreamingQuery]:
-    """Start the three router queries; with ``available_now`` they stop when the
-    landing folder is drained (a scheduled or catch-up run).  The archive
-    query takes at most 5 MB of input per micro-batch and, when running
-    continuously, fires every 60 seconds, so archive files are flushed by
-    size or by time."""
+def start(spark: SparkSession, folder: str, out: str, available_now: bool = True,
+          max_files_per_trigger: int | None = None, archive_interval: str = ARCHIVE_FLUSH_INTERVAL,
+          parts: tuple[str, ...] = ("typed", "archive")) -> list[StreamingQuery]:
+    """Start the wanted router queries; with ``available_now`` they stop when the
+    landing folder is drained (a scheduled or catch-up run), in large batches.
+    Running continuously, the archive is flushed every 5 MB or 60 seconds."""
     paths = RouterPaths(out)
-
-    def trigger(writer, interval: str | None = None):
-        if available_now:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=interval or "10 seconds")
-
-    source = read_feed(spark, folder, glob, max_files_per_trigger, BATCH_BYTES)
-    clean = deduplicated(source)
-    # Rows are clustered by their hour folder first, so each micro-batch writes
-    # one file per folder instead of one per state partition and folder.
-    queries = [
-        trigger(typed_rows(clean).repartition("type", *HOUR_COLUMNS).writeStream.format("json")
-                .partitionBy("type", *HOUR_COLUMNS)
-                .option("path", paths.typed)
-                .option("checkpointLocation", paths.checkpoint("typed"))).start(),
-        trigger(rejected_rows(clean).writeStream.format("parquet")
-                .option("path", paths.quarantine)
-                .option("checkpointLocation", paths.checkpoint("quarantine"))).start(),
-        trigger(read_feed(spark, folder, glob, max_bytes_per_trigger=ARCHIVE_FLUSH_BYTES)
-                .select("sequence_number", "arrival_time", "data")
-                .writeStream.format("parquet")
-                .option("path", paths.archive)
-                .option("checkpointLocation", paths.checkpoint("archive")),
-                archive_interval).start(),
-    ]
-    return queries
-
-
-def run(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-        max_files_per_trigger: int | None = None) -> RouterPaths:
-    """Drain the landing folder through all three queries and wait for them."""
-    for q in start(spark, folder, out, glob, True, max_files_per_trigger):
+    queries = []
+    if "typed" in parts:
+        writer = (read_feed(spark, folder, max_files_per_trigger, BATCH_BYTES).writeStream
+                  .foreachBatch(lambda batch, batch_id: file_batch(paths, batch, batch_id))
+                  .option("checkpointLocation", paths.checkpoint("typed")))
+        queries.append(writer.trigger(availableNow=True) if available_now
+                       else writer.trigger(processingTime="10 seconds"))
+    if "archive" in parts:
+        size = BATCH_BYTES if available_now else ARCHIVE_FLUSH_BYTES
+        writer = (read_feed(spark, folder, max_bytes_per_trigger=size)
+                  .select("sequence_number", "arrival_time", "data")
+                  .writeStream.format("parquet").option("path", paths.archive)
+                  .option("checkpointLocation", paths.checkpoint("archive")))
+        queries.append(writer.trigger(availableNow=True) if available_now
+                       else writer.trigger(processingTime=archive_interval))
+    return [q.start() for q in queries]
+
+
+def run(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None = None,
+        parts: tuple[str, ...] = ("typed", "archive")) -> RouterPaths:
+    """Drain the landing folder through the wanted queries and wait for them."""
+    for q in start(spark, folder, out, True, max_files_per_trigger, parts=parts):
         q.awaitTermination()
     return RouterPaths(out)
 
 
+def filed_rows(spark: SparkSession, paths: RouterPaths) -> DataFrame:
+    """Type and arrival hour of every filed row, from the folder names."""
+    return spark.read.schema("type string, year int, month int, day int, hour int").json(paths.typed)
+
+
 def hourly_counts(spark: SparkSession, paths: RouterPaths) -> DataFrame:
     """Rows filed per (type, year, month, day, hour) folder."""
-    stored = spark.read.json(paths.typed)
-    return (stored.groupBy("type", *HOUR_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
-            .select("type", *[F.col(c).cast("int") for c in HOUR_COLUMNS], "rows"))
+    return (filed_rows(spark, paths).groupBy("type", *HOUR_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+            .select("type", *HOUR_COLUMNS, "rows"))
 
 
 def type_counts(spark: SparkSession, paths: RouterPaths) -> DataFrame:
-    """Rows written per type, plus distinct rejected records."""
-    typed = (spark.read.json(paths.typed).groupBy("type")
-             .agg(F.count(F.lit(1)).alias("rows")))
-    rejected = (spark.read.parquet(paths.quarantine)
+    """Rows written per type, plus distinct rejected records; a type without rows has 0."""
+    typed = filed_rows(spark, paths).groupBy("type").agg(F.count(F.lit(1)).alias("rows"))
+    rejected = (spark.read.schema("sequence_number bigint").parquet(paths.quarantine)
                 .agg(F.count_distinct("sequence_number").alias("rows"))
                 .select(F.lit("rejected").alias("type"), "rows"))
-    return typed.unionByName(rejected)
+    types = spark.createDataFrame([("crimes",), ("outcomes",), ("rejected",)], "type string")
+    return (types.join(typed.unionByName(rejected), "type", "left")
+            .select("type", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
