@@ -17,8 +17,8 @@ from starloom.sources.tables import read_table
 
 # The split that byte-level vocabularies of this kind are made with.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLOCK_CHARS = 1 << 20
-CACHED_WORDS = 400_000
+SLICE_ROWS = 256
+CACHED_WORDS = 200_000
 NEVER = 1 << 60
 
 
@@ -132,6 +132,13 @@ class Vocabulary:
             yield ids[::-1]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that only a few texts at a time are Python objects."""
+    for batch in batches:
+        for first in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(first, SLICE_ROWS)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], source: str) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(source)
     find = regex.compile(WORD).findall
@@ -157,22 +164,15 @@ def _encode(batches: Iterator[pa.RecordBatch], source: str) -> Iterator[pa.Recor
             cache[word] = np.array(ids, dtype="<u4").tobytes()
         return [b"".join(map(cache.__getitem__, words)) for words in split]
 
-    for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        ids: list[bytes] = []
-        first, size = 0, 0
-        for i, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= BLOCK_CHARS or i == len(texts):
-                ids += encoded(texts[first:i])
-                first, size = i, 0
+    for batch in slices(batches):
+        ids = encoded([t or "" for t in batch.column(1).to_pylist()])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], source: str) -> Iterator[pa.RecordBatch]:
     spec = json.loads(source)
     token_bytes = ordinary_tokens(spec) | {i: s.encode() for s, i in special_tokens(spec).items()}
-    for batch in batches:
+    for batch in slices(batches):
         texts = [b"".join(map(token_bytes.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
                  .decode("utf-8", "replace") for ids in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())],
