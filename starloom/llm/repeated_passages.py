@@ -135,16 +135,34 @@ def _sorted_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield solve(held)
 
 
-def _hashed_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _window_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Up to three blocks of neighbouring windows for each run, cut at fixed distances
+    from the anchor, so that runs which agree around it also agree in whole blocks."""
+    size = max(1, length * 64 // 200)
+    third = (length - size) // 3 + 1
     for batch in batches:
         data, offsets = column_bytes(batch.column("bytes"))
-        run, position = _windows(batch.column("count").to_numpy())
+        digest = SubstringHash(data)
+        counts = batch.column("count").to_numpy()
+        run, position = _windows(counts + length - size)
+        at = offsets[run] + position
+        hits = np.flatnonzero(digest(at, at + size).view(np.int64) == batch.column("anchor").to_numpy()[run])
+        anchor = position[hits[np.searchsorted(run[hits], np.arange(len(batch)))]]
+        run, position = _windows(counts)
         at = offsets[run] + position
-        digest = SubstringHash(data)(at, at + length)
-        start = batch.column("start").to_numpy()[run] + position
+        block = (anchor[run] - position) // third
+        fresh = np.ones(len(run), dtype=bool)
+        fresh[1:] = (run[1:] != run[:-1]) | (block[1:] != block[:-1])
+        first = np.flatnonzero(fresh)
+        ends = np.append(first[1:], len(run))
+        content = digest(at[first], at[ends - 1] + length)
+        windows = pa.ListArray.from_arrays(pa.array(np.append(first, len(run)).astype(np.int32)),
+                                           pa.array(digest(at, at + length).view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(digest.view(np.int64)), batch.column("row").take(pa.array(run)), pa.array(start),
-             batch.column("copies").take(pa.array(run))], ["window", "row", "start", "copies"])
+            [pa.array(content.view(np.int64)), batch.column("row").take(pa.array(run[first])),
+             pa.array(batch.column("start").to_numpy()[run[first]] + position[first]),
+             batch.column("copies").take(pa.array(run[first])), windows],
+            ["content", "row", "start", "copies", "windows"])
 
 
 def _strip(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -184,8 +202,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     left, texts that agree only in part around an anchor, is settled by sorting
     suffixes, an anchor at a time.  An anchor with more than ``group_limit``
     different surroundings, such as the edge of a passage that a third of the
-    corpus quotes, would fill one task; its windows are spread by their digests
-    and counted instead, with the same result.
+    corpus quotes, would fill one task; blocks of its windows are spread by their
+    digests and counted instead, then the single windows of one of each different
+    block, with the same result.
 
     Null and empty texts keep nothing and have no spans.  Rows are told apart by
     id and text together, so repeated and missing ids do no harm; a repeated row
@@ -217,12 +236,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     part = "row long, start long, count int"
     by_sort = (pieces.where(F.col("members") <= group_limit).repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(lambda it: _sorted_repeats(it, length), part))
-    windows = pieces.where(F.col("members") > group_limit).mapInArrow(
-        lambda it: _hashed_windows(it, length), "window long, row long, start long, copies long")
+    blocks = pieces.where(F.col("members") > group_limit).repartition("row", "start").mapInArrow(
+        lambda it: _window_blocks(it, length),
+        "content long, row long, start long, copies long, windows array<long>")
+    contents = blocks.groupBy("content").agg(
+        F.count("*").alias("holders"), F.min(F.struct("row", "start", "copies", "windows")).alias("at"))
+    by_block = (blocks.where("copies = 1").join(contents.where("holders > 1").select("content"), "content")
+                .select("row", "start", F.size("windows").alias("count")))
+    windows = (contents.select("holders", "at.*")
+               .select("holders", "row", "start", "copies", F.posexplode("windows").alias("at", "window")))
     twice = windows.groupBy("window").count().where("count > 1").select("window")
-    by_digest = (windows.where("copies = 1").join(twice, "window")
-                 .select("row", "start", F.lit(1).alias("count")))
-    found = (whole.unionByName(by_sort).unionByName(by_digest)
+    by_window = (windows.where("copies = 1 AND holders = 1").join(twice, "window")
+                 .select("row", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("count")))
+    found = (whole.unionByName(by_sort).unionByName(by_block).unionByName(by_window)
              .groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("runs")))
     schema = T.StructType([texts.schema["doc"], *T.StructType.fromDDL(
         "n_bytes long, kept binary, spans array<struct<start: long, end: long>>").fields])
