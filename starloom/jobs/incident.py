@@ -32,6 +32,10 @@ def dim_forces(spark: SparkSession, root: str) -> DataFrame:
     return incident.dim_forces(_lake(spark, root).police_forces)
 
 
+def force_contact_channels(spark: SparkSession, root: str) -> DataFrame:
+    return incident.force_contact_channels(_lake(spark, root).police_forces)
+
+
 def senior_officers(spark: SparkSession, root: str) -> DataFrame:
     return incident.senior_officers(_lake(spark, root).force_officers)
 
@@ -101,8 +105,32 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return feed.dedup_recent(feed.route(_feed(spark, root)), horizon_days=7)
 
 
+def split_feed(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """Store decoded records and those that cannot be decoded apart, in one pass that
+    also counts the latter.  Returns (decoded, quarantined, count of quarantined)."""
+    out = out or fresh_path(spark, "feed_split")
+    bad = F.col("route") == "bad"
+    records, seen = quality.observe_count(feed.decode(feed.distinct_records(_feed(spark, root))), "feed_split", bad)
+    outcome = F.when(bad, "quarantined").otherwise("decoded").alias("outcome")
+    records.select("*", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    stored = spark.read.schema(records.schema.add("outcome", "string")).parquet(out)
+    return (stored.where("outcome = 'decoded'").drop("outcome", "reason"),
+            stored.where("outcome = 'quarantined'").select(*feed.QUARANTINED), int(seen.get["matched"]))
+
+
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return feed.quarantine(_feed(spark, root))
+    return split_feed(spark, root)[1]
+
+
+def outcome_delay(spark: SparkSession, root: str) -> DataFrame:
+    lake = _lake(spark, root)
+    f = lake.crime_feed
+    return incident.outcome_delay(feed.stream_crimes(f), feed.stream_outcomes(f), lake.neighborhoods)
+
+
+def crime_locate_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    lake = _lake(spark, root)
+    return incident.locate_crimes(feed.stream_crimes(lake.crime_feed), lake.neighborhoods)
 
 
 def dim_crimes(spark: SparkSession, root: str) -> DataFrame:

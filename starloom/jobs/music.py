@@ -19,10 +19,14 @@ from starloom.operators import conform, load, quality
 from starloom.operators.keyed import drop_token, write_keyed
 from starloom.plans import music
 from starloom.session import default_buckets, fresh_path, table_name, use_utc
-from starloom.sources.files import read_quoted_csv, write_quoted_csv
+from starloom.sources.files import quarantine_corrupt, read_quoted_csv, write_quoted_csv
 from starloom.sources.tables import SCHEMAS, Lake
 
 
+# The fields of a line of a log file.
+LOG_LINE_SCHEMA = SCHEMAS["listen_log"].removesuffix(", file_name string")
+
+
 def _lake(spark: SparkSession, root: str) -> Lake:
     use_utc(spark)
     return Lake(spark, root)
@@ -54,6 +58,14 @@ def daily_usage(spark: SparkSession, root: str) -> DataFrame:
     return music.daily_usage(_log(spark, root))
 
 
+def user_level_history(spark: SparkSession, root: str) -> DataFrame:
+    return music.user_level_history(_log(spark, root))
+
+
+def weekly_song_chart(spark: SparkSession, root: str) -> DataFrame:
+    return music.weekly_song_chart(_log(spark, root))
+
+
 def active_users(spark: SparkSession, root: str) -> DataFrame:
     return music.active_users(_log(spark, root))
 
@@ -377,3 +389,16 @@ def log_stage_conform(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or fresh_path(spark, "log_staging")
     staged, _ = conform.conform_to_tables(_log(spark, root), staged_log_spec(), out)
     return staged
+
+
+def stage_json_log(spark: SparkSession, path: str, out: str | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """Stage JSON-lines files of the activity log, one ``file_name=...`` folder per log file.
+
+    Returns the typed rows with ``ts`` as a timestamp, the broken lines, unchanged and
+    with their file name, and the number of those.
+    """
+    use_utc(spark)
+    good, broken = quarantine_corrupt(spark, path, LOG_LINE_SCHEMA, out)
+    columns = [epoch_ms_to_ts("ts").alias("ts") if c == "ts" else F.col(c) for c in sorted(
+        good.columns, key=lambda c: (c == "file_name", c.lower()))]
+    return good.select(*columns), broken, broken.count()

@@ -9,7 +9,7 @@ record feed (``streaming.feed``) and meet in the outcome fact.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -35,6 +35,19 @@ def dim_forces(forces: DataFrame) -> DataFrame:
                     F.col("m.url").alias("engagement_method_url")))
 
 
+CHANNELS = ["facebook", "twitter", "youtube", "instagram", "flickr", "rss", "email alerts"]
+
+
+def force_contact_channels(forces: DataFrame) -> DataFrame:
+    """A row per force with the address of each online channel, from the first method
+    of that title which has one."""
+    def url(channel: str) -> Column:
+        named = F.filter("engagement_methods", lambda m: (F.lower(F.trim(m["title"])) == channel) & (m["url"] != ""))
+        return F.get(named, F.lit(0))["url"].alias(channel.replace(" ", "_"))
+
+    return forces.select(F.col("id").alias("force_id"), "name", *[url(c) for c in CHANNELS])
+
+
 def senior_officers(officers: DataFrame) -> DataFrame:
     """Officers with contact fields lifted out of the contact record; bio dropped."""
     flat = flatten_struct(officers, {f: f"contact_details.{f}"
@@ -181,3 +194,52 @@ def settle_placeholders(rows: DataFrame) -> DataFrame:
     return (rows.withColumn("__any", any_match)
             .where(F.col("matched") | (F.col("__any") == 0))
             .select(*FACT_TUPLE).distinct())
+
+
+def outcome_delay(stream_crimes: DataFrame, stream_outcomes: DataFrame, hoods: DataFrame) -> DataFrame:
+    """Per force and crime category: cases, answered cases, and the mean number of
+    calendar months from a case's first month to its first outcome.  Both sides are
+    reduced to one row per case before they meet."""
+    answers = (fact_rows(stream_crimes, stream_outcomes, hoods).groupBy("force_id", "crime_id")
+               .agg(F.min("date").alias("answered")))
+    opened = (crime_tuples(stream_crimes).groupBy(F.col("id").alias("crime_id"), "category")
+              .agg(F.min("date").alias("opened")))
+    months = ((F.year("answered") - F.year("opened")) * 12 + F.month("answered") - F.month("opened"))
+    return (answers.join(opened, "crime_id").groupBy("force_id", "category")
+            .agg(F.count(F.lit(1)).alias("crimes"), F.count("answered").alias("answered"),
+                 F.avg(months).alias("mean_months")))
+
+
+def _finite(c: Column) -> Column:
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+
+
+def locate_crimes(stream_crimes: DataFrame, hoods: DataFrame, cell: float = 0.02) -> DataFrame:
+    """Neighbourhoods whose boundary encloses each distinct crime position.
+
+    Both sides are cut into grid cells of ``cell`` degrees, so that a position
+    meets only the boundaries near it; then a ray to the east must cross the
+    boundary an odd number of times.
+    """
+    points = (stream_crimes.where(_finite(F.col("latitude")) & _finite(F.col("longitude")))
+              .select(F.col("id").alias("crime_id"), "latitude", "longitude").distinct()
+              .withColumn("cx", F.floor(F.col("longitude") / cell))
+              .withColumn("cy", F.floor(F.col("latitude") / cell)))
+    ring = F.filter(F.transform("boundary", lambda p: F.struct(
+        p["longitude"].try_cast("double").alias("x"), p["latitude"].try_cast("double").alias("y"))),
+        lambda p: _finite(p["x"]) & _finite(p["y"]))
+    ahead = F.concat(F.slice("ring", 2, F.greatest(F.size("ring"), F.lit(1))), F.slice("ring", 1, 1))
+
+    def cells(axis: str) -> Column:
+        values = F.transform("ring", lambda p: F.floor(p[axis] / cell))
+        return F.explode(F.sequence(F.array_min(values), F.array_max(values)))
+
+    areas = (hoods.dropDuplicates(["force_id", "id"])
+             .select("force_id", F.col("id").alias("neighborhood_id"), ring.alias("ring"))
+             .withColumn("sides", F.zip_with("ring", ahead, lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
+             .withColumn("cx", cells("x")).withColumn("cy", cells("y")).drop("ring"))
+    x, y = F.col("longitude"), F.col("latitude")
+    crossed = F.filter("sides", lambda s: ((s["a"]["y"] > y) != (s["b"]["y"] > y)) & (
+        x < s["a"]["x"] + F.try_divide((s["b"]["x"] - s["a"]["x"]) * (y - s["a"]["y"]), s["b"]["y"] - s["a"]["y"])))
+    return (points.join(areas, ["cx", "cy"]).where(F.size(crossed) % 2 == 1)
+            .select("crime_id", "latitude", "longitude", "force_id", "neighborhood_id"))

@@ -170,3 +170,38 @@ p AS (SELECT *, lag(arrival_time) OVER (PARTITION BY payload
 SELECT sequence_number, timezone('UTC', arrival_time) AS arrival_time, payload FROM p
 WHERE prev IS NULL OR arrival_time - prev > INTERVAL 7 DAY
 """
+
+FORCE_CONTACT_CHANNELS_SQL = """
+SELECT id AS force_id, name,
+       list_filter(engagement_methods, lambda m: lower(trim(m.title)) = 'facebook' AND m.url <> '')[1].url AS facebook,
+       list_filter(engagement_methods, lambda m: lower(trim(m.title)) = 'twitter' AND m.url <> '')[1].url AS twitter,
+       list_filter(engagement_methods, lambda m: lower(trim(m.title)) = 'youtube' AND m.url <> '')[1].url AS youtube,
+       list_filter(engagement_methods, lambda m: lower(trim(m.title)) = 'instagram' AND m.url <> '')[1].url AS instagram,
+       list_filter(engagement_methods, lambda m: lower(trim(m.title)) = 'flickr' AND m.url <> '')[1].url AS flickr,
+       list_filter(engagement_methods, lambda m: lower(trim(m.title)) = 'rss' AND m.url <> '')[1].url AS rss,
+       list_filter(engagement_methods, lambda m: lower(trim(m.title)) = 'email alerts' AND m.url <> '')[1].url AS email_alerts
+FROM police_forces
+"""
+
+OUTCOME_DELAY_SQL = f"""
+WITH cases AS (
+    SELECT f.force_id, d.category, f.crime_id, MIN(d.date) AS opened, MIN(f.date) AS answered
+    FROM ({FACT_OUTCOMES_TUPLES_SQL}) f JOIN ({DIM_CRIMES_SQL}) d ON f.crime_id = d.id GROUP BY ALL)
+SELECT force_id, category, COUNT(*) AS crimes, COUNT(answered) AS answered,
+       AVG(date_diff('month', opened, answered)) AS mean_months
+FROM cases GROUP BY force_id, category
+"""
+
+CRIME_LOCATE_NEIGHBORHOOD_SQL = f"""
+WITH v AS (SELECT force_id, neighborhood_id, latitude AS y, longitude AS x,
+                  row_number() OVER (PARTITION BY force_id, neighborhood_id ORDER BY vertex) AS i
+           FROM ({NEIGHBORHOOD_BOUNDARIES_SQL}) WHERE isfinite(latitude) AND isfinite(longitude)),
+sides AS (SELECT *, coalesce(lead(x) OVER w, first_value(x) OVER w) AS x2,
+                 coalesce(lead(y) OVER w, first_value(y) OVER w) AS y2
+          FROM v WINDOW w AS (PARTITION BY force_id, neighborhood_id ORDER BY i)),
+p AS (SELECT DISTINCT id, latitude, longitude FROM ({STREAM_CRIMES_SQL})
+      WHERE isfinite(latitude) AND isfinite(longitude))
+SELECT id AS crime_id, latitude, longitude, force_id, neighborhood_id
+FROM p JOIN sides ON (y > latitude) <> (y2 > latitude) AND longitude < x + (x2 - x) * (latitude - y) / (y2 - y)
+GROUP BY ALL HAVING COUNT(*) % 2 = 1
+"""

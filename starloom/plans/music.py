@@ -16,7 +16,7 @@ use them answer different questions:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import epoch_ms_to_ts, epoch_ms_to_whole_second, weekday
@@ -151,10 +151,46 @@ def cohort_conversion(log: DataFrame, horizon_months: int = 3) -> DataFrame:
                  (F.count_if("cancelled") / F.count(F.lit(1))).cast("double").alias("cancel_share")))
 
 
+def user_level_history(log: DataFrame) -> DataFrame:
+    """One row per user and unbroken run of events at one level, numbered from the
+    oldest; a run ends where the next starts.
+
+    A first window looks at one user's day and keeps the day's first event and the
+    changes in it, so the window over a whole user holds few rows.
+    """
+    events = known(log).select("userId", *EVENT_ORDER, "level")
+    day = Window.partitionBy("userId", F.floor(F.col("ts") / 86_400_000)).orderBy(*EVENT_ORDER)
+    user = Window.partitionBy("userId").orderBy(*EVENT_ORDER)
+
+    def changes(rows: DataFrame, window: Window) -> DataFrame:
+        before = F.lag(F.struct("level")).over(window)
+        return (rows.withColumn("before", before)
+                .where(F.col("before").isNull() | ~F.col("before.level").eqNullSafe(F.col("level"))).drop("before"))
+
+    start = epoch_ms_to_ts("ts")
+    return changes(changes(events, day), user).select(
+        F.col("userId").alias("user_id"), F.row_number().over(user).alias("version"), "level",
+        start.alias("start_time"), F.lead(start).over(user).alias("end_time"))
+
+
+def weekly_song_chart(log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-played songs of each week (from Monday) and their places the week before."""
+    week = F.to_date(F.date_trunc("week", epoch_ms_to_ts("ts"))).alias("week")
+    counted = (plays(log).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
+               .groupBy(week, "artist", "song").agg(F.count(F.lit(1)).alias("plays")))
+    order = Window.partitionBy("week").orderBy(F.desc("plays"), "song", "artist")
+    chart = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    earlier = Window.partitionBy("artist", "song").orderBy("week")
+    last = F.lag(F.struct("week", "place")).over(earlier)
+    return chart.withColumn("last", last).select(
+        "week", "place", "artist", "song", "plays",
+        F.when(F.col("last.week") == F.date_sub("week", 7), F.col("last.place")).alias("previous_place"))
+
+
 def pages_never_visited(log: DataFrame) -> DataFrame:
     """Pages no anonymous visitor opened (set difference, NULL equal to NULL)."""
-    every = log.select("page")
-    anonymous = log.where(F.col("userId") == "").select("page")
+    every = log.select("page").distinct()
+    anonymous = log.where(F.col("userId") == "").select("page").distinct()
     return every.subtract(anonymous)
 
 

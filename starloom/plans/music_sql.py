@@ -303,3 +303,23 @@ SELECT epoch_ms(ts) AS start_time, TRY_CAST({_conformed('userId')} AS INTEGER) A
 FROM listen_log
 WHERE {_conformed('userId')} IS NULL OR TRY_CAST({_conformed('userId')} AS INTEGER) IS NOT NULL
 """
+
+USER_LEVEL_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT userId, ts, sessionId, itemInSession, level FROM listen_log WHERE userId <> ''),
+runs AS (SELECT * FROM e QUALIFY lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession)
+         IS DISTINCT FROM level)
+SELECT userId AS user_id, CAST(row_number() OVER w AS INTEGER) AS version, level,
+       make_timestamp(ts * 1000) AS start_time, make_timestamp(lead(ts) OVER w * 1000) AS end_time
+FROM runs WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId, itemInSession)
+"""
+
+WEEKLY_SONG_CHART_SQL = """
+WITH p AS (SELECT DISTINCT userId, sessionId, itemInSession, ts, artist, song FROM listen_log
+           WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL),
+c AS (SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week, artist, song,
+             COUNT(*) AS plays FROM p GROUP BY ALL),
+chart AS (SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY plays DESC, song, artist) AS INTEGER)
+                 AS place, artist, song, plays FROM c QUALIFY place <= 10)
+SELECT a.*, b.place AS previous_place
+FROM chart a LEFT JOIN chart b ON a.artist = b.artist AND a.song = b.song AND b.week = a.week - 7
+"""

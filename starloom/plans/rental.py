@@ -22,7 +22,9 @@ Db = dict[str, DataFrame]
 
 
 def _geo(db: Db) -> DataFrame:
-    """Address with city and (when known) country names."""
+    """Address with city and (when known) country names; an export may hold them already."""
+    if "city" not in db:
+        return db["address"]
     return (db["address"].join(db["city"], "city_id")
             .join(db["country"], "country_id", "left"))
 
@@ -47,33 +49,39 @@ def dim_customer(db: Db, as_of: dt.date) -> DataFrame:
     return (db["customer"].join(g, "address_id")
             .select(F.col("customer_id").alias("customer_key"), "customer_id", "first_name",
                     "last_name", "email", "address", "address2", "district", "city", "country",
-                    "postal_code", "phone", "active", "create_date",
+                    "postal_code", "phone", "active",
+                    F.col("create_date").cast("timestamp").alias("create_date"),
                     F.lit(as_of).alias("start_date"), F.lit(as_of).alias("end_date")))
 
 
 def dim_movie(db: Db) -> DataFrame:
-    """Films with their language (inner) and original language (left join)."""
+    """Films with their language (inner) and original language (left join); an export
+    may hold both names already."""
+    columns = [F.col("film_id").alias("movie_key"), "film_id", "title", "description",
+               "release_year", "language", "original_language", "rental_duration", "length",
+               "rating", "special_features"]
+    if "language" not in db:
+        return db["film"].select(*columns)
     lang = db["language"].select(F.col("language_id").alias("__lid"), F.col("name").alias("language"))
     orig = db["language"].select(F.col("language_id").alias("__oid"),
                                  F.col("name").alias("original_language"))
     f = db["film"]
     return (f.join(lang, f["language_id"] == lang["__lid"])
             .join(orig, f["original_language_id"] == orig["__oid"], "left")
-            .select(F.col("film_id").alias("movie_key"), "film_id", "title", "description",
-                    "release_year", "language", "original_language", "rental_duration", "length",
-                    "rating", "special_features"))
+            .select(*columns))
 
 
 def dim_store(db: Db, as_of: dt.date) -> DataFrame:
     """Stores with geography and their manager's name."""
-    g = _geo(db).select("address_id", "address", "district", "city", "country")
+    g = _geo(db).select("address_id", "address", "address2", "district", "city", "country",
+                        "postal_code")
     mgr = db["staff"].select(F.col("staff_id").alias("__mgr"),
                              F.col("first_name").alias("manager_first_name"),
                              F.col("last_name").alias("manager_last_name"))
     s = db["store"]
     return (s.join(g, "address_id").join(mgr, s["manager_staff_id"] == mgr["__mgr"])
-            .select(F.col("store_id").alias("store_key"), "store_id", "address", "district", "city",
-                    "country", "manager_first_name", "manager_last_name",
+            .select(F.col("store_id").alias("store_key"), "store_id", "address", "address2",
+                    "district", "city", "country", "postal_code", "manager_first_name", "manager_last_name",
                     F.lit(as_of).alias("start_date"), F.lit(as_of).alias("end_date")))
 
 
@@ -274,7 +282,7 @@ def customer_balance(db: Db, as_of: dt.date) -> DataFrame:
     rentals = (db["rental"].where(F.to_date("rental_date") <= day)
                .join(db["inventory"].select("inventory_id", "film_id"), "inventory_id")
                .join(f, "film_id"))
-    held_days = F.datediff(F.to_date("return_date"), F.to_date("rental_date"))
+    held_days = F.timestamp_diff("DAY", "rental_date", "return_date")
     overdue = F.greatest(held_days - F.col("rental_duration"), F.lit(0))
     fees = rentals.groupBy("customer_id").agg(
         F.sum("rental_rate").alias("rental_fees"),

@@ -48,6 +48,23 @@ SCHEMAS: dict[str, str] = {
         "tripduration decimal(16,2), from_station_id int, from_station_name string, "
         "to_station_id int, to_station_name string, usertype string, gender string, "
         "birthyear int"),
+    "film": (
+        "film_id bigint, title string, description string, release_year int, language string, "
+        "original_language string, rental_duration int, rental_rate decimal(4,2), length int, "
+        "replacement_cost decimal(5,2), rating string, special_features array<string>, "
+        "last_update timestamp"),
+    "store": ("store_id bigint, manager_staff_id bigint, manager_first_name string, "
+              "manager_last_name string, address_id bigint, last_update timestamp"),
+    "address": ("address_id bigint, address string, address2 string, district string, city string, "
+                "country string, postal_code string, phone string, last_update timestamp"),
+    "rental_customer": (
+        "customer_id bigint, store_id bigint, first_name string, last_name string, email string, "
+        "address_id bigint, activebool boolean, create_date date, last_update timestamp, active int"),
+    "inventory": "inventory_id bigint, film_id bigint, store_id bigint, last_update timestamp",
+    "rental": ("rental_id bigint, rental_date timestamp, inventory_id bigint, customer_id bigint, "
+               "return_date timestamp, staff_id bigint, last_update timestamp"),
+    "payment": ("payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, "
+                "amount decimal(5,2), payment_date timestamp"),
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "customer": ("c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, "

@@ -65,10 +65,13 @@ def route(records: DataFrame) -> DataFrame:
                                                     "payload")
 
 
+QUARANTINED = ["sequence_number", "shard_id", "arrival_time", "data", "reason"]
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """Distinct records that cannot be decoded into a typed payload, with the reason."""
     return (decode(distinct_records(records)).where(F.col("route") == "bad")
-            .select("sequence_number", "shard_id", "arrival_time", "data", "reason"))
+            .select(*QUARANTINED))
 
 
 def crimes_all(decoded: DataFrame) -> DataFrame:

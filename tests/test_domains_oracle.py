@@ -28,6 +28,9 @@ CASES = [
     (weblog.access_line_counts, weblog_sql.ACCESS_LINE_COUNTS_SQL),
     (text.term_index, text_sql.TERM_INDEX_SQL),
     (incident.dim_forces, incident_sql.DIM_FORCES_SQL),
+    (incident.force_contact_channels, incident_sql.FORCE_CONTACT_CHANNELS_SQL),
+    (incident.outcome_delay, incident_sql.OUTCOME_DELAY_SQL),
+    (incident.crime_locate_neighborhood, incident_sql.CRIME_LOCATE_NEIGHBORHOOD_SQL),
     (incident.dim_neighborhoods, incident_sql.DIM_NEIGHBORHOODS_SQL),
     (incident.neighborhood_locations, incident_sql.NEIGHBORHOOD_LOCATIONS_SQL),
     (incident.neighborhood_boundaries, incident_sql.NEIGHBORHOOD_BOUNDARIES_SQL),

@@ -14,6 +14,8 @@ CASES = [
     (jobs.avg_events_between_markers, sql.AVG_EVENTS_BETWEEN_MARKERS_SQL),
     (jobs.daily_usage, sql.DAILY_USAGE_SQL),
     (jobs.active_users, sql.ACTIVE_USERS_SQL),
+    (jobs.user_level_history, sql.USER_LEVEL_HISTORY_SQL),
+    (jobs.weekly_song_chart, sql.WEEKLY_SONG_CHART_SQL),
     (jobs.cohort_conversion, sql.COHORT_CONVERSION_SQL),
     (jobs.pages_never_visited, sql.PAGES_NEVER_VISITED_SQL),
     (jobs.distinct_users_by_segment, sql.DISTINCT_USERS_BY_SEGMENT_SQL),
