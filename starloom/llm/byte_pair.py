@@ -13,6 +13,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.store import bound_batches
 from starloom.sources.tables import read_table
 
 # The split that byte-level vocabularies of this kind are made with.
@@ -200,6 +201,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     token becomes that token.  Null and empty texts have no tokens.  Repeated
     rows are encoded each; other columns of ``docs`` are not read.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs.sparkSession, vocabulary))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -208,6 +210,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
 def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add the ``text`` of each row's ``ids``; bytes that are no UTF-8 become U+FFFD."""
+    bound_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(encoded.sparkSession, vocabulary))
     rows = encoded.select("doc_id", "ids")
     kind = rows.schema["doc_id"].dataType.simpleString()

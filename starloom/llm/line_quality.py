@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.buffers import SubstringHash, blocks, word_spans
+from starloom.llm.store import bound_batches
 from starloom.sources.tables import read_table
 
 SAMPLE = 6000
@@ -213,6 +214,7 @@ def score_quality(docs: DataFrame, field: LineField, text_col: str = "text") ->
     Every row is kept, repeated ones too.  A column of ``docs`` that is called
     ``quality_score`` already is replaced.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(field)
     columns = [c for c in docs.columns if c != "quality_score"]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(text_col).alias("text"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.buffers import U64, blocks, mix, random_words, word_hashes
 from starloom.llm.components import connected_components
-from starloom.llm.store import stored
+from starloom.llm.store import bound_batches, stored
 from starloom.sources.tables import read_table
 
 WORDS = 5
@@ -189,6 +189,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that id's component.  Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sketches = stored(spark, docs.mapInArrow(
         lambda it: _sketch(it, words, bands, rows),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.buffers import U64, SubstringHash, blocks, column_bytes
-from starloom.llm.store import stored
+from starloom.llm.store import bound_batches, stored
 from starloom.llm.suffix_sort import suffix_order
 from starloom.sources.tables import read_table
 
@@ -212,6 +212,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     is binary.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), others.alias("doc"),
                         F.coalesce(text_col, F.lit("")).alias("text"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import fresh_path
 
+BATCH_BYTES = 16 << 20
+
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so later steps neither recompute it
@@ -13,3 +15,9 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of at most ``BATCH_BYTES`` (a longer text is one
+    of its own), so that a task's memory does not follow the length of the texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
