@@ -3,6 +3,7 @@ streaming), the warehouse load and incremental fact maintenance."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,14 +150,18 @@ def fact_outcomes(spark: SparkSession, root: str) -> DataFrame:
                                   lake.neighborhoods).select("outcome_id", *incident.FACT_TUPLE)
 
 
-def crimes_insert_new_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def crimes_insert_new_rows(spark: SparkSession, root: str, out: str | None = None,
+                           days: list[str] | None = None) -> DataFrame:
     """Apply each arrival day's staged crimes to the crime table, appending only
-    unseen tuples with continuing keys.  The backlog is applied at once: a tuple
+    unseen tuples with continuing keys.  ``days`` names the arrival days to apply,
+    by default all.  They are applied at once: a tuple
     gets its key in order of the first day it arrived, so keys of an earlier day
     stay below those of a later one, exactly as day-by-day application gives."""
     out = out or fresh_path(spark, "crimes_table")
     decoded = feed.decode(feed.distinct_records(_feed(spark, root)))
     staged = feed.crimes(decoded)
+    if days is not None:
+        staged = staged.where(F.to_date("arrival_time").isin([dt.date.fromisoformat(d) for d in days]))
     tuples = staged.select(F.to_date("arrival_time").alias("__day"), "id", "persistent_id",
                            "category", "context", "location_type",
                            month_text_to_date("month").alias("date"), "latitude", "longitude",
@@ -201,6 +206,13 @@ def stream_archive(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(paths.archive).select("sequence_number", "arrival_time", "data")
 
 
+def stream_archive_flush(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Archive the feed as files of 5 MB or a minute, and report each file's records."""
+    out = out or fresh_path(spark, "incident_archive")
+    paths = _router(spark, root, out, "archive")
+    return router.flush_archive(spark.read.parquet(paths.archive), f"{out}/flushed")
+
+
 def stream_dedup_streaming(spark: SparkSession, root: str, out: str | None = None,
                            lateness: str = "7 days") -> DataFrame:
     """The recent-repeat filter run on the feed read as a stream (stateful per

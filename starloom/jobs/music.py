@@ -234,20 +234,29 @@ def _user_batches(log: DataFrame, plays_only: bool) -> DataFrame:
                        file_day("file_name").alias("__day"), "ts", "sessionId", "itemInSession")
 
 
-def users_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def _of_days(batch: DataFrame, days: list[str] | None) -> DataFrame:
+    """The rows of the given file days; of all days by default."""
+    return batch if days is None else batch.where(F.col("__day").isin([dt.date.fromisoformat(d) for d in days]))
+
+
+def users_upsert(spark: SparkSession, root: str, out: str | None = None,
+                 days: list[str] | None = None) -> DataFrame:
     """Apply the log day by day to a users table: level takes the last value seen,
-    names and gender keep the first.  The whole backlog is applied as one batch
-    ordered by (file day, ts, session, item), which equals applying the days in turn."""
+    names and gender keep the first.  ``days`` names the file days to apply, by
+    default all.  They are applied as one batch ordered by (file day, ts, session,
+    item), which equals applying them in turn."""
     out = out or fresh_path(spark, "users_upsert")
-    batch = _user_batches(_log(spark, root), plays_only=True)
+    batch = _of_days(_user_batches(_log(spark, root), plays_only=True), days)
     return load.apply_upsert(spark, out, batch, ["user_id"], ["level"], USER_ORDER,
                              columns=["user_id", "first_name", "last_name", "gender", "level"])
 
 
-def users_insert_ignore(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Insert users day by day; the first applied row per user wins for good."""
+def users_insert_ignore(spark: SparkSession, root: str, out: str | None = None,
+                        days: list[str] | None = None) -> DataFrame:
+    """Insert the users of the given file days, by default all, day by day; the first
+    applied row per user wins for good."""
     out = out or fresh_path(spark, "users_insert_ignore")
-    batch = _user_batches(_log(spark, root), plays_only=False)
+    batch = _of_days(_user_batches(_log(spark, root), plays_only=False), days)
     return load.apply_insert_ignore(
         spark, out, batch, ["user_id"], USER_ORDER,
         columns=["user_id", "first_name", "last_name", "gender", "level", "location"])

@@ -163,6 +163,15 @@ STREAM_ARCHIVE_SQL = """
 SELECT sequence_number, timezone('UTC', arrival_time) AS arrival_time, data FROM crime_feed
 """
 
+STREAM_ARCHIVE_FLUSH_SQL = """
+WITH r AS (SELECT date_trunc('minute', timezone('UTC', arrival_time)) AS minute, arrival_time, sequence_number,
+                  coalesce(strlen(data), 0) AS bytes FROM crime_feed),
+s AS (SELECT *, sum(bytes) OVER (PARTITION BY minute ORDER BY arrival_time, sequence_number
+                                 ROWS UNBOUNDED PRECEDING) - bytes AS earlier FROM r)
+SELECT minute, CAST(earlier // 5242880 AS BIGINT) AS file_no, count(*) AS records, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM s GROUP BY ALL
+"""
+
 STREAM_DEDUP_SQL = f"""
 WITH r AS (SELECT sequence_number, arrival_time, payload FROM {ROUTED_RECORDS} WHERE route <> 'bad'),
 p AS (SELECT *, lag(arrival_time) OVER (PARTITION BY payload

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -151,6 +151,32 @@ def run(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int |
     return RouterPaths(out)
 
 
+def flush_archive(records: DataFrame, out: str, size: int = ARCHIVE_FLUSH_BYTES) -> DataFrame:
+    """Write the records as one file per ``(minute, file_no)`` and return what each holds.
+
+    In order of arrival a file is closed by the record that completes ``size``
+    bytes, and at the end of the minute.  Redelivered records count each.  The
+    bytes before a record are those of the minute's earlier seconds plus a running
+    sum inside its second, so no task sorts a whole minute.
+    """
+    second = F.date_trunc("second", "arrival_time")
+    rows = records.select("*", F.date_trunc("minute", "arrival_time").alias("minute"), second.alias("second"),
+                          F.coalesce(F.octet_length("data"), F.lit(0)).cast("long").alias("bytes"))
+    seconds = rows.groupBy("minute", "second").agg(F.sum("bytes").alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy("minute").orderBy("second")) - F.col("total")
+    seconds = seconds.select(F.col("second").alias("of"), earlier.alias("earlier"))
+    inside = F.sum("bytes").over(Window.partitionBy("second").orderBy("arrival_time", "sequence_number")
+                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("bytes")
+    file_no = F.floor((F.col("earlier") + F.col("inside")) / size)
+    (rows.withColumn("inside", inside).join(seconds, F.col("second").eqNullSafe(F.col("of")))
+     .select(*records.columns, "minute", file_no.alias("file_no"))
+     .repartition("minute", "file_no").write.mode("overwrite").partitionBy("minute", "file_no").parquet(out))
+    return (records.sparkSession.read.schema("data string, minute timestamp, file_no bigint").parquet(out)
+            .groupBy("minute", "file_no")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.coalesce(F.sum(F.octet_length("data")), F.lit(0)).cast("long").alias("bytes")))
+
+
 def filed_rows(spark: SparkSession, paths: RouterPaths) -> DataFrame:
     """Type and arrival hour of every filed row, from the folder names."""
     return spark.read.schema("type string, year int, month int, day int, hour int").json(paths.typed)

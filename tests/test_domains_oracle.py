@@ -44,6 +44,7 @@ CASES = [
     (incident.stream_hourly_sink, incident_sql.STREAM_HOURLY_SINK_SQL),
     (incident.incident_stream_router, incident_sql.INCIDENT_STREAM_ROUTER_SQL),
     (incident.stream_archive, incident_sql.STREAM_ARCHIVE_SQL),
+    (incident.stream_archive_flush, incident_sql.STREAM_ARCHIVE_FLUSH_SQL),
     (checks.star_has_rows, checks_sql.STAR_HAS_ROWS_SQL),
     (checks.check_expected, checks_sql.CHECK_EXPECTED_SQL),
     (checks.check_not_null, checks_sql.CHECK_NOT_NULL_REPORT_SQL),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.jobs import incident, music
+from starloom.jobs import incident, music, trips
 from starloom.session import work_root
+from starloom.sources.files import write_clustered
 from starloom.sources.tables import read_table
 
 
@@ -79,6 +81,57 @@ def test_warehouse_drops_placeholders_once_outcomes_arrive(spark, sf0001, partly
     assert report["fact_outcomes"] == incident.fact_outcomes(spark, sf0001).count()
 
 
+def test_days_applied_in_turn_equal_one_batch(spark, sf0001, tmp_path):
+    log, feed = read_table(spark, sf0001, "listen_log"), read_table(spark, sf0001, "crime_feed")
+    for job, day in ((music.users_upsert, log.select(music.file_day("file_name").alias("d"))),
+                     (incident.crimes_insert_new_rows, feed.select(F.to_date("arrival_time").alias("d")))):
+        days = [str(r[0]) for r in day.distinct().orderBy("d").limit(3).collect()]
+        together = rows(job(spark, sf0001, str(tmp_path / f"{job.__name__}-all"), days))
+        for one in days:
+            found = job(spark, sf0001, str(tmp_path / f"{job.__name__}-each"), [one])
+        assert rows(found) == together and together
+
+
+def test_archive_files_close_at_size_and_minute(spark, tmp_path):
+    """Made-up records: a busy second, a repeat delivery, a null and a record over the size."""
+    from starloom.streaming import router
+    start = dt.datetime(2021, 3, 1, 10, 4, 58)
+    texts = [(0.0, 1, "a" * 30), (0.1, 2, "b" * 80), (0.1, 2, "b" * 80), (0.2, 3, None), (1.5, 4, "\u00e9" * 200),
+             (1.6, 5, ""), (2.0, 6, "c" * 99), (2.1, 7, "d"), (2.2, 8, "e"), (70.0, 9, "f")]
+    records = spark.createDataFrame([(n, start + dt.timedelta(seconds=s), t) for s, n, t in texts],
+                                    "sequence_number long, arrival_time timestamp, data string")
+    expected, before = {}, {}
+    for s, _, t in texts:
+        minute = (start + dt.timedelta(seconds=s)).replace(second=0, microsecond=0)
+        size = len((t or "").encode())
+        key = minute, before.get(minute, 0) // 100
+        n, total = expected.get(key, (0, 0))
+        expected[key] = n + 1, total + size
+        before[minute] = before.get(minute, 0) + size
+    found = router.flush_archive(records, str(tmp_path / "files"), 100).collect()
+    assert {(r["minute"], r["file_no"]): (r["records"], r["bytes"]) for r in found} == expected
+    assert len(list((tmp_path / "files").glob("*/*/*.parquet"))) == len(expected)
+    assert rows(spark.read.parquet(str(tmp_path / "files")).select(*records.columns)) == rows(records)
+
+
+def test_facts_table_is_recreated_under_its_name(spark, sf0001, tmp_path):
+    first = rows(trips.trip_duration_summary(spark, sf0001, str(tmp_path / "a"), "duration_facts"))
+    assert rows(trips.trip_duration_summary(spark, sf0001, str(tmp_path / "b"), "duration_facts")) == first
+    assert rows(spark.table("duration_facts")) == first
+
+
+def test_busy_key_is_written_by_several_tasks(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        events = spark.range(200_000).select(F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("k"),
+                                             F.xxhash64("id").alias("v"))
+        table = write_clustered(events.repartition(8), "busy_key", str(tmp_path / "t"), "k", "v", buckets=8)
+        files = table.where("k = 7").select(F.input_file_name()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert files > 1 and table.count() == 200_000
+
+
 def test_a_cluster_needs_a_shared_folder():
     class Context:
         master = "spark://somewhere:7077"
