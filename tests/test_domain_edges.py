@@ -381,3 +381,15 @@ def test_parse_job_writes_rejects_and_counts_them(spark):
     assert sorted((r["file_name"], r["line_number"]) for r in rejects.collect()) == \
         [("web-1/a.log", 2), ("web-2/b.log", 1)]
     assert (metrics["matched"], metrics["total"]) == (2, 4)
+
+
+def test_text_log_files_are_summed_up(spark, tmp_path):
+    """Made-up log lines: one good, one without a size, one cut short."""
+    from starloom.jobs.weblog import summarize_log_files
+    good = 'h - - [01/Aug/1995:00:00:01 -0400] "GET /a HTTP/1.0" 200 '
+    for name, text in (("one", good + "12\n" + good + "-\n" + good[:30] + "\n"), ("two", "\n")):
+        folder = tmp_path / f"file_name={name}"
+        folder.mkdir()
+        (folder / "part.txt").write_text(text)
+    found = {tuple(r) for r in summarize_log_files(spark, str(tmp_path)).collect()}
+    assert found == {("one", 3, 1, 12), ("two", 1, 1, 0)}
