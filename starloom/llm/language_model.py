@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.buffers import U64, blocks, mix, word_hashes
-from starloom.llm.store import stored
+from starloom.llm.store import bound_batches, stored
 from starloom.sources.tables import read_table
 
 END = U64(0x5DEECE66D)
 STEP = U64(0xA0761D6478BD642F)
 ALPHA = 0.1
 DISCOUNT = 0.75
-WORD_SHARE = 5e-7
-ARC_SHARE = 1e-6
-STATE_SHARE = 1e-4
+LEAST_COUNT = 2
 ORDER = 3
-FLUSH = 1 << 21
+PART_TOKENS = 1 << 20
+PIECE = 512
+PARTS_PER_BUCKET = 8
+REQUEST = pa.schema([("part", pa.int64()), ("kind", pa.string()), ("bucket", pa.int32()), ("keys", pa.binary()),
+                     ("values", pa.binary())])
+ANSWER = "part long, kind string, bucket int, seen long, totals binary"
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,6 +39,17 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, ranges
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """The size and then the compressed bytes of an array, first bytes of all values first."""
+    planes = np.ascontiguousarray(values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
+
+
 def gram(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context * STEP + word)
 
@@ -47,53 +62,10 @@ def find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts: list[np.ndarray] = []
-    size = 0
-
-    def flush() -> pa.RecordBatch:
-        words, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "c"])
-
-    for batch in batches:
-        for _, data, offsets in blocks(batch.column(0)):
-            parts.append(tokens(data, offsets)[0])
-            size += len(parts[-1])
-            if size >= FLUSH:
-                yield flush()
-                parts, size = [], 0
-    if parts:
-        yield flush()
-
-
-def _count_arcs(batches: Iterator[pa.RecordBatch], words: np.ndarray, contexts: np.ndarray,
-                length: int) -> Iterator[pa.RecordBatch]:
-    """Counts of a frequent word after each context of ``length`` words."""
-    parts: list[np.ndarray] = []
-    size = 0
-
-    def flush() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["arc", "c"])
-
-    for batch in batches:
-        for _, data, offsets in blocks(batch.column(0)):
-            toks, ranges = tokens(data, offsets)
-            context = toks
-            for i in range(1, length):
-                context = gram(context[:-1], toks[i:])
-            state = find(contexts, context[: max(0, len(toks) - length)])
-            crossing = (ranges[1:-1, None] - 1 - np.arange(length)).ravel()
-            state[crossing[(crossing >= 0) & (crossing < len(state))]] = -1
-            at = np.flatnonzero(state >= 0)
-            word = find(words, toks[at + length])
-            parts.append((state[at] * len(words) + word)[word >= 0])
-            size += len(toks)
-            if size >= FLUSH:
-                yield flush()
-                parts, size = [], 0
-    if parts:
-        yield flush()
+def failure_weight(share: np.ndarray, lower_share: np.ndarray) -> np.ndarray:
+    """Weights of failure arcs, from the sums of the arcs' probabilities in each
+    context and in its shorter context."""
+    return np.log10(1 - share) - np.log10(np.maximum(1 - lower_share, 1e-12))
 
 
 class Automaton:
@@ -146,21 +118,23 @@ class Automaton:
         return len(self.fail) + np.arange(n)
 
     def grow(self, context_counts: np.ndarray, suffixes: np.ndarray, context: np.ndarray,
-             word: np.ndarray, counts: np.ndarray) -> np.ndarray:
+             word: np.ndarray, counts: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
         """Add a state for each context of one length and return their numbers.
 
         ``suffixes`` holds the state of each context without its first word;
         ``context``, ``word`` and ``counts`` list the arcs.  The share that
-        discounting frees goes to the failure arc.
+        discounting frees goes to the failure arc.  Where only some of the arcs
+        are listed, ``weight`` gives the failure arcs' weights.
         """
         n = len(context_counts)
         states = self.new_states(n)
         p = (counts - DISCOUNT) / context_counts[context]
         lower, after = self.step(suffixes[context], word)
-        spare = 1 - np.bincount(context, weights=p, minlength=n)
-        lower_spare = 1 - np.bincount(context, weights=10 ** lower, minlength=n)
+        if weight is None:
+            weight = failure_weight(np.bincount(context, weights=p, minlength=n),
+                                    np.bincount(context, weights=10 ** lower, minlength=n))
         self.fail = np.concatenate([self.fail, suffixes])
-        self.weight = np.concatenate([self.weight, np.log10(spare) - np.log10(np.maximum(lower_spare, 1e-12))])
+        self.weight = np.concatenate([self.weight, weight])
         keys = np.concatenate([self.arcs, states[context] * max(1, len(self.words)) + word])
         order = np.argsort(keys)
         self.arcs = keys[order]
@@ -168,81 +142,194 @@ class Automaton:
         self.target = np.concatenate([self.target, after])[order]
         return states
 
-    def traverse(self, words: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-        """One left-to-right pass over each text, all texts of the batch in step."""
-        lengths = np.diff(ranges)
-        order = np.argsort(-lengths, kind="stable")
-        starts = ranges[:-1][order]
-        live = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), "right")
-        state, score = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths))
+    def traverse(self, words: np.ndarray, ranges: np.ndarray, order: int = ORDER) -> np.ndarray:
+        """One left-to-right pass over each text, all texts of the batch in step.
+
+        Long texts go in pieces.  The ``order - 1`` words before a piece lead from
+        the empty context to the state in which it starts.
+        """
+        texts = np.diff(ranges)
+        pieces = -(-texts // PIECE)
+        text = np.repeat(np.arange(len(texts)), pieces)
+        starts = ranges[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        lengths = np.minimum(PIECE, ranges[text + 1] - starts)
+        by_length = np.argsort(-lengths, kind="stable")
+        text, starts, lengths = text[by_length], starts[by_length], lengths[by_length]
+        state, score = np.zeros(len(text), dtype=np.int64), np.zeros(len(text))
+        for back in range(order - 1, 0, -1):
+            inside = np.flatnonzero(starts - back >= ranges[text])
+            state[inside] = self.step(state[inside], words[starts[inside] - back])[1]
+        live = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths.max(initial=0)), "right")
         for t, n in enumerate(live.tolist()):
             gain, state[:n] = self.step(state[:n], words[starts[:n] + t])
             score[:n] += gain
-        out = np.empty_like(score)
-        out[order] = score
-        return out
+        return np.bincount(text, weights=score, minlength=len(texts))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of about ``PART_TOKENS`` tokens: the distinct words, and each token as a position in them."""
+    task, made, size = TaskContext.get().partitionId(), 0, 0
+    ids, held_out, found, lengths = [], [], [], []
+
+    def flush() -> pa.RecordBatch:
+        words, at = np.unique(np.concatenate(found), return_inverse=True)
+        columns = [pa.concat_arrays(ids), pa.concat_arrays(held_out), pa.array(np.concatenate(lengths))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([(task << 32) + made]), *[pa.ListArray.from_arrays([0, len(c)], c) for c in columns],
+             pa.array([squeezed(words)]), pa.array([squeezed(at.astype(np.int32))])],
+            ["part", "doc_id", "held_out", "n_tokens", "words", "tokens"])
 
+    for batch in batches:
+        for row, data, offsets in blocks(batch.column(2)):
+            toks, ranges = tokens(data, offsets)
+            ids.append(batch.column(0).slice(row, len(ranges) - 1))
+            held_out.append(batch.column(1).slice(row, len(ranges) - 1))
+            found.append(toks)
+            lengths.append(np.diff(ranges))
+            size += len(toks)
+            if size >= PART_TOKENS:
+                yield flush()
+                made, size = made + 1, 0
+                ids, held_out, found, lengths = [], [], [], []
+    if found:
+        yield flush()
 
-def _collect(df: DataFrame, names: list[str]) -> list[np.ndarray]:
-    table = df.select(*names).toArrow()
-    return [table.column(n).to_numpy() for n in names]
 
+def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts keys of a bucket together, and each bucket's range in it."""
+    bucket = (keys % U64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
-def train(spark: SparkSession, texts: DataFrame, counts: DataFrame, total: int, distinct: int,
-          order: int = ORDER) -> Automaton:
-    """The automaton of the texts whose word counts are given.
 
-    A word, arc or context is kept by its share of all tokens, so however large
-    the corpus is there are at most 1 / share of each: the model always fits a
-    broadcast, though every text is counted.
+def _add_up(table: pa.Table) -> pa.Table:
+    """Answer each part of a bucket with the totals over all parts for the keys it sent, in its order.
+
+    Counts come back as counts, the two shares of a context as its failure weight.
     """
-    words, c = _collect(counts.where(F.col("c") >= max(1, WORD_SHARE * total)), ["word", "c"])
-    model = Automaton(words.view(U64), c, total, distinct)
-    often = max(2, STATE_SHARE * total)
-    first = np.flatnonzero((model.counts >= often) & (model.words != END))
-    contexts, context_counts = model.words[first], model.counts[first]
-    suffixes = np.zeros(len(first), dtype=np.int64)
-    model.next[first] = model.new_states(len(first))
-    for length in range(1, order):
-        if not len(contexts):
-            break
-        known = spark.sparkContext.broadcast((model.words, contexts))
-        counted = texts.mapInArrow(lambda it, k=known, n=length: _count_arcs(it, *k.value, n), "arc long, c long")
-        arcs, c = _collect(counted.groupBy("arc").agg(F.sum("c").alias("c"))
-                           .where(F.col("c") >= max(2, ARC_SHARE * total)), ["arc", "c"])
-        context, word = arcs // len(model.words), arcs % len(model.words)
-        states = model.grow(context_counts, suffixes, context, word, c)
-        if length + 1 < order:
-            often_here = np.flatnonzero((c >= often) & (model.words[word] != END))
-            longer = gram(contexts[context[often_here]], model.words[word[often_here]])
-            by_hash = np.argsort(longer)
-            picked, contexts = often_here[by_hash], longer[by_hash]
-            context_counts = c[picked]
-            suffixes = model.step(suffixes[context[picked]], word[picked])[1]
-            at = model.arc(states[context[picked]], word[picked])
-            model.target[at] = model.new_states(len(picked))
-    return model
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: Automaton) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, rare, ranges = [], [], [np.zeros(1, dtype=np.int64)]
-        for _, data, offsets in blocks(batch.column(2)):
-            toks, own = tokens(data, offsets)
-            word = find(model.words, toks)
-            found.append(word.astype(np.int32))
-            rare.append(toks[word < 0])
-            ranges.append(own[1:] + ranges[-1][-1])
-        word = np.concatenate(found) if found else np.zeros(0, np.int32)
-        ends = np.concatenate(ranges)
-        unknown = np.concatenate([[0], np.cumsum(word < 0)])[ends]
-        base = np.concatenate([[0.0], np.cumsum(np.where(word >= 0, model.unigram[word] if len(model.unigram) else 0, 0))])
-        rare_list = pa.ListArray.from_arrays(pa.array(unknown.astype(np.int32)),
-                                             pa.array(np.concatenate(rare or [np.zeros(0, U64)]).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([
-            batch.column(0), batch.column(1), pa.array(np.diff(ends)), pa.array(np.diff(base[ends])),
-            pa.array(model.traverse(word.astype(np.int64), ends)), rare_list],
-            ["doc_id", "held_out", "n_tokens", "base", "score", "rare"])
+    keys = [unsqueezed(k.as_py(), U64) for k in table["keys"]]
+    values = np.concatenate([unsqueezed(v.as_py(), np.float64).reshape(-1, len(k)) for k, v in zip(keys, table["values"])], axis=1)
+    sizes = [len(k) for k in keys]
+    flat = np.concatenate(keys)
+    order = np.argsort(flat)
+    ranked = flat[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    totals = np.add.reduceat(values[:, order], first, axis=1)
+    total = totals[0] if len(totals) == 1 else failure_weight(*totals)
+    answer = np.empty(len(flat))
+    answer[order] = np.repeat(total, np.diff(np.append(first, len(flat))))
+    seen = np.zeros(len(keys), dtype=np.int64)
+    seen[0] = np.count_nonzero(totals[0])
+    return pa.table({"part": table["part"], "kind": table["kind"], "bucket": table["bucket"], "seen": seen,
+                     "totals": pa.array([squeezed(a) for a in np.split(answer, np.cumsum(sizes)[:-1])], pa.binary())})
+
+
+class Part:
+    """The states and arcs that the texts of one part need, with counts of the whole corpus.
+
+    ``totals`` holds what is known of the corpus so far: ``c0`` the counts of the
+    part's words, ``c1``, ``c2``... those of its arcs from contexts of one, two...
+    words, ``w1``, ``w2``... the weights of these contexts' failure arcs.  What
+    is needed next is left in ``asked``: for each kind its keys and this part's
+    share of their values.
+    """
+
+    def __init__(self, row: dict, answers: list[dict], buckets: int, order: int, total: int = 0, distinct: int = 0):
+        self.words = unsqueezed(row["words"], U64)
+        self.at = unsqueezed(row["tokens"], np.int32).astype(np.int64)
+        self.lengths = np.array(row["n_tokens"], dtype=np.int64)
+        self.train = np.repeat(~np.array(row["held_out"], dtype=bool), self.lengths)
+        self.buckets, self.order = buckets, order
+        self.asked: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        self.totals: dict[str, list] = {}
+        for a in answers:
+            self.totals.setdefault(a["kind"], []).append((a["bucket"], a["totals"]))
+        own = np.bincount(self.at, weights=self.train, minlength=len(self.words))
+        self.counts = self.ask("c0", self.words, own)
+        if self.counts is not None:
+            self.model = Automaton(self.words, self.counts, total, distinct)
+        self.climb()
+
+    def ask(self, kind: str, keys: np.ndarray, *values: np.ndarray) -> np.ndarray | None:
+        if kind not in self.totals:
+            self.asked[kind] = (keys, np.stack(values))
+            return None
+        out = np.empty(len(keys))
+        out[_by_bucket(keys, self.buckets)[0]] = np.concatenate(
+            [unsqueezed(v, np.float64) for _, v in sorted(self.totals[kind])])
+        return out
+
+    def climb(self) -> None:
+        """Go through the lengths of contexts until something is not known yet."""
+        n = len(self.words)
+        inner = self.words != END
+        context_at = np.where(inner[self.at], self.at, -1)
+        hashes, context_counts, parents = self.words, self.counts, None
+        suffixes, origin = np.zeros(n, dtype=np.int64), None
+        often = np.ones(len(self.at), dtype=bool)
+        for length in range(1, self.order):
+            # An arc is as frequent at most as the one from the shorter context.
+            here = np.flatnonzero((context_at[:-1] >= 0) & often[1:])
+            arcs, which = np.unique(context_at[here] * n + self.at[here + 1], return_inverse=True)
+            context, word = arcs // n, arcs % n
+            keys = gram(hashes[context], self.words[word])
+            own = np.bincount(which, weights=self.train[here], minlength=len(arcs))
+            counts = self.ask(f"c{length}", keys, own)
+            if counts is None:
+                return
+            kept = counts >= LEAST_COUNT
+            context_k, word_k, counts_k = context[kept], word[kept], counts[kept]
+            if parents is not None:
+                suffixes = self.model.step(*parents)[1]
+            part_of_all = own[kept] / counts_k
+            p = (counts_k - DISCOUNT) / context_counts[context_k]
+            lower = 10 ** self.model.step(suffixes[context_k], word_k)[0]
+            weight = self.ask(f"w{length}", hashes, *[np.bincount(context_k, weights=part_of_all * x, minlength=len(hashes))
+                                                      for x in (p, lower)])
+            longer = kept & inner[word]
+            if weight is not None:
+                states = self.add_states(context_counts, suffixes, context_k, word_k, counts_k, weight, origin)
+                origin = states[context[longer]], word[longer]
+            number = np.where(longer, np.cumsum(longer) - 1, -1)
+            context_at, often = np.full(len(self.at), -1), np.zeros(len(self.at), dtype=bool)
+            context_at[here + 1], often[here + 1] = number[which], kept[which]
+            hashes, context_counts = keys[longer], counts[longer]
+            parents = suffixes[context[longer]], word[longer]
+
+    def add_states(self, context_counts: np.ndarray, suffixes: np.ndarray, context: np.ndarray, word: np.ndarray,
+                   counts: np.ndarray, weight: np.ndarray, origin: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
+        """Give a state to each context that has arcs anywhere, and return the states of all (0: none).
+
+        ``origin`` tells the arc that leads to each context, for contexts of several words.
+        """
+        has_arcs = weight != 0
+        has_arcs[context] = True
+        live = np.flatnonzero(has_arcs)
+        states = np.zeros(len(weight), dtype=np.int64)
+        states[live] = self.model.new_states(len(live))
+        if origin is None:
+            self.model.next[live] = states[live]
+        else:
+            self.model.target[self.model.arc(origin[0][live], origin[1][live])] = states[live]
+        self.model.grow(context_counts[live], suffixes[live], (np.cumsum(has_arcs) - 1)[context], word, counts, weight[live])
+        return states
+
+    def requests(self, part: int) -> pa.Table:
+        """What is asked of each bucket."""
+        rows = []
+        for kind, (keys, values) in self.asked.items():
+            order, ends = _by_bucket(keys, self.buckets)
+            keys, values = keys[order], values[:, order].astype(np.float64)
+            rows += [(part, kind, b, squeezed(keys[lo:hi]), squeezed(values[:, lo:hi]))
+                     for b, (lo, hi) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if lo < hi]
+        return pa.Table.from_pylist([dict(zip(REQUEST.names, r)) for r in rows], schema=REQUEST)
+
+    def scores(self, doc_id: pa.Array, held_out: pa.Array) -> pa.Table:
+        ends = np.concatenate([[0], np.cumsum(self.lengths)])
+        base = np.concatenate([[0.0], np.cumsum(self.model.unigram[self.at])])
+        known = np.concatenate([[0], np.cumsum(self.counts[self.at] > 0)])
+        return pa.table({"doc_id": doc_id, "held_out": held_out, "n_tokens": self.lengths, "n_known": np.diff(known[ends]),
+                         "base_score": np.diff(base[ends]), "score": self.model.traverse(self.at, ends, self.order)})
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -255,37 +342,51 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     an empty or null text has one token.  ``n_known`` counts the tokens that
     the training texts hold.
 
-    Frequent words are scored while the automaton runs.  The counts of all other
-    words, which no machine could hold, are joined to the rows that use them.
+    Every word has an arc, and so has every run of up to ``order`` words that
+    occurs ``LEAST_COUNT`` times, however large the corpus is.  No machine holds
+    the whole automaton: its counts are added up in buckets by hash, and the
+    texts, in parts, get the states and arcs that their own words need.
 
     A null in ``held_out`` counts as false.  Repeated rows are scored each.
     Without training texts every word has probability one in the base.  Other
     columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text_col).alias("text"))
-    texts = rows.where("not held_out").select("text")
-    counts = stored(spark, texts.mapInArrow(_count_words, "word long, c long")
-                    .groupBy("word").agg(F.sum("c").alias("c")), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    model = train(spark, texts, counts, total, distinct, order)
-    shared = spark.sparkContext.broadcast(model)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    scored = stored(spark, rows.mapInArrow(
-        lambda it: _score(it, shared.value),
-        f"doc_id {id_type}, held_out boolean, n_tokens long, base double, score double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "scored")
-
-    share = F.log10((F.coalesce("c", F.lit(0)) + ALPHA) / F.lit(float(model.scale)))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(share).alias("more"), F.count("c").alias("seen")))
-    more, seen = F.coalesce("more", F.lit(0.0)), F.coalesce("seen", F.lit(0))
-    return (scored.join(rare, "row", "left")
-            .select("doc_id", "held_out", "n_tokens",
-                    (F.col("n_tokens") - F.size("rare") + seen).alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score")))
+    parts = stored(spark, rows.mapInArrow(
+        _pack, f"part long, doc_id array<{id_type}>, held_out array<boolean>, n_tokens array<long>, "
+               "words binary, tokens binary"), "parts")
+    trained = F.aggregate(F.arrays_zip("held_out", "n_tokens"), F.lit(0).cast("long"),
+                          lambda n, t: n + F.when(t["held_out"], 0).otherwise(t["n_tokens"]))
+    n_parts, total = parts.agg(F.count("*"), F.coalesce(F.sum(trained), F.lit(0))).first()
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_parts // PARTS_PER_BUCKET)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from Part(row, [], buckets, order).requests(row["part"]).to_batches()
+
+    def with_answers(use: Callable[[Part, pa.Table], pa.Table], schema: str) -> DataFrame:
+        def run(row: pa.Table, known: pa.Table) -> pa.Table:
+            return use(Part(row.to_pylist()[0], known.to_pylist(), buckets, order, total, distinct), row)
+        return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(run, schema)
+
+    def answered(asked: DataFrame) -> DataFrame:
+        return stored(spark, asked.groupBy("kind", "bucket").applyInArrow(_add_up, ANSWER), "answers", last_use=True)
+
+    asked = "part long, kind string, bucket int, keys binary, values binary"
+    answers = answered(parts.mapInArrow(first, asked))
+    distinct = answers.where("kind = 'c0'").agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+    for _ in range(1, order):
+        answers = answers.unionByName(answered(with_answers(lambda p, row: p.requests(row["part"][0].as_py()), asked)))
+    return with_answers(
+        lambda p, row: p.scores(row["doc_id"].combine_chunks().flatten(), row["held_out"].combine_chunks().flatten()),
+        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
+            "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+            "base_score", "score")
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:

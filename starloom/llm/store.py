@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.session import fresh_path
 
 BATCH_BYTES = 16 << 20
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def stored(spark: SparkSession, df: DataFrame, name: str, last_use: bool = False) -> DataFrame:
     """Write ``df`` once and read it back, so later steps neither recompute it
-    nor depend on the executors that made it."""
+    nor depend on the executors that made it.  With ``last_use`` the shuffle files
+    behind ``df`` are dropped as soon as it is written."""
     path = fresh_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, str(last_use or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -179,6 +180,45 @@ def test_language_model_probabilities_sum_to_one(spark):
         assert math.isclose((10 ** each).sum(), 1, rel_tol=1e-9)
 
 
+def test_language_model_keeps_every_repeated_run_of_words(spark):
+    """Scores equal a plain count of all runs, however small their share of the corpus."""
+    rng = random.Random(11)
+    common = [f"w{i}" for i in range(40)]
+    texts = []
+    for i in range(600):
+        pair = f"left{i // 2} right{i // 2} end{i // 2}"
+        texts.append(" ".join(rng.choices(common, k=60)) + f" {pair} " + " ".join(rng.choices(common, k=9)))
+    texts.append(" ".join(texts[:30]))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = score_texts(frame, F.col("doc_id") % 10 == 0).collect()
+    split = [t.split() + [None] for t in texts]
+    runs = Counter(tuple(t[i: i + n]) for d, t in enumerate(split) if d % 10 for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total, distinct = sum(c for r, c in runs.items() if len(r) == 1), sum(len(r) == 1 for r in runs)
+    after: dict = {}
+    for r, c in runs.items():
+        if len(r) > 1 and c > 1:
+            after.setdefault(r[:-1], []).append(r[-1])
+
+    @functools.cache
+    def left(context):
+        arcs = after.get(context, [])
+        return ((1 - sum((runs[*context, w] - 0.75) / runs[context] for w in arcs))
+                / (1 - sum(p(context[1:], w) for w in arcs)))
+
+    def p(context, word):
+        if not context:
+            return (runs[word,] + 0.1) / (total + 0.1 * (distinct + 1))
+        if runs[*context, word] > 1:
+            return (runs[*context, word] - 0.75) / runs[context]
+        return left(context) * p(context[1:], word)
+
+    assert len(rows) == len(texts)
+    for r in rows:
+        t = split[r.doc_id]
+        expected = sum(math.log10(p(tuple(t[max(0, i - 2): i]), t[i])) for i in range(len(t)))
+        assert math.isclose(r.score, expected, rel_tol=1e-9)
+
+
 def test_byte_pairs_equal_the_library(spark, docs, nothing):
     library = Tokenizer.from_file(default_vocabulary())
     rng = random.Random(3)
