@@ -15,7 +15,7 @@ from starloom.llm.line_quality import THRESHOLD, score_quality, train_from_table
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.source_mix import mix_documents
-from starloom.llm.store import stored
+from starloom.llm.store import in_written_order, stored
 from starloom.sources.tables import read_table
 
 
@@ -52,9 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to, in the order of the mix."""
     path = default_vocabulary()
-    return decode_texts(encode_texts(docs, path), path).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
+    return decode_texts(encode_texts(in_written_order(docs), path), path).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -78,8 +78,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """What the mix takes of each row, and every piece of it in reading order.
 
     The first frame has ``(row, doc_id, source, size, source_size, target)`` per
-    row of ``docs``, the second ``(row, copy, low, high, slot)``: words low to
-    high of that row, read at that slot.  Sizes are in words.
+    row of ``docs``, the second ``(row, copy, low, high, slot, at)``: words low to
+    high of that row, read at that slot, in the slot by ``at``.  Sizes are in words.
 
     Each source's rows are laid end to end in an order shuffled by checksum, and
     again for a second pass, and cut into blocks of ``block_words``.  Positions
@@ -120,33 +120,38 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     high = F.least("end", (F.col("block") + 1) * block_words) - F.col("begin")
     slots = schedule(spark, targets, block_words).select(F.col("source").alias("s"), F.col("block").alias("b"), "slot")
     pieces = (copies.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-              .select("row", "key", "copy", low.alias("low"), high.alias("high"), "slot"))
+              .select("row", "key", "copy", low.alias("low"), high.alias("high"), "slot", (F.col("begin") + low).alias("at")))
     return placed.select("row", "doc_id", "source", "size", "source_size", "target"), pieces
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                   **options) -> DataFrame:
-    """The mix as documents: a row, with all its columns, for each time that it is read.
+    """The mix as documents: a row, with all its columns, for each time that it is read,
+    sorted by the slot in which its reading starts.
 
     The document at which a source reaches its target is cut after the last word
     taken.  Options are those of ``plan_mix``.
     """
     _, pieces = plan_mix(docs, id_col, text_col, source_col, **options)
-    taken = pieces.groupBy("key", "row", "copy").agg(F.max("high").alias("high")).select(
-        F.col("key").alias("mix_key"), F.col("high").alias("mix_words"))
+    taken = pieces.groupBy("key", "row", "copy").agg(
+        F.max("high").alias("high"), F.min(F.struct("slot", "at")).alias("start")).select(
+        F.col("key").alias("mix_key"), F.col("high").alias("mix_words"), F.col("start").alias("mix_start"))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                         F.xxhash64(id_col, text_col).alias("mix_key")).dropDuplicates(["mix_key"])
     text = F.col("doc").getField(text_col)
     words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     cut = F.when(F.regexp_count(text, F.lit(WORD)) <= F.col("mix_words"), text).otherwise(
         F.array_join(F.slice(words, F.lit(1), F.col("mix_words").cast("int")), ""))
-    return keyed.join(taken, "mix_key").select(
+    return keyed.join(taken, "mix_key").orderBy("mix_start").select(
         *[(cut if c == text_col else F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def source_mix_report(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each of the ``documents`` the mix takes, repeats counted."""
+    """How many words of each of the ``documents`` the mix takes, repeats counted, and
+    the slot in which it is first read."""
     rows, pieces = plan_mix(read_table(spark, root, "documents"))
-    taken = pieces.groupBy("row").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum(F.col("high") - F.col("low")).alias("taken"),
+                                      F.min("slot").alias("first_slot"))
     return rows.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source",
+        "first_slot")

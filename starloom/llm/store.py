@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.session import fresh_path
 
@@ -24,6 +26,18 @@ def stored(spark: SparkSession, df: DataFrame, name: str, last_use: bool = False
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(df: DataFrame) -> DataFrame:
+    """The rows of a stored table in the order in which they were written, which a plain
+    read gives up.  Rows that do not come straight from files are left as they are."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    try:
+        placed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), part.alias("part"),
+                           F.col("_metadata.row_index").alias("at"))
+    except AnalysisException:
+        return df
+    return placed.orderBy("part", "at").select("row.*")
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Hand texts to Python in batches of at most ``BATCH_BYTES`` (a longer text is one
     of its own), so that a task's memory does not follow the length of the texts."""

@@ -256,6 +256,10 @@ def test_source_mix(docs, nothing):
     mixed = mix_documents(docs, block_words=50)
     words = sum(len(WORD.findall(r.text)) for r in mixed.collect())
     assert mixed.columns == docs.columns
+    starts = {r["row"]: r.slot for r in pieces.groupBy("row").agg(F.min("slot").alias("slot")).collect()}
+    slots = {(r.doc_id, r.source): starts[r["row"]] for r in rows.collect() if r["row"] in starts and r.doc_id != 1}
+    order = list(dict.fromkeys((r.doc_id, r.source) for r in mixed.collect() if r.doc_id != 1))
+    assert [slots[k] for k in order] == sorted(slots.values())
     assert abs(words - sum(n for _, n in by_source.values())) <= 2 * 120
     assert mix_documents(nothing).count() == 0
 
