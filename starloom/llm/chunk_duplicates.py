@@ -94,7 +94,7 @@ def _drop(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
                                 runs.append([s, e, {origin}])
                         seen.add(d)
                     for s, e, origin in runs:
-                        if e - s >= least:
+                        if e - s >= least or (s, e) == (begin, end):
                             pieces.append(data[at:s].tobytes())
                             own.append({"start": s - begin, "end": e - begin})
                             sources |= origin
@@ -116,7 +116,8 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Of equal chunks the one in the document with the smallest id stays, and of
     several in that document the first.  Neighbouring repeats are removed
-    together if they make up ``least`` bytes; shorter ones are chance.
+    together if they make up ``least`` bytes or the whole text; shorter ones are
+    chance.
     ``first_in`` lists the documents that hold the removed passages' first
     copies.
 

@@ -152,6 +152,12 @@ def test_repeated_chunks_keep_the_first_copy(docs, nothing):
     assert remove_repeated_chunks(nothing).count() == 0
 
 
+def test_repeated_chunks_drop_short_copies_of_whole_texts(spark):
+    texts = ["two short words", "two short words", "other words"]
+    rows = remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == {0: b"two short words", 1: b"", 2: b"other words"}
+
+
 def test_language_model(docs, nothing):
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
     rows = score_texts(docs, held).collect()
