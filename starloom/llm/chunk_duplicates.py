@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.buffers import SubstringHash, blocks, random_words
+from starloom.llm.store import stored
 from starloom.sources.tables import read_table
 
 GEAR = (random_words(256, 71) >> np.uint64(48)).astype(np.uint16)
@@ -58,16 +59,17 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs = batch.column(0).to_numpy()
-        for row, data, offsets in blocks(batch.column(1)):
+        docs, rows = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+        for at, data, offsets in blocks(batch.column(1)):
             digest, _, _, ranges = chunks(data, offsets)
-            owner = np.repeat(docs[row: row + len(offsets) - 1], np.diff(ranges))
-            yield pa.RecordBatch.from_arrays([pa.array(digest), pa.array(owner)], ["digest", "doc"])
+            owner = np.repeat(np.arange(at, at + len(offsets) - 1), np.diff(ranges))
+            yield pa.RecordBatch.from_arrays([pa.array(digest), pa.array(docs[owner]), pa.array(rows[owner])],
+                                             ["digest", "doc", "row"])
 
 
 def _drop(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs = batch.column(0).fill_null(NO_ID).to_numpy()
+        own_rows = batch.column(3).to_numpy()
         known = batch.column(2).to_pylist()
         sizes, counts, kept, spans, origins = [], [], [], [], []
         for row, data, offsets in blocks(batch.column(1)):
@@ -80,18 +82,18 @@ def _drop(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
                 pieces, own, sources = [], [], set()
                 at = begin
                 if known[row + i]:
-                    first = {k["digest"]: k["first"] for k in known[row + i]}
+                    first = {k["digest"]: (k["doc"], k["row"]) for k in known[row + i]}
                     seen: set[int] = set()
                     runs: list[list] = []
                     for k, (d, s, e) in enumerate(zip(digest[lo:hi].tolist(), starts[lo:hi].tolist(),
                                                       ends[lo:hi].tolist())):
                         origin = first.get(d)
-                        if origin is not None and (origin != docs[row + i] or d in seen):
+                        if origin is not None and (origin[1] != own_rows[row + i] or d in seen):
                             if runs and runs[-1][1] == s:
                                 runs[-1][1] = e
-                                runs[-1][2].add(origin)
+                                runs[-1][2].add(origin[0])
                             else:
-                                runs.append([s, e, {origin}])
+                                runs.append([s, e, {origin[0]}])
                         seen.add(d)
                     for s, e, origin in runs:
                         if e - s >= least or (s, e) == (begin, end):
@@ -121,18 +123,20 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``first_in`` lists the documents that hold the removed passages' first
     copies.
 
-    Null and empty texts have no chunks.  Rows that repeat an id count as one
-    document, and so do all rows without an id, which come last.  Other columns
+    Null and empty texts have no chunks.  Rows that repeat an id are documents of
+    their own, and so are all rows without an id, which come last.  Other columns
     of ``docs`` are not read.
     """
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
-                        F.coalesce(text_col, F.lit("")).alias("text"))
-    found = texts.mapInArrow(_digests, "digest long, doc long")
-    repeated = (found.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+    texts = stored(docs.sparkSession, docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"),
+        F.monotonically_increasing_id().alias("row")), "texts")
+    found = texts.mapInArrow(_digests, "digest long, doc long, row long")
+    repeated = (found.groupBy("digest").agg(F.min(F.struct("doc", "row")).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").select("digest", "first"))
-    known = (found.join(repeated, "digest").groupBy("doc")
-             .agg(F.collect_set(F.struct("digest", "first")).alias("known")))
-    return (texts.join(known, "doc", "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "known")
+    known = (found.select("digest", "row").join(repeated, "digest").groupBy("row")
+             .agg(F.collect_set(F.struct("digest", "first.doc", "first.row")).alias("known")))
+    return (texts.join(known, "row", "left")
+            .select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "known", "row")
             .mapInArrow(lambda it: _drop(it, least),
                         "doc_id long, n_bytes long, n_chunks long, kept binary, "
                         "spans array<struct<start: long, end: long>>, first_in array<long>"))

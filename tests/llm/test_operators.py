@@ -139,7 +139,9 @@ def test_repeated_passages_equal_brute_force(docs, nothing, limit):
 
 
 def test_repeated_chunks_keep_the_first_copy(docs, nothing):
-    rows = {r.doc_id: r for r in remove_repeated_chunks(docs).collect()}
+    found = sorted(remove_repeated_chunks(docs).collect(), key=lambda r: len(r.kept))
+    assert [len(r.kept) > 0 for r in found if r.doc_id == 1] == [False, True]
+    rows = {r.doc_id: r for r in found}
     texts = {i: (t or "").encode() for i, t, _ in odd_texts()}
     assert bytes(rows[1].kept) == texts[1] and bytes(rows[2].kept) == b"" and rows[2].first_in == [1]
     assert 9 in rows[10].first_in and len(rows[10].kept) < len(texts[10])
@@ -158,6 +160,14 @@ def test_repeated_chunks_drop_short_copies_of_whole_texts(spark):
     assert {r.doc_id: bytes(r.kept) for r in rows} == {0: b"two short words", 1: b"", 2: b"other words"}
 
 
+def test_repeated_chunks_keep_one_copy_under_repeated_and_missing_ids(spark):
+    rng = random.Random(5)
+    same, lost = prose(rng, 90), prose(rng, 90)
+    frame = spark.createDataFrame([(1, same), (1, same), (None, lost), (None, lost), (None, lost)], "doc_id long, text string")
+    kept = [(r.doc_id, bytes(r.kept).decode()) for r in remove_repeated_chunks(frame).collect()]
+    assert Counter(kept) == Counter([(1, same), (1, ""), (None, lost), (None, ""), (None, "")])
+
+
 def test_language_model(docs, nothing):
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
     rows = score_texts(docs, held).collect()
