@@ -76,7 +76,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int
             batch.column(0), pa.array(n, pa.int64()),
             pa.array(np.array(first, dtype=U64).view(np.int64)),
             pa.array(np.array(second, dtype=U64).view(np.int64)),
-            pa.array(keys, pa.list_(pa.int64()))], names=["doc", "n", "set1", "set2", "bands"])
+            pa.array(keys, pa.list_(pa.int64())), batch.column(2)],
+            names=["doc", "n", "set1", "set2", "bands", "body"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -186,26 +187,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     An empty or null text has no shingles and is linked with nothing.  A row
     without an id has no component and is kept.  Rows that repeat an id share
-    that id's component.  Other columns of ``docs`` are not read.
+    that id's component, also where their texts differ.  Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"),
+                       F.xxhash64(text_col).alias("body"))
     sketches = stored(spark, docs.mapInArrow(
         lambda it: _sketch(it, words, bands, rows),
-        "doc long, n long, set1 long, set2 long, bands array<long>"), "sketches")
+        "doc long, n long, set1 long, set2 long, bands array<long>, body long"), "sketches")
 
     same = ["n", "set1", "set2"]
-    full = sketches.where("doc is not null and n > 0")
-    sets = stored(spark, full.groupBy(*same).agg(F.min("doc").alias("head"), F.min_by("bands", "doc").alias("bands")),
-                  "sets")
-    buckets = sets.select(F.col("head").alias("doc"), "n", F.posexplode("bands").alias("band", "key"))
+    full = sketches.where("doc is not null and n > 0").withColumn("node", F.xxhash64(*same))
+    sets = stored(spark, full.groupBy("node", "n").agg(F.min(F.struct("doc", "body")).alias("head"),
+                                                       F.min_by("bands", "doc").alias("bands")), "sets")
+    buckets = sets.select(F.col("node").alias("doc"), "n", F.posexplode("bands").alias("band", "key"))
     shared = (buckets.groupBy("band", "key").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
               .where("low < high"))
     shared = stored(spark, buckets.join(shared.select("band", "key", "low"), ["band", "key"]), "buckets")
 
-    needed = shared.select("doc").distinct().join(sets.select(F.col("head").alias("doc"), "bands"), "doc")
-    texts = stored(spark, docs.join(needed, "doc").dropDuplicates(["doc"]), "texts")
+    needed = shared.select("doc").distinct().join(
+        sets.select(F.col("node").alias("doc"), "head.body", F.col("head.doc").alias("holder"), "bands"), "doc")
+    texts = stored(spark, docs.withColumnRenamed("doc", "holder").join(needed, ["holder", "body"])
+                   .dropDuplicates(["doc"]).select("doc", "text", "bands"), "texts")
     alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     heads = shared.where("doc = low").select("band", "key", F.col("n").alias("m"))
     first = (shared.where("doc > low").join(heads, ["band", "key"]).where(alike)
@@ -213,11 +217,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(spark, checked_links(first, texts.drop("bands"), words, percent), "links")
     found = connected_components(links)
     rest = stored(spark, links_in_open_buckets(shared, found, texts, words, percent), "links")
-    found = stored(spark, connected_components(links.unionByName(rest)), "components")
-
-    merged = (full.select("doc", *same).distinct().join(sets.drop("bands"), same)
-              .join(found.withColumnRenamed("node", "head"), "head", "left")
-              .groupBy("doc").agg(F.min(F.coalesce("component", "head")).alias("component")))
+    one_id = (full.groupBy("doc").agg(F.min("node").alias("a"), F.collect_set("node").alias("nodes"))
+              .where(F.size("nodes") > 1).select("a", F.explode("nodes").alias("b")).where("a <> b"))
+    found = stored(spark, connected_components(links.unionByName(rest).unionByName(one_id)), "components")
+
+    parts = (sets.select("node", F.col("head.doc").alias("least")).join(found, "node", "left")
+             .select("node", "least", F.coalesce("component", "node").alias("part")))
+    named = parts.join(parts.groupBy("part").agg(F.min("least").alias("component")), "part").select("node", "component")
+    merged = full.select("doc", "node").distinct().join(named, "node").groupBy("doc").agg(F.min("component").alias("component"))
     return (sketches.join(merged, "doc", "left")
             .select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "doc").alias("component_id"),

@@ -122,6 +122,14 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_compare_every_text_of_an_id(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 100) for _ in range(4)]
+    rows = [(1, t) for t in texts] + [(2 + i, t + " more") for i, t in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 8 and all(r.component_id == 1 for r in found)
+
+
 @pytest.mark.parametrize("limit", [256, 1])
 def test_repeated_passages_equal_brute_force(docs, nothing, limit):
     """With a limit of one every anchor goes the way of the very common ones."""
