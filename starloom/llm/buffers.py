@@ -97,9 +97,10 @@ class SubstringHash:
         return mix(raw + (ends - starts).astype(U64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the runs without white space, and each text's range in them."""
-    solid = ~SPACE[data]
+    solid = ~space[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     gap = np.ones(len(data) + 2, dtype=bool)
