@@ -16,7 +16,6 @@ from starloom.sources.tables import read_table
 
 MOST_WORDS = 4
 SCALE = 2_000_000
-BLOCK_BYTES = 8 << 20
 FRONTIER_ROWS = 1 << 19
 BREAKS = np.zeros(256, dtype=bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -32,7 +31,7 @@ class Words:
         data = LOWER[data]
         starts, ends, ranges = word_spans(data, offsets, GAPS)
         row = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
-        self.piece = np.cumsum(BREAKS[data])[starts] + row if len(starts) else row
+        self.piece = np.cumsum(BREAKS[data], dtype=np.int32)[starts] + row if len(starts) else row
         self.lang = langs[row]
         borders = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
         text = pa.Array.from_buffers(pa.large_string(), len(starts), [
@@ -69,7 +68,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Array
     for batch in batches:
         langs = batch.column(0).dictionary_encode()
         code = langs.indices.to_numpy()
-        for row, data, offsets in blocks(batch.column(1), BLOCK_BYTES):
+        for row, data, offsets in blocks(batch.column(1)):
             words = Words(data, offsets, code[row: row + len(offsets) - 1].astype(np.int64))
             if len(words.code):
                 yield words, langs.dictionary

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from starloom.llm import collocations as phrases
 from starloom.llm import hard_negatives as mining
+from starloom.llm.buffers import BLOCK_BYTES
 from starloom.llm.byte_pair import default_vocabulary
 from starloom.llm.collocations import collocations
 from starloom.llm.hard_negatives import hard_negatives, hilbert_keys, quantized
@@ -78,7 +79,7 @@ def test_collocations_of_one_long_text(spark):
     text = " ".join(rng.choice(["north", "sea", "wind", "old", "tower", "a", "of"]) for _ in range(2_500_000))
     rows = [(text, "en")]
     got = sorted(map(tuple, collocations(spark.createDataFrame(rows, "text string, lang string"), top=20).collect()))
-    assert len(text) > phrases.BLOCK_BYTES and got == plain_collocations(rows, 20, 30, 80)
+    assert len(text) > BLOCK_BYTES and got == plain_collocations(rows, 20, 30, 80)
 
 
 def test_cut_pieces_fill_sequences():
