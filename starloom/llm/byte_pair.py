@@ -19,7 +19,8 @@ from starloom.sources.tables import read_table
 # The split that byte-level vocabularies of this kind are made with.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SLICE_ROWS = 256
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
+CACHED_PAIRS = 200_000
 NEVER = 1 << 60
 
 
@@ -157,7 +158,7 @@ def _encode(batches: Iterator[pa.RecordBatch], source: str) -> Iterator[pa.Recor
         split = [words_of(t) for t in texts]
         if len(cache) > CACHED_WORDS:
             cache = {}
-        if len(vocabulary.fits) > 4 * CACHED_WORDS:
+        if len(vocabulary.fits) > CACHED_PAIRS:
             vocabulary.fits.clear()
         cache.update({s: np.uint32(i).tobytes() for s, i in vocabulary.special.items()})
         fresh = sorted((w.encode(), w) for w in set().union(*split) - cache.keys())
@@ -217,10 +218,20 @@ def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return rows.mapInArrow(lambda it: _decode(it, shared.value), f"doc_id {kind}, ids binary, text string")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, ids, text)`` per row: what ``encode_texts`` and ``decode_texts`` give one
+    after the other, worked out in one Python worker a task instead of two."""
+    bound_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs.sparkSession, vocabulary))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(lambda it: _decode(_encode(it, shared.value), shared.value),
+                           f"doc_id {kind}, ids binary, text string")
+
+
 def encoding_report(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the encoding and of the decoded text of all ``documents``."""
-    path = default_vocabulary()
-    both = decode_texts(encode_texts(read_table(spark, root, "documents"), path), path)
+    both = encode_and_decode(read_table(spark, root, "documents"), default_vocabulary())
     return both.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

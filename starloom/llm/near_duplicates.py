@@ -21,6 +21,7 @@ ROWS = 4
 STEP = U64(0xD6E8FEB86659FD93)
 SLICE = 2048
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 18
 STRIP = 8192
 
 
@@ -153,13 +154,14 @@ def links_in_open_buckets(shared: DataFrame, found: DataFrame, texts: DataFrame,
     """All links inside the buckets that still hold documents of different components.
 
     A bucket's members are dealt into blocks, and each pair of blocks is a unit of
-    work of at most about twice ``BLOCK`` documents.  Pairs are compared inside the
+    work of at most about twice ``BLOCK`` documents or ``BLOCK_SHINGLES`` shingles.  Pairs are compared inside the
     task; only links leave it.
     """
     rows = (shared.join(found.withColumnRenamed("node", "doc"), "doc", "left")
-            .select("band", "key", "doc", F.coalesce("component", "doc").alias("part")))
-    open_ = (rows.groupBy("band", "key").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n"))
-             .where("p < q").select("band", "key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+            .select("band", "key", "doc", "n", F.coalesce("component", "doc").alias("part")))
+    count = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES))
+    open_ = (rows.groupBy("band", "key").agg(F.min("part").alias("p"), F.max("part").alias("q"), count.alias("blocks"))
+             .where("p < q").select("band", "key", "blocks"))
     own = F.pmod(F.xxhash64("doc"), "blocks")
     units = (rows.join(open_, ["band", "key"]).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
