@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.byte_pair import decode_texts, default_vocabulary, encode_texts
+from starloom.llm.byte_pair import default_vocabulary, encode_and_decode
 from starloom.llm.line_quality import THRESHOLD, score_quality, train_from_tables
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.repeated_passages import remove_repeated_passages
@@ -53,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to, in the order of the mix."""
-    path = default_vocabulary()
-    return decode_texts(encode_texts(in_written_order(docs), path), path).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
+    coded = encode_and_decode(in_written_order(docs), default_vocabulary())
+    return coded.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 
 STAGES = [
