@@ -213,19 +213,21 @@ def stream_archive_flush(spark: SparkSession, root: str, out: str | None = None)
     return router.flush_archive(spark.read.parquet(paths.archive), f"{out}/flushed")
 
 
-def stream_dedup_streaming(spark: SparkSession, root: str, out: str | None = None,
-                           lateness: str = "7 days") -> DataFrame:
-    """The recent-repeat filter run on the feed read as a stream (stateful per
-    payload, checkpointed); returns the kept records read back."""
+def stream_dedup_streaming(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The recent-repeat filter run on the feed read as a stream, with checkpointed state
+    per payload; returns the records that are kept once the feed is drained."""
+    return drain_repeats(spark, f"{root}/{FEED}", out or fresh_path(spark, "stream_dedup"))
+
+
+def drain_repeats(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take what has landed in ``folder`` into the kept records stored under ``out``."""
     use_utc(spark)
-    out = out or fresh_path(spark, "stream_dedup")
-    stream = router.read_feed(spark, f"{root}/{FEED}", max_bytes_per_trigger=router.BATCH_BYTES)
-    kept = dedup.dedup_recent_stream(stream, horizon_days=7, lateness=lateness)
-    query = (kept.writeStream.format("parquet").option("path", f"{out}/kept")
-             .option("checkpointLocation", f"{out}/_checkpoints/kept")
+    stream = router.read_feed(spark, folder, max_files_per_trigger, router.BATCH_BYTES)
+    query = (dedup.repeat_changes(stream).writeStream.format("parquet").option("path", f"{out}/changes")
+             .option("checkpointLocation", f"{out}/_checkpoints/changes")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/kept").select("sequence_number", "arrival_time", "payload")
+    return dedup.kept_records(spark.read.schema(dedup.CHANGES).parquet(f"{out}/changes"))
 
 
 def stream_incremental_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

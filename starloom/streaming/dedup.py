@@ -1,74 +1,95 @@
-"""Streaming form of the recent-repeat filter, with the batch rule's semantics.
-
-A record is dropped when an earlier record with the same payload arrived at
-most ``horizon`` before it; dropped records still count as earlier.  Spark's
-``dropDuplicatesWithinWatermark`` measures from the first kept copy instead,
-so this operator keeps its own state per payload: the arrival time of the
-latest copy seen.  Each micro-batch's copies of a payload are handled as one
-sorted pandas column (vectorized), and the state expires once the watermark
-passes the latest copy plus the horizon, so state stays bounded by the
-payloads seen within the horizon.
+"""Streaming form of the recent-repeat filter, exact in whatever order records land.
+
+A record is dropped when an earlier record with the same payload arrived at most
+``horizon`` before it.  Time is cut into stretches as long as the horizon.  Inside a
+stretch every copy of a payload but the first has an earlier one near enough, so only
+the first can be kept, and only the latest copy of the stretch before decides on it.
+The state of a payload and stretch is therefore four numbers, however many copies there
+are.
+
+A record that comes late can only turn kept records into dropped ones.  The stream
+reports a record when it is kept and again when that no longer holds; the current result
+is what was kept and not taken back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from starloom.streaming import feed
 
-OUTPUT_SCHEMA = "sequence_number bigint, arrival_time timestamp, payload string"
-STATE_SCHEMA = "last_us long"
-
-
-def _keep_recent_first(horizon_us: int):
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        if rows.empty:
-            return
-        rows = rows.sort_values(["arrival_us", "sequence_number"], kind="stable")
-        arrivals = rows["arrival_us"].to_numpy(dtype=np.int64)
-        last = state.get[0] if state.exists else None
-        previous = np.empty_like(arrivals)
-        previous[1:] = arrivals[:-1]
-        first_known = last is not None
-        previous[0] = last if first_known else 0
-        keep = (arrivals - previous) > horizon_us
-        if not first_known:
-            keep[0] = True
-        latest = int(max(arrivals.max(), last)) if first_known else int(arrivals.max())
-        state.update((latest,))
-        state.setTimeoutTimestamp(latest // 1000 + horizon_us // 1000)
-        kept = rows[keep]
-        yield pd.DataFrame({"sequence_number": kept["sequence_number"].to_numpy(),
-                            "arrival_time": pd.to_datetime(kept["arrival_us"].to_numpy(),
-                                                           unit="us", utc=True),
-                            "payload": kept["payload"].to_numpy()})
-    return step
-
-
-def dedup_recent_stream(records: DataFrame, horizon_days: int = 7,
-                        lateness: str = "1 day") -> DataFrame:
-    """Drop recent repeats of a payload from a stream of raw feed records.
-
-    Redeliveries of a sequence number are dropped first (bounded by the same
-    watermark); ``lateness`` is how far out of arrival order a record may come
-    and still be judged.
+CHANGES = "sequence_number bigint, arrival_time timestamp, payload string, kept boolean"
+STATE = "first_us long, first_number long, latest_before_us long, kept boolean"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+NEVER = -(1 << 62)
+
+
+class FirstOfStretch(StatefulProcessor):
+    """Follows the first copy of a payload in one stretch of time."""
+
+    def __init__(self, horizon_us: int):
+        self.horizon_us = horizon_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("first", STATE)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        first_us, number, before, was_kept = self.state.get() or (None, None, NEVER, False)
+        first = old = None if first_us is None else (first_us, number)
+        payload = None
+        for frame in rows:
+            earlier = frame["arrival_us"][frame["before"]]
+            if len(earlier):
+                before = max(before, int(earlier.max()))
+            own = frame[~frame["before"]]
+            if len(own):
+                row = own.sort_values(["arrival_us", "sequence_number"]).iloc[0]
+                place = int(row["arrival_us"]), int(row["sequence_number"])
+                if first is None or place < first:
+                    first, payload = place, row["payload"]
+        kept = first is not None and first[0] - before > self.horizon_us
+        self.state.update((*(first or (None, None)), before, kept))
+        changes = []
+        if was_kept and (not kept or first != old):
+            changes.append((old[1], old[0], None, False))
+        if kept and (not was_kept or first != old):
+            changes.append((first[1], first[0], payload, True))
+        if changes:
+            out = pd.DataFrame(changes, columns=["sequence_number", "arrival_time", "payload", "kept"])
+            out["arrival_time"] = pd.to_datetime(out["arrival_time"], unit="us", utc=True)
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def repeat_changes(records: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """A stream of raw feed records as changes to the set of kept ones.
+
+    No record is dropped for being late, and one that is delivered again changes
+    nothing.  That is why no state expires: it grows by four numbers for every
+    payload and stretch, on disk.
     """
+    spark = records.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     horizon_us = horizon_days * 86_400 * 1_000_000
-    unique = (records.withWatermark("arrival_time", lateness)
-              .dropDuplicatesWithinWatermark(["sequence_number"]))
-    rows = (feed.decode(unique).where(F.col("route") != "bad")
-            .select("sequence_number", "arrival_time", "payload",
-                    F.unix_micros("arrival_time").alias("arrival_us")))
-    return (rows.groupBy("payload")
-            .applyInPandasWithState(_keep_recent_first(horizon_us), OUTPUT_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+    rows = (feed.decode(records).where(F.col("route") != "bad")
+            .select("sequence_number", F.unix_micros("arrival_time").alias("arrival_us"), "payload",
+                    F.sha2("payload", 256).alias("digest"))
+            .withColumn("before", F.explode(F.array(F.lit(False), F.lit(True))))
+            .withColumn("stretch", F.floor(F.col("arrival_us") / horizon_us) + F.col("before").cast("long"))
+            .withColumn("payload", F.when(~F.col("before"), F.col("payload"))))
+    return rows.groupBy("digest", "stretch").transformWithStateInPandas(
+        FirstOfStretch(horizon_us), CHANGES, "Append", "None")
+
+
+def kept_records(changes: DataFrame) -> DataFrame:
+    """The records that the stored changes leave kept."""
+    taken_back = changes.where("not kept").select("sequence_number")
+    return (changes.where("kept").join(taken_back, "sequence_number", "left_anti")
+            .select("sequence_number", "arrival_time", "payload"))

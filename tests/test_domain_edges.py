@@ -6,9 +6,12 @@ import base64
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 
+import pytest
 
+from starloom.jobs import incident as incident_jobs
 from starloom.plans import incident, music, rental, trips, weblog
 from starloom.sources.tables import SCHEMAS
 from starloom.streaming import feed, incremental, router
@@ -341,28 +344,24 @@ def test_stamp_updates_and_cascade(spark):
     assert [tuple(r) for r in blocked.collect()] == [(20, 1)]
 
 
-def test_streaming_dedup_matches_batch_rule(spark):
-    from starloom.streaming import dedup
+@pytest.mark.parametrize("seed", [1, 2])
+def test_streaming_repeats_equal_the_batch_rule_in_any_order(spark, seed):
+    """Made-up records land shuffled over files, some of them twice; the
+    last files land after a stop, with records weeks behind the newest."""
+    rng = random.Random(seed)
     base = dt.datetime(2022, 3, 1, tzinfo=UTC)
-    days_a = [0, 1, 9, 9]
-    days_b = [20, 26, 27.5, 40]
-    first = [_record(i, _crime(1, "p"), base + dt.timedelta(days=d)) for i, d in enumerate(days_a)]
-    first.append(_record(99, _crime(2, "q"), base))
-    second = [_record(10 + i, _crime(1, "p"), base + dt.timedelta(days=d))
-              for i, d in enumerate(days_b)]
-    landing = tempfile.mkdtemp(prefix="land-")
-    _land(spark, landing, "b1", first)
-    _land(spark, landing, "b2", second)
-    stream = router.read_feed(spark, landing + "/*", max_files_per_trigger=1)
-    kept = dedup.dedup_recent_stream(stream, 7, lateness="30 days")
-    out = tempfile.mkdtemp(prefix="dedup-")
-    query = (kept.writeStream.format("parquet").option("path", out + "/rows")
-             .option("checkpointLocation", out + "/ck").trigger(availableNow=True).start())
-    query.awaitTermination()
-    got = sorted(r["sequence_number"] for r in spark.read.parquet(out + "/rows").collect())
-    want = sorted(r["sequence_number"] for r in
-                  feed.dedup_recent(feed.route(_feed(spark, first + second)), 7).collect())
-    assert got == want
+    at = [base + dt.timedelta(days=rng.choice([0, 0.5, 3, 6.9, 7, 7.1]) + 7 * rng.randint(0, 8)) for _ in range(120)]
+    records = [_record(i, _crime(1, rng.choice("pqr")), t) for i, t in enumerate(at)]
+    files = [[r for r in records[9:] if rng.random() < 0.3] for _ in range(3)]
+    files.append([r for r in records if not any(r in f for f in files)])
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="repeats-")
+    for i, rows in enumerate(files):
+        rng.shuffle(rows)
+        _land(spark, landing, f"b{i}", rows)
+        if i in (1, 3):
+            kept = incident_jobs.drain_repeats(spark, landing + "/*", out, max_files_per_trigger=1)
+    want = feed.dedup_recent(feed.route(_feed(spark, records)), 7)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_parse_job_writes_rejects_and_counts_them(spark):
