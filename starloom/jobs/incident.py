@@ -15,6 +15,7 @@ from starloom.operators.ids import surrogate_key
 from starloom.plans import incident
 from starloom.session import fresh_path, use_utc
 from starloom.sources.files import write_json
+from starloom.sources.json_paths import path_columns
 from starloom.sources.tables import Lake
 from starloom.streaming import dedup, feed, incremental, router
 
@@ -279,3 +280,27 @@ def incident_warehouse_load(spark: SparkSession, root: str, out: str | None = No
     report = quality.has_rows(tables).select("table_name", F.col("observed").alias("rows"),
                                              "passed")
     return quality.enforce(report)
+
+
+# ------------------------------------------------------------- path staging
+
+FEED_COLUMNS = ("data_type string, month string, crime_id bigint, persistent_id string, outcome_persistent_id string, "
+                "street_name string, latitude double, longitude double, first_outcome_date string, first_outcome string")
+FEED_PATHS = ["$.streamed_data_type", "$.month", "$.id", "$.persistent_id", "$.crime.persistent_id", "$.location.street.name",
+              "$.location.latitude", "$.location.longitude", "$.outcomes[0].date", "$.outcomes[0].category.name"]
+
+
+def feed_path_staging(spark: SparkSession, root: str, out: str | None = None, columns: str = FEED_COLUMNS,
+                      paths: list[str] = FEED_PATHS) -> DataFrame:
+    """Stage the feed's documents as a table whose ``columns`` are filled from ``paths`` by
+    position.  Records that do not fit go unchanged to ``rejected``; both replace what an
+    earlier run staged, and come from one pass over the feed."""
+    out = out or fresh_path(spark, "feed_staging")
+    records = feed.distinct_records(_lake(spark, root).crime_feed)
+    text = F.try_validate_utf8(F.try_to_binary("data", F.lit("base64")).cast("string"))
+    rows = path_columns(records.withColumn("document", text), "document", columns, paths)
+    raw = [F.when(~F.col("fits"), F.col(c)).alias(c) for c in records.columns if c != "sequence_number"]
+    load.load_replace(rows.select("sequence_number", F.when(F.col("fits"), F.col("fields")).alias("fields"), *raw,
+                                  F.when(F.col("fits"), "staged").otherwise("rejected").alias("outcome")),
+                      out, partition_by=["outcome"])
+    return spark.read.parquet(out).where("outcome = 'staged'").select("sequence_number", "fields.*")

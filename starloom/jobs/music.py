@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import epoch_ms_to_ts, file_day
 from starloom.functions.text import as_int
 from starloom.operators import conform, load, quality
+from starloom.operators.distinct_cube import DistinctCube
 from starloom.operators.keyed import drop_token, write_keyed
 from starloom.plans import music
 from starloom.session import default_buckets, fresh_path, table_name, use_utc
@@ -411,3 +412,24 @@ def stage_json_log(spark: SparkSession, path: str, out: str | None = None) -> tu
     columns = [epoch_ms_to_ts("ts").alias("ts") if c == "ts" else F.col(c) for c in sorted(
         good.columns, key=lambda c: (c == "file_name", c.lower()))]
     return good.select(*columns), broken, broken.count()
+
+
+def listener_cube(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Different listeners of every grouping of day, level and gender, from a stored cube.
+    The newest day is added to the cube of the days before it."""
+    plays = _log(spark, root).where((F.col("page") == music.PLAY_PAGE) & (F.col("userId") != ""))
+    plays = plays.withColumn("day", F.to_date(epoch_ms_to_ts("ts")))
+    cube = DistinctCube(spark, out or fresh_path(spark, "listener_cube"),
+                        {"day": "date", "level": "string", "gender": "string"}, "userId")
+    newest = F.lit(plays.agg(F.max("day")).first()[0])
+    for days in (F.col("day") < newest, F.col("day") == newest):
+        cube.add(plays.where(days))
+    return cube.counts("listeners")
+
+
+def listener_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per user with a count of each kind of action, for predicting cancellations.
+    The counts of all pages are stored as a map; the features are columns of it."""
+    out = out or fresh_path(spark, "listener_actions")
+    load.load_replace(music.page_counts(_log(spark, root)), out)
+    return music.listener_features(spark.read.parquet(out))

@@ -24,7 +24,7 @@ from starloom.functions.text import as_int, full_name, tokens
 from starloom.operators.ids import surrogate_key, unique_id
 from starloom.operators.joins import lookup_first
 from starloom.operators.keyed import keyed_lookup
-from starloom.operators.reshape import drop_missing_keys
+from starloom.operators.reshape import drop_missing_keys, map_to_columns
 from starloom.operators.windows import markers_at_or_after
 
 PLAY_PAGE = "NextSong"
@@ -442,3 +442,28 @@ def busiest_session(playlist: DataFrame, user_id: int) -> DataFrame:
     return (playlist.where(F.col("user_id") == user_id).groupBy("session_id")
             .agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.col("n").desc(), F.col("session_id").asc()).limit(1))
+
+
+# ------------------------------------------------------------- features
+
+FEATURE_PAGES = {
+    "plays": "NextSong", "thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playlist_adds": "Add to Playlist",
+    "friend_adds": "Add Friend", "adverts": "Roll Advert", "help_visits": "Help", "errors": "Error",
+    "upgrades": "Submit Upgrade", "downgrades": "Submit Downgrade"}
+CANCELLED_PAGE = "Cancellation Confirmation"
+
+
+def page_counts(log: DataFrame) -> DataFrame:
+    """``(user_id, pages, sessions)``: per identified user a map from page to row count."""
+    rows = known(log).dropDuplicates(LOG_KEY).groupBy("userId", "sessionId", "page").agg(F.count(F.lit(1)).alias("n"))
+    sessions = rows.groupBy("userId").agg(F.count_distinct("sessionId").alias("sessions"))
+    pages = (rows.groupBy("userId", "page").agg(F.sum("n").alias("n"))
+             .groupBy("userId").agg(F.map_from_entries(F.collect_list(F.struct("page", "n"))).alias("pages")))
+    return pages.join(sessions, "userId").select(F.col("userId").alias("user_id"), "pages", "sessions")
+
+
+def listener_features(counts: DataFrame) -> DataFrame:
+    """A column per kind of action, 0 where the user has none, and whether the user cancelled."""
+    wide = map_to_columns(counts, "pages", [*FEATURE_PAGES.values(), CANCELLED_PAGE], keep=["user_id", "sessions"])
+    return wide.select("user_id", *[F.coalesce(F.col(p), F.lit(0)).cast("bigint").alias(c) for c, p in FEATURE_PAGES.items()],
+                       "sessions", F.col(CANCELLED_PAGE).isNotNull().alias("cancelled"))

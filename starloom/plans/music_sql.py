@@ -323,3 +323,22 @@ chart AS (SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY plays
 SELECT a.*, b.place AS previous_place
 FROM chart a LEFT JOIN chart b ON a.artist = b.artist AND a.song = b.song AND b.week = a.week - 7
 """
+
+LISTENER_CUBE_SQL = """
+SELECT CASE GROUPING(day, level, gender) WHEN 7 THEN 'total' WHEN 3 THEN 'day' WHEN 5 THEN 'level' WHEN 6 THEN 'gender'
+            WHEN 1 THEN 'day_level' WHEN 2 THEN 'day_gender' WHEN 4 THEN 'level_gender' ELSE 'day_level_gender' END AS grouping,
+       day, level, gender, COUNT(DISTINCT userId) AS listeners
+FROM (SELECT CAST(epoch_ms(ts) AS DATE) AS day, level, gender, userId FROM listen_log
+      WHERE page = 'NextSong' AND userId <> '')
+GROUP BY CUBE (day, level, gender)
+"""
+
+LISTENER_FEATURES_SQL = """
+SELECT userId AS user_id, COUNT(*) FILTER (page = 'NextSong') AS plays, COUNT(*) FILTER (page = 'Thumbs Up') AS thumbs_up,
+       COUNT(*) FILTER (page = 'Thumbs Down') AS thumbs_down, COUNT(*) FILTER (page = 'Add to Playlist') AS playlist_adds,
+       COUNT(*) FILTER (page = 'Add Friend') AS friend_adds, COUNT(*) FILTER (page = 'Roll Advert') AS adverts,
+       COUNT(*) FILTER (page = 'Help') AS help_visits, COUNT(*) FILTER (page = 'Error') AS errors,
+       COUNT(*) FILTER (page = 'Submit Upgrade') AS upgrades, COUNT(*) FILTER (page = 'Submit Downgrade') AS downgrades,
+       COUNT(DISTINCT sessionId) AS sessions, bool_or(page = 'Cancellation Confirmation') AS cancelled
+FROM (SELECT DISTINCT * FROM listen_log WHERE userId <> '') GROUP BY userId
+"""

@@ -55,3 +55,34 @@ def term_index(docs: DataFrame, id_col: str, text_col: str,
                 .where(~F.col("term").isin(stop)))
     return (exploded.groupBy("term", id_col)
             .agg(F.array_sort(F.collect_list(F.col("position").cast("int"))).alias("positions")))
+
+
+def phrase_hits(phrases: DataFrame, phrase: str, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(phrase, id, text)`` for every document that holds the phrase's words next to
+    each other and in order, case aside.
+
+    Each phrase is looked up by its rarest pair of neighbouring words (by its word, if
+    it has one), so frequent words do not gather their documents.  The few documents
+    that share the pair are then compared with the whole phrase.
+    """
+    def indexed(df: DataFrame, col: str) -> DataFrame:
+        words = tokens(col, lowercase=True)
+        line = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+        return df.withColumn("__words", words).withColumn("__line", line).where(F.size("__words") > 0)
+
+    pairs = F.transform(F.sequence(F.lit(0), F.size("__words") - 2),
+                        lambda i: F.concat_ws(" ", F.get("__words", i), F.get("__words", i + 1)))
+    pairs = F.when(F.size("__words") > 1, pairs).otherwise(F.array().cast("array<string>"))
+    held = indexed(docs.select(id_col, text_col).distinct(), text_col)
+    held = held.select(id_col, text_col, F.col("__line").alias("__text"),
+                       F.explode(F.array_distinct(F.concat("__words", pairs))).alias("__term"))
+    asked = indexed(phrases.select(phrase).distinct(), phrase)
+    asked = asked.select(phrase, "__line", F.explode(F.when(F.size("__words") > 1, pairs).otherwise(F.col("__words"))).alias("__term"))
+    asked_terms = asked.select("__term").distinct()
+    found = held.join(asked_terms, "__term", "left_semi")
+    documents = found.groupBy("__term").agg(F.count(F.lit(1)).alias("__n"))
+    rarest = (asked.join(documents, "__term", "left").groupBy(phrase, "__line")
+              .agg(F.min(F.struct(F.coalesce("__n", F.lit(0)).alias("n"), "__term")).alias("r"))
+              .select(phrase, "__line", F.col("r.__term").alias("__term")))
+    return (rarest.join(found, "__term").where(F.col("__text").contains(F.col("__line")))
+            .select(phrase, id_col, text_col))

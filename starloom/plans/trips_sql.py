@@ -51,3 +51,12 @@ SELECT from_station_id AS station_id, from_station_name AS station_name FROM bik
 UNION
 SELECT to_station_id, to_station_name FROM bike_trips
 """
+
+BIKE_RELOCATIONS_SQL = """
+WITH t AS (SELECT DISTINCT ON (trip_id) trip_id, bikeid, start_time, from_station_id, to_station_id FROM bike_trips),
+m AS (SELECT *, LAG(to_station_id) OVER (PARTITION BY bikeid ORDER BY start_time, trip_id) AS left_at FROM t),
+e AS (SELECT left_at AS station_id, 1 AS taken, 0 AS brought FROM m WHERE left_at <> from_station_id
+      UNION ALL SELECT from_station_id, 0, 1 FROM m WHERE left_at <> from_station_id
+      UNION ALL SELECT from_station_id, 0, 0 FROM t UNION ALL SELECT to_station_id, 0, 0 FROM t)
+SELECT station_id, CAST(SUM(taken) AS BIGINT) AS taken, CAST(SUM(brought) AS BIGINT) AS brought FROM e GROUP BY station_id
+"""

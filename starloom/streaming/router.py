@@ -89,8 +89,9 @@ def file_batch(paths: RouterPaths, batch: DataFrame, batch_id: int) -> None:
     (typed_rows(records).repartition("type", *HOUR_COLUMNS).write.mode("overwrite")
      .partitionBy("type", *HOUR_COLUMNS).json(f"{paths.typed}/batch={batch_id}"))
     rejected_rows(records).write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
-    (records.select("sequence_number", "arrival_hour").write.mode("overwrite")
-     .partitionBy("arrival_hour").parquet(f"{paths.seen}/batch={batch_id}"))
+    # Sorted by hour, so that a later batch skips the hours that it does not touch.
+    (records.select("sequence_number", "arrival_hour").repartitionByRange("arrival_hour")
+     .sortWithinPartitions("arrival_hour").write.mode("overwrite").parquet(f"{paths.seen}/batch={batch_id}"))
     records.unpersist()
 
 

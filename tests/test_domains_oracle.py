@@ -27,6 +27,8 @@ CASES = [
     (weblog.access_log_csv_export, weblog_sql.ACCESS_LOG_CSV_EXPORT_SQL),
     (weblog.access_line_counts, weblog_sql.ACCESS_LINE_COUNTS_SQL),
     (text.term_index, text_sql.TERM_INDEX_SQL),
+    (text.unmatched_title_search, text_sql.UNMATCHED_TITLE_SEARCH_SQL),
+    (trips.bike_relocations, trips_sql.BIKE_RELOCATIONS_SQL),
     (incident.dim_forces, incident_sql.DIM_FORCES_SQL),
     (incident.force_contact_channels, incident_sql.FORCE_CONTACT_CHANNELS_SQL),
     (incident.outcome_delay, incident_sql.OUTCOME_DELAY_SQL),

@@ -43,6 +43,8 @@ CASES = [
     (jobs.users_upsert, sql.USERS_UPSERT_SQL),
     (jobs.users_insert_ignore, sql.USERS_INSERT_IGNORE_SQL),
     (jobs.log_stage_conform, sql.LOG_STAGE_CONFORM_SQL),
+    (jobs.listener_cube, sql.LISTENER_CUBE_SQL),
+    (jobs.listener_features, sql.LISTENER_FEATURES_SQL),
 ]
 
 
