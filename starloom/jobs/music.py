@@ -142,27 +142,24 @@ def event_csv_consolidate(spark: SparkSession, root: str, out: str | None = None
     return read_quoted_csv(spark, out, music.CONSOLIDATED_SCHEMA)
 
 
-def _write_session_tables(events: DataFrame, out: str, with_ts: bool) -> dict[str, DataFrame]:
+def _write_session_table(events: DataFrame, name: str, out: str, with_ts: bool) -> DataFrame:
+    """Write and read back one of the three keyed tables."""
     order_item = F.struct("ts", "userId") if with_ts else None
     order_user = F.struct("ts", "sessionId", "itemInSession") if with_ts else None
-    item = music.session_item(events, order_item)
-    playlist = music.session_playlist(events, order_user)
-    listeners = music.song_listeners(events, order_user)
-    return {
-        "songs_session": write_keyed(item, f"{out}/songs_session", ["session_id"],
-                                     ["item_in_session"]),
-        "songs_user": write_keyed(playlist, f"{out}/songs_user", ["user_id", "session_id"],
-                                  ["item_in_session"]),
-        "songs_history": write_keyed(listeners, f"{out}/songs_history", ["song_title"],
-                                     ["user_id"]),
-    }
+    rows, partition, clustering = {
+        "songs_session": (music.session_item(events, order_item), ["session_id"], ["item_in_session"]),
+        "songs_user": (music.session_playlist(events, order_user), ["user_id", "session_id"], ["item_in_session"]),
+        "songs_history": (music.song_listeners(events, order_user), ["song_title"], ["user_id"]),
+    }[name]
+    return write_keyed(rows, f"{out}/{name}", partition, clustering)
 
 
 def session_tables_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Consolidate the log into a CSV dataset, then load the three keyed tables from it."""
     out = out or fresh_path(spark, "session_tables")
     events = event_csv_consolidate(spark, root, f"{out}/event_datafile")
-    tables = _write_session_tables(events, out, with_ts=False)
+    tables = {name: _write_session_table(events, name, out, with_ts=False)
+              for name in ("songs_session", "songs_user", "songs_history")}
     counts = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
               for n, t in tables.items()]
     result = counts[0]
@@ -174,7 +171,7 @@ def session_tables_load(spark: SparkSession, root: str, out: str | None = None)
 def _keyed_from_log(spark: SparkSession, root: str, name: str, out: str | None) -> DataFrame:
     out = out or fresh_path(spark, "keyed")
     events = music.with_artist(_log(spark, root))
-    return _write_session_tables(events, out, with_ts=True)[name]
+    return _write_session_table(events, name, out, with_ts=True)
 
 
 def session_item(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -217,8 +214,8 @@ def log_load_period(spark: SparkSession, root: str, days: list[str] | None = Non
     out = out or fresh_path(spark, "log_by_day")
     wanted = [dt.date.fromisoformat(d) for d in days]
     log = _log(spark, root)
-    rows = (log.withColumn("load_day", file_day("file_name"))
-            .where(F.col("load_day").isin(wanted)))
+    names = [f"log_data/{d:%Y/%m}/{d}-events.json" for d in wanted]
+    rows = log.where(F.col("file_name").isin(names)).withColumn("load_day", file_day("file_name"))
     load.load_replace(rows.hint("rebalance", "load_day"), out, partition_by=["load_day"],
                       only_touched_partitions=True)
     cols = ["load_day"] + [c for c in log.columns]

@@ -38,7 +38,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without rows yet
+            raise
         return None
 
 

@@ -44,7 +44,7 @@ def sales_star(lineitem: DataFrame, orders: DataFrame, customer: DataFrame, nati
                     F.col("l_orderkey") == F.col("o_orderkey"))
             .join(customer.select("c_custkey", "c_nationkey", "c_mktsegment"),
                   F.col("o_custkey") == F.col("c_custkey"))
-            .join(F.broadcast(geo), F.col("c_nationkey") == F.col("n_nationkey"))
+            .join(geo, F.col("c_nationkey") == F.col("n_nationkey"))
             .join(part.select("p_partkey", "p_brand"), F.col("l_partkey") == F.col("p_partkey")))
     keep = [c for c in ["o_orderdate", "c_custkey", "c_mktsegment", "n_name", "r_name", "p_brand"]
             if c in wanted]

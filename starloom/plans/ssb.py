@@ -9,6 +9,8 @@ dimensions are left to the optimizer's size-checked broadcast decision.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,9 @@ def discount_revenue(lineorder: DataFrame, dwdate: DataFrame, year: int = 1997,
     """Sum of price x discount for one year's small, low-discount order lines."""
     days = dwdate.where(F.col("d_year") == year).select("d_datekey")
     lines = lineorder.where(F.col("lo_discount").between(*discounts)
-                            & (F.col("lo_quantity") < max_quantity))
+                            & (F.col("lo_quantity") < max_quantity)
+                            # says what the join with the days says, where the scan can use it
+                            & F.col("lo_orderdate").between(year * 10_000 + 101, year * 10_000 + 1231))
     return (lines.join(F.broadcast(days), F.col("lo_orderdate") == F.col("d_datekey"))
             .agg(F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).alias("revenue")))
 
@@ -75,7 +79,9 @@ def city_revenue(lineorder: DataFrame, customer: DataFrame, supplier: DataFrame,
     c = customer.where(F.col("c_city").isin(*cities)).select("c_custkey", "c_city")
     s = supplier.where(F.col("s_city").isin(*cities)).select("s_suppkey", "s_city")
     d = dwdate.where(F.col("d_yearmonth") == yearmonth).select("d_datekey", "d_year")
-    return (lineorder.join(F.broadcast(d), F.col("lo_orderdate") == F.col("d_datekey"))
+    month = int(dt.datetime.strptime(yearmonth, "%b%Y").strftime("%Y%m00"))
+    lines = lineorder.where(F.col("lo_orderdate").between(month + 1, month + 31))
+    return (lines.join(F.broadcast(d), F.col("lo_orderdate") == F.col("d_datekey"))
             .join(c, F.col("lo_custkey") == F.col("c_custkey"))
             .join(s, F.col("lo_suppkey") == F.col("s_suppkey"))
             .groupBy("c_city", "s_city", "d_year").agg(F.sum("lo_revenue").alias("revenue"))
