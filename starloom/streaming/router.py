@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.load import read_if_exists
+from starloom.session import default_buckets
 from starloom.sources.tables import SCHEMAS
 from starloom.streaming import feed
 
@@ -85,8 +86,10 @@ def first_deliveries(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
 def file_batch(paths: RouterPaths, batch: DataFrame, batch_id: int) -> None:
     """Write one batch's typed rows and rejects, then the numbers it filed."""
     records = first_deliveries(batch, batch_id, paths.seen).persist()
-    # Rows are clustered by their hour folder first: one file per folder.
-    (typed_rows(records).repartition("type", *HOUR_COLUMNS).write.mode("overwrite")
+    # Rows are clustered by their hour folder first: one file per folder, written by all
+    # cores (a stated number of tasks is not merged into few when the batch is small).
+    tasks = default_buckets(batch.sparkSession)
+    (typed_rows(records).repartition(tasks, "type", *HOUR_COLUMNS).write.mode("overwrite")
      .partitionBy("type", *HOUR_COLUMNS).json(f"{paths.typed}/batch={batch_id}"))
     rejected_rows(records).write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
     # Sorted by hour, so that a later batch skips the hours that it does not touch.
