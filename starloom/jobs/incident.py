@@ -17,7 +17,7 @@ from starloom.session import fresh_path, use_utc
 from starloom.sources.files import write_json
 from starloom.sources.json_paths import path_columns
 from starloom.sources.tables import Lake
-from starloom.streaming import dedup, feed, incremental, router
+from starloom.streaming import dedup, feed, incremental, router, status
 
 # A stream takes a single file only through a pattern; it matches a folder as well.
 FEED = "crime_feed.parque[t]"
@@ -304,3 +304,21 @@ def feed_path_staging(spark: SparkSession, root: str, out: str | None = None, co
                                   F.when(F.col("fits"), "staged").otherwise("rejected").alias("outcome")),
                       out, partition_by=["outcome"])
     return spark.read.parquet(out).where("outcome = 'staged'").select("sequence_number", "fields.*")
+
+
+# ------------------------------------------------------------- crime status
+
+def maintain_status(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take what has landed in ``folder`` into the stored status of every crime."""
+    use_utc(spark)
+    table = status.status_log(spark, f"{out}/status")
+    query = (router.read_feed(spark, folder, max_files_per_trigger, router.BATCH_BYTES).writeStream
+             .foreachBatch(lambda batch, number: table.add(status.status_changes(batch), number))
+             .option("checkpointLocation", f"{out}/_checkpoints/status").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return status.crime_status(table)
+
+
+def crime_status_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The latest outcome of every crime, kept current from the feed read as a stream."""
+    return maintain_status(spark, f"{root}/{FEED}", out or fresh_path(spark, "crime_status"))

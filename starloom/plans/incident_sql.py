@@ -214,3 +214,12 @@ SELECT id AS crime_id, latitude, longitude, force_id, neighborhood_id
 FROM p JOIN sides ON (y > latitude) <> (y2 > latitude) AND longitude < x + (x2 - x) * (latitude - y) / (y2 - y)
 GROUP BY ALL HAVING COUNT(*) % 2 = 1
 """
+
+CRIME_STATUS_STREAM_SQL = f"""
+WITH c AS ({STREAM_CRIMES_SQL}), o AS ({STREAM_OUTCOMES_SQL}),
+last AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY persistent_id
+                                      ORDER BY date DESC NULLS LAST, sequence_number DESC, position DESC) AS n FROM o)
+SELECT p.persistent_id, category_code AS status_code, category_name AS status_name, date AS status_date
+FROM (SELECT DISTINCT persistent_id FROM c WHERE persistent_id <> '') p
+LEFT JOIN last ON last.persistent_id = p.persistent_id AND n = 1
+"""

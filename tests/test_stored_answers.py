@@ -1,4 +1,5 @@
-"""Stored cubes, table comparison, phrase search, size quantiles and path staging.
+"""Stored cubes, histories and merged logs, table comparison, phrase search, size quantiles,
+path staging and layouts.
 
 All rows here are made up for the tests.
 """
@@ -10,16 +11,21 @@ import datetime as dt
 import json
 import random
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs import incident, weblog
 from starloom.operators import table_diff as comparison
 from starloom.operators.distinct_cube import DistinctCube
+from starloom.operators.history import HistoryTable
 from starloom.operators.table_diff import table_diff
 from starloom.plans.text import phrase_hits
+from starloom.sources.files import write_two_way
 from starloom.sources.tables import SCHEMAS
+from starloom.streaming import feed, status
 
 
 def test_cube_grows_by_a_day_and_unites_members(spark, tmp_path):
@@ -118,3 +124,64 @@ def test_documents_are_staged_by_path_or_rejected(spark, tmp_path):
     assert {r[0]: tuple(r)[1:] for r in got.collect()} == {i: fields for i, (_, fields) in good.items()}
     rejected = spark.read.parquet(out).where("outcome = 'rejected'").select("sequence_number", "data").collect()
     assert {tuple(r) for r in rejected} == {(r[0], r[4]) for r in rows if r[0] >= 10}
+
+
+def test_history_has_one_row_per_unbroken_run(spark, tmp_path):
+    rng = random.Random(8)
+    table = HistoryTable(spark, str(tmp_path))
+    want, runs = [], {}
+    for day in (dt.date(2017, 7, d) for d in range(1, 6)):
+        export = {i: (i, rng.choice(["a", "b", None])) for i in range(40) if rng.random() < 0.8}
+        for i, (row, start) in list(runs.items()):
+            if export.get(i) != row:
+                want.append((*row, start, day))
+                del runs[i]
+        runs |= {i: (row, day) for i, row in export.items() if i not in runs}
+        for _ in range(2):  # a load that is run again changes nothing
+            table.load(spark.createDataFrame([*export.values(), next(iter(export.values()))], "id int, name string"), "id", day)
+    want += [(*row, start, None) for row, start in runs.values()]
+    assert sorted(map(str, map(tuple, table.rows().collect()))) == sorted(map(str, want))
+
+
+def test_crime_status_does_not_depend_on_batches(spark, tmp_path):
+    rng = random.Random(9)
+    rows = []
+    for i in range(150):
+        person = rng.choice(["p1", "p2", "p3", "p4", "", None])
+        event = {"streamed_data_type": "crimes", "id": i, "persistent_id": person} if rng.random() < 0.3 else {
+            "streamed_data_type": "outcomes", "crime": {"persistent_id": person},
+            "outcomes": [{"date": rng.choice(["2020-01", "2020-02", None]), "category": {"code": f"c{i}-{j}", "name": "n"}}
+                         for j in range(rng.randint(0, 2))]}
+        rows.append((i, "s", "m", dt.datetime(2022, 3, 1), base64.b64encode(json.dumps(event).encode()).decode()))
+    whole = spark.createDataFrame(rows, SCHEMAS["crime_feed"])
+    crimes = {r.persistent_id for r in feed.stream_crimes(whole).collect() if r.persistent_id}
+    latest = {}
+    for r in feed.stream_outcomes(whole).collect():
+        place = (r.date or "", r.sequence_number, r.position)
+        latest[r.persistent_id] = max(latest.get(r.persistent_id, ((), None)), (place, r.category_code))
+    want = {p: latest.get(p, (None, None))[1] for p in crimes}
+    rng.shuffle(rows)
+    table = status.status_log(spark, str(tmp_path))
+    table.compact_every = 3
+    for number in range(8):
+        for _ in range(1 + number % 2):  # some batches are run twice
+            table.add(status.status_changes(spark.createDataFrame(rows[number * 20: number * 20 + 25], SCHEMAS["crime_feed"])), number)
+    assert {r.persistent_id: r.status_code for r in status.crime_status(table).collect()} == want
+    assert table.base.latest() == 5
+
+
+def test_two_way_layout_skips_files_for_either_column(spark, tmp_path):
+    rng = random.Random(10)
+    rows = [(int(rng.expovariate(0.001)), rng.random() ** 3, None if i % 50 == 0 else i) for i in range(20_000)]
+    table = spark.createDataFrame([*rows, (None, None, 1)], "a int, b double, c int")
+    write_two_way(table, str(tmp_path), "a", "b", files=64)
+    assert spark.read.parquet(str(tmp_path)).exceptAll(table).isEmpty() and spark.read.parquet(str(tmp_path)).count() == 20_001
+    groups = []
+    for file in Path(tmp_path).glob("*.parquet"):
+        footer = pq.ParquetFile(file).metadata
+        groups += [[footer.row_group(g).column(c).statistics for c in (0, 1)] for g in range(footer.num_row_groups)]
+    assert len(groups) > 40
+    for column in (0, 1):
+        middle = sorted(r[column] for r in rows)[len(rows) // 2]
+        read = sum(g[column].has_min_max and g[column].min <= middle <= g[column].max for g in groups)
+        assert read < len(groups) / 3
