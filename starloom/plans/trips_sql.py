@@ -40,6 +40,7 @@ FROM {_TRIPS} GROUP BY bikeid
 """
 
 TRIPS_CLUSTERED_WRITE_SQL = "SELECT * FROM bike_trips"
+TRIPS_TWO_WAY_WRITE_SQL = TRIPS_CLUSTERED_WRITE_SQL
 
 TRIPS_WITH_ORIGIN_SQL = f"""
 SELECT t.trip_id, t.start_time, t.from_station_id, s.city, s.dpcapacity
