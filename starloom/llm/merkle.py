@@ -8,22 +8,32 @@ from pyspark.sql import functions as F
 from starloom.llm.store import stored
 from starloom.sources.tables import read_table
 
-# Up to eight words with the white space around them, or white space alone.
-PHRASE = r"[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,8}|[\x20\x09-\x0D]++"
+WORD = r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+|[\x20\x09-\x0D]++"
+# One word in four, by its hash, gets this mark in front of it.
+MARK = "\u0000"
+# Up to three words, then all up to the next marked one, 28 at most.
+PHRASE = rf"(?:{WORD}){{1,3}}+(?:(?!{MARK})(?:{WORD})){{0,28}}+"
 AFTER_LINE = r"(?<=\n)"
 AFTER_BLANK_LINE = r"(?<=\n\n)"
 
 
 def digits(value: Column) -> Column:
-    return F.lpad(F.hex(value), 8, "0")
+    return F.lpad(F.hex(value), 6, "0")
 
 
 def phrase_leaves(text: Column) -> Column:
-    """Per paragraph the hashes of its phrases, each with its place in the paragraph,
-    so that a change to one paragraph touches no leaf of another."""
+    """Per paragraph the hashes of its phrases.
+
+    Phrases begin where the words say so, not at fixed places: a word put in or taken
+    out changes the leaves around it, and those after it stay as they are.
+    """
+    def marked(word: Column) -> Column:
+        return F.when(F.xxhash64(word).bitwiseAND(F.lit(3)) == 0, F.concat(F.lit(MARK), word)).otherwise(word)
+
     return F.transform(F.split(text, AFTER_LINE), lambda paragraph: F.transform(
-        F.regexp_extract_all(paragraph, F.lit(PHRASE), F.lit(0)),
-        lambda phrase, place: F.xxhash64(phrase, place).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")))
+        F.regexp_extract_all(F.array_join(F.transform(F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0)), marked), ""),
+                             F.lit(PHRASE), F.lit(0)),
+        lambda phrase: F.xxhash64(phrase).bitwiseAND(F.lit(0xFFFFFF)).cast("int")))
 
 
 def fingerprint(text: Column, leaves: Column) -> Column:
@@ -33,8 +43,8 @@ def fingerprint(text: Column, leaves: Column) -> Column:
     is the SHA-256 of its bytes, a section's that of its paragraphs' digests, the
     root that of the sections'.  Equal roots mean equal texts; below unequal
     roots, the branches that differ show where the texts do.  Below the root,
-    digests are cut to eight digits.  The leaves, phrases of up to eight words,
-    follow by paragraph.
+    digests are cut to eight digits.  The leaves, phrases of up to 31 words and
+    about six on average, follow by paragraph, six digits each.
     """
     sections = F.transform(F.split(text, AFTER_BLANK_LINE), lambda section: F.transform(
         F.split(section, AFTER_LINE), lambda paragraph: F.sha2(paragraph, 256)))
