@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.store import stored
@@ -13,7 +15,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 1024
-GOLDEN = 0.6180339887498949
+GOLDEN = Decimal("0.618033988749894848204587")
 CHUNK = 1 << 16
 CELLS = 4096
 
@@ -41,6 +43,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return rows.select("source", "source_size", F.least("cap", F.coalesce(reached * F.col("weight"), "cap")).alias("target"))
 
 
+def golden_point(n: Column) -> Column:
+    """The n-th multiple of the golden ratio, without its whole part.  Decimals keep the
+    points apart up to 10**13 of them, where doubles would let them fall together."""
+    return (n.cast("decimal(13,0)") * F.lit(GOLDEN) % 1).cast("double")
+
+
 def schedule(spark: SparkSession, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``(source, block, slot)``: the order in which the blocks of all sources are read.
 
@@ -58,7 +66,7 @@ def schedule(spark: SparkSession, targets: DataFrame, block_words: int = BLOCK_W
                           (so_far / total).alias("high"))
     count = blocks.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
     cells = owned.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))))
-    points = spark.range(3 * count).select(F.col("id").alias("slot"), (F.col("id") * GOLDEN % 1).alias("x"))
+    points = spark.range(3 * count).select(F.col("id").alias("slot"), golden_point(F.col("id")).alias("x"))
     given = (points.withColumn("cell", F.floor(F.col("x") * CELLS)).join(cells, "cell")
              .where("x >= low and x < high")
              .select("source", "blocks", "slot", F.floor(F.col("slot") / CHUNK).alias("chunk")))
