@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.buffers import U64, blocks, mix, word_hashes
-from starloom.llm.store import bound_batches, stored
+from starloom.llm.store import bound_batches, stored, stored_by
 from starloom.sources.tables import read_table
 
 END = U64(0x5DEECE66D)
@@ -196,18 +196,21 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts keys of a bucket together, and each bucket's range in it."""
-    bucket = (keys % U64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+    """The order that puts keys of a bucket together, ascending, and each bucket's range in it."""
+    order = np.argsort(keys)
+    bucket = (keys[order] % U64(buckets)).astype(np.int32)
+    together = np.argsort(bucket, kind="stable")
+    return order[together], np.searchsorted(bucket[together], np.arange(buckets + 1))
 
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Answer each part of a bucket with the totals over all parts for the keys it sent, in its order.
 
-    Counts come back as counts, the two shares of a context as its failure weight.
+    Counts come back as counts, negative to one of the parts that sent the key: that part
+    alone adds the arc's share to its context.  The two shares of a context come back as
+    its failure weight.
     """
-    keys = [unsqueezed(k.as_py(), U64) for k in table["keys"]]
+    keys = [np.cumsum(unsqueezed(k.as_py(), U64)) for k in table["keys"]]
     values = np.concatenate([unsqueezed(v.as_py(), np.float64).reshape(-1, len(k)) for k, v in zip(keys, table["values"])], axis=1)
     sizes = [len(k) for k in keys]
     flat = np.concatenate(keys)
@@ -218,6 +221,8 @@ def _add_up(table: pa.Table) -> pa.Table:
     total = totals[0] if len(totals) == 1 else failure_weight(*totals)
     answer = np.empty(len(flat))
     answer[order] = np.repeat(total, np.diff(np.append(first, len(flat))))
+    if len(totals) == 1:
+        answer[order[first]] *= -1
     seen = np.zeros(len(keys), dtype=np.int64)
     seen[0] = np.count_nonzero(totals[0])
     return pa.table({"part": table["part"], "kind": table["kind"], "bucket": table["bucket"], "seen": seen,
@@ -247,6 +252,7 @@ class Part:
         own = np.bincount(self.at, weights=self.train, minlength=len(self.words))
         self.counts = self.ask("c0", self.words, own)
         if self.counts is not None:
+            self.counts = abs(self.counts)
             self.model = Automaton(self.words, self.counts, total, distinct)
         self.climb()
 
@@ -277,22 +283,31 @@ class Part:
             counts = self.ask(f"c{length}", keys, own)
             if counts is None:
                 return
+            mine, counts = counts < 0, abs(counts)
             kept = counts >= LEAST_COUNT
             context_k, word_k, counts_k = context[kept], word[kept], counts[kept]
             if parents is not None:
                 suffixes = self.model.step(*parents)[1]
-            part_of_all = own[kept] / counts_k
+            mine = mine[kept]
             p = (counts_k - DISCOUNT) / context_counts[context_k]
             lower = 10 ** self.model.step(suffixes[context_k], word_k)[0]
-            weight = self.ask(f"w{length}", hashes, *[np.bincount(context_k, weights=part_of_all * x, minlength=len(hashes))
-                                                      for x in (p, lower)])
+            often = np.zeros(len(self.at), dtype=bool)
+            often[here + 1] = kept[which]
+            # A context matters where it gives a share, or where a text leaves it by its failure arc.
+            fails = context_at[:-1][(context_at[:-1] >= 0) & ~often[1:]]
+            matters = np.zeros(len(hashes), dtype=bool)
+            matters[fails] = matters[context_k[mine]] = True
+            shares = [np.bincount(context_k, weights=mine * x, minlength=len(hashes))[matters] for x in (p, lower)]
+            answer = self.ask(f"w{length}", hashes[matters], *shares)
             longer = kept & inner[word]
-            if weight is not None:
+            if answer is not None:
+                weight = np.zeros(len(hashes))
+                weight[matters] = answer
                 states = self.add_states(context_counts, suffixes, context_k, word_k, counts_k, weight, origin)
                 origin = states[context[longer]], word[longer]
             number = np.where(longer, np.cumsum(longer) - 1, -1)
-            context_at, often = np.full(len(self.at), -1), np.zeros(len(self.at), dtype=bool)
-            context_at[here + 1], often[here + 1] = number[which], kept[which]
+            context_at = np.full(len(self.at), -1)
+            context_at[here + 1] = number[which]
             hashes, context_counts = keys[longer], counts[longer]
             parents = suffixes[context[longer]], word[longer]
 
@@ -315,12 +330,12 @@ class Part:
         return states
 
     def requests(self, part: int) -> pa.Table:
-        """What is asked of each bucket."""
+        """What is asked of each bucket; keys go as steps from one to the next, which take less room."""
         rows = []
         for kind, (keys, values) in self.asked.items():
             order, ends = _by_bucket(keys, self.buckets)
             keys, values = keys[order], values[:, order].astype(np.float64)
-            rows += [(part, kind, b, squeezed(keys[lo:hi]), squeezed(values[:, lo:hi]))
+            rows += [(part, kind, b, squeezed(np.diff(keys[lo:hi], prepend=U64(0))), squeezed(values[:, lo:hi]))
                      for b, (lo, hi) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if lo < hi]
         return pa.Table.from_pylist([dict(zip(REQUEST.names, r)) for r in rows], schema=REQUEST)
 
@@ -356,9 +371,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text_col).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    parts = stored(spark, rows.mapInArrow(
+    parts = stored_by(spark, rows.mapInArrow(
         _pack, f"part long, doc_id array<{id_type}>, held_out array<boolean>, n_tokens array<long>, "
-               "words binary, tokens binary"), "parts")
+               "words binary, tokens binary"), "parts", "part")
     trained = F.aggregate(F.arrays_zip("held_out", "n_tokens"), F.lit(0).cast("long"),
                           lambda n, t: n + F.when(t["held_out"], 0).otherwise(t["n_tokens"]))
     n_parts, total = parts.agg(F.count("*"), F.coalesce(F.sum(trained), F.lit(0))).first()

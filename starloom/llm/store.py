@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.session import fresh_path
+from starloom.session import default_buckets, fresh_path, table_name
 
 BATCH_BYTES = 16 << 20
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -17,13 +20,30 @@ def stored(spark: SparkSession, df: DataFrame, name: str, last_use: bool = False
     nor depend on the executors that made it.  With ``last_use`` the shuffle files
     behind ``df`` are dropped as soon as it is written."""
     path = fresh_path(spark, name)
+    with dropped_shuffles(spark, last_use):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def dropped_shuffles(spark: SparkSession, drop: bool = True) -> Iterator[None]:
+    """With ``drop``, jobs inside remove their shuffle files once they are done."""
     before = spark.conf.get(DROP_SHUFFLES, "false")
-    spark.conf.set(DROP_SHUFFLES, str(last_use or before == "true").lower())
+    spark.conf.set(DROP_SHUFFLES, str(drop or before == "true").lower())
     try:
-        df.write.parquet(path)
+        yield
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_by(spark: SparkSession, df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``stored``, in buckets of ``key``: later steps that group or join by it
+    read the table in place instead of shuffling it each time."""
+    buckets, table = default_buckets(spark), table_name(name)
+    with dropped_shuffles(spark):
+        (df.repartition(buckets, key).write.bucketBy(buckets, key)
+         .option("path", fresh_path(spark, name)).saveAsTable(table))
+    return spark.table(table)
 
 
 def in_written_order(df: DataFrame) -> DataFrame:
