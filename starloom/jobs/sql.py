@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.listening import ListeningRuns
 from starloom.operators import sql
 from starloom.session import use_utc
 from starloom.sources.tables import Lake
@@ -57,6 +58,33 @@ def sql_with_functions(spark: SparkSession, root: str) -> DataFrame:
                                   FUNCTION_QUERY)
 
 
+RUNS_QUERY = """
+WITH plays AS (
+  SELECT DISTINCT userId, sessionId, itemInSession, ts FROM listen_log WHERE page = 'NextSong' AND userId <> ''
+), timed AS (SELECT userId, CAST(timestamp_millis(ts) AS DATE) AS day, ts FROM plays)
+SELECT * FROM listening_runs(TABLE(timed) PARTITION BY (userId, day) ORDER BY ts)
+"""
+
+
+def listening_runs(spark: SparkSession, root: str) -> DataFrame:
+    """How long known users listen in one go: per user and UTC day, each run of plays
+    whose starts lie at most 30 minutes apart, from a table function called in SQL."""
+    use_utc(spark)
+    return sql.sql_with_table_functions(spark, {"listen_log": Lake(spark, root).listen_log},
+                                        {"listening_runs": ListeningRuns}, RUNS_QUERY)
+
+
+LISTENING_RUNS_SQL = """
+WITH plays AS (SELECT DISTINCT userId, sessionId, itemInSession, ts FROM listen_log
+               WHERE page = 'NextSong' AND userId <> ''),
+timed AS (SELECT userId, CAST(epoch_ms(ts) AS DATE) AS day, ts FROM plays),
+cut AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= 1800000 THEN 0 ELSE 1 END AS fresh
+        FROM timed WINDOW w AS (PARTITION BY userId, day ORDER BY ts)),
+numbered AS (SELECT *, SUM(fresh) OVER (PARTITION BY userId, day ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM cut)
+SELECT userId, day, MIN(ts) AS started, MAX(ts) AS ended, COUNT(*) AS plays
+FROM numbered GROUP BY userId, day, run
+"""
+
 SQL_OVER_VIEWS_SQL = """
 WITH p AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'),
 u AS (SELECT userId, level, COUNT(*) AS plays, SUM(length) AS seconds FROM p

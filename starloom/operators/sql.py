@@ -9,6 +9,7 @@ worker, whole-stage code generation intact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame],
@@ -34,6 +35,20 @@ def register_functions(spark: SparkSession, definitions: list[str]) -> None:
         spark.sql(ddl)
 
 
+def sql_with_table_functions(spark: SparkSession, tables: dict[str, DataFrame],
+                             functions: dict[str, UserDefinedTableFunction], query: str,
+                             args: dict[str, object] | None = None) -> DataFrame:
+    """Register table functions written in Python, then call them from SQL.
+
+    For logic that SQL expressions cannot state.  A call such as ``f(TABLE(t) PARTITION BY
+    k ORDER BY x)`` hands the rows of each key to the function in order, as Arrow batches.
+    """
+    register_views(spark, tables)
+    for name, function in functions.items():
+        spark.udtf.register(name, function)
+    return spark.sql(query, args=args or {})
+
+
 def sql_with_functions(spark: SparkSession, tables: dict[str, DataFrame], definitions: list[str],
                        query: str, args: dict[str, object] | None = None) -> DataFrame:
     """Register user functions, then apply them to the tables from SQL."""

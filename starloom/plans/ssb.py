@@ -35,7 +35,7 @@ def stage_star(spark: SparkSession, tables: dict[str, DataFrame], out: str,
     for name, df in tables.items():
         export_csv(df.select(*[c.split()[0] for c in SCHEMAS[name].split(", ")]),
                    f"{out}/parts/{name}", sep="|", compression="gzip")
-        staged[name] = stage_csv(spark, f"{out}/parts/{name}", SCHEMAS[name], sep="|")
+        staged[name] = stage_csv(spark, f"{out}/parts/{name}", SCHEMAS[name], sep="|", line_breaks=False)
     stored = {
         "lineorder": write_clustered(staged["lineorder"], table_name("ssb_lineorder"),
                                      f"{out}/lineorder", "lo_partkey", "lo_orderdate", buckets),
