@@ -217,29 +217,41 @@ def _finite(c: Column) -> Column:
 def locate_crimes(stream_crimes: DataFrame, hoods: DataFrame, cell: float = 0.02) -> DataFrame:
     """Neighbourhoods whose boundary encloses each distinct crime position.
 
-    Both sides are cut into grid cells of ``cell`` degrees, so that a position
-    meets only the boundaries near it; then a ray to the east must cross the
-    boundary an odd number of times.
+    Grids of ``cell`` degrees, twice that, four times that and so on lie over the
+    map.  A boundary goes to the first grid whose cells are as wide as the
+    boundary, where it touches four cells at most, whatever its size; a position
+    goes to its cell in each grid that has boundaries.  So a position meets only
+    the boundaries near it; then a ray to the east must cross the boundary an odd
+    number of times.
     """
-    points = (stream_crimes.where(_finite(F.col("latitude")) & _finite(F.col("longitude")))
-              .select(F.col("id").alias("crime_id"), "latitude", "longitude").distinct()
-              .withColumn("cx", F.floor(F.col("longitude") / cell))
-              .withColumn("cy", F.floor(F.col("latitude") / cell)))
     ring = F.filter(F.transform("boundary", lambda p: F.struct(
         p["longitude"].try_cast("double").alias("x"), p["latitude"].try_cast("double").alias("y"))),
         lambda p: _finite(p["x"]) & _finite(p["y"]))
     ahead = F.concat(F.slice("ring", 2, F.greatest(F.size("ring"), F.lit(1))), F.slice("ring", 1, 1))
 
+    def ends(axis: str) -> tuple[Column, Column]:
+        values = F.transform("ring", lambda p: p[axis])
+        return F.array_min(values), F.array_max(values)
+
     def cells(axis: str) -> Column:
-        values = F.transform("ring", lambda p: F.floor(p[axis] / cell))
-        return F.explode(F.sequence(F.array_min(values), F.array_max(values)))
+        low, high = ends(axis)
+        return F.explode(F.sequence(F.floor(low / F.col("width")), F.floor(high / F.col("width"))))
 
+    extent = F.greatest(*[high - low for low, high in map(ends, "xy")])
+    width = cell * F.pow(F.lit(2.0), F.greatest(F.ceil(F.log2(extent / cell)), F.lit(0)))
     areas = (hoods.dropDuplicates(["force_id", "id"])
              .select("force_id", F.col("id").alias("neighborhood_id"), ring.alias("ring"))
              .withColumn("sides", F.zip_with("ring", ahead, lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
+             .where(F.size("ring") > 0).withColumn("width", F.coalesce(width, F.lit(cell)))
              .withColumn("cx", cells("x")).withColumn("cy", cells("y")).drop("ring"))
+    points = (stream_crimes.where(_finite(F.col("latitude")) & _finite(F.col("longitude")))
+              .select(F.col("id").alias("crime_id"), "latitude", "longitude").distinct()
+              .withColumn("widths", areas.agg(F.collect_set("width")).scalar())
+              .withColumn("width", F.explode("widths")).drop("widths")
+              .withColumn("cx", F.floor(F.col("longitude") / F.col("width")))
+              .withColumn("cy", F.floor(F.col("latitude") / F.col("width"))))
     x, y = F.col("longitude"), F.col("latitude")
     crossed = F.filter("sides", lambda s: ((s["a"]["y"] > y) != (s["b"]["y"] > y)) & (
         x < s["a"]["x"] + F.try_divide((s["b"]["x"] - s["a"]["x"]) * (y - s["a"]["y"]), s["b"]["y"] - s["a"]["y"])))
-    return (points.join(areas, ["cx", "cy"]).where(F.size(crossed) % 2 == 1)
+    return (points.join(areas, ["width", "cx", "cy"]).where(F.size(crossed) % 2 == 1)
             .select("crime_id", "latitude", "longitude", "force_id", "neighborhood_id"))
