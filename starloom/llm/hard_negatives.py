@@ -20,14 +20,17 @@ from starloom.session import default_buckets
 BITS = 4
 BLOCK = 1024
 GROUP = 4096
-PAGE = 1024
-TILE = 1024
-NONE = np.iinfo(np.int64).min
+PAGE = 64 << 20
+TILE = 512
+CROWD = 32
+NONE = -(1 << 62)
+FAR = 1 << 54
 PACKED_ARROW = pa.schema([(c, pa.binary()) for c in ("ids", "labels", "vectors", "low", "high")]
                          + [("first", pa.int64()), ("last", pa.int64()), ("width", pa.int32())])
 PACKED = ("ids binary, labels binary, vectors binary, low binary, high binary, first long, last long, width int")
-WINDOWS = "array<struct<at: long, positive_id: long, low: long, high: long>>"
-FOUND = "group long, at long, anchor_id long, positive_id long, positive_score long, vec_id long, score long"
+BEST = "group long, found binary, scores binary"
+ASKING = ["group", "ids", "labels", "vectors", "width", "positives", "positive_scores"]
+NEGATIVES = ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -91,131 +94,191 @@ def packed_blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
     return stored(rows.sparkSession, blocks.withColumn("block", F.monotonically_increasing_id()), name)
 
 
+class Block:
+    """Neighbouring rows with the bounds of their values and labels."""
+
+    def __init__(self, row: dict):
+        self.ids, self.labels = (np.frombuffer(row[c], np.int64) for c in ("ids", "labels"))
+        self.vectors, self.low, self.high = (np.frombuffer(row[c], np.int32) for c in ("vectors", "low", "high"))
+        self.vectors = self.vectors.reshape(len(self.ids), -1)
+        self.first, self.last, self.width = row["first"], row["last"], row["width"]
+        self.norm = np.square(self.vectors.astype(float)).sum(axis=1).max() ** 0.5
+
+
 class Anchors:
-    """A group of anchors and the windows in which each looks for rows.
+    """A group of anchors, each with as many windows of scores, and the best rows so far
+    of every window.
 
-    A window takes scores from ``low`` to ``high``; without a list of windows each
-    anchor has one that is open."""
+    The window of a positive takes scores from ``least`` per cent of the positive's up to
+    it.  Anchors without positives have one window that is open."""
 
-    def __init__(self, row: dict, same: bool):
-        self.same = same
+    def __init__(self, row: dict, same: bool, k: int, least: int):
+        self.same, self.k = same, k
         self.ids, self.labels = (np.frombuffer(row[c], np.int64) for c in ("ids", "labels"))
-        self.vectors = np.frombuffer(row["vectors"], np.int32).reshape(len(self.ids), -1).astype(float)
-        if row["windows"] is None:
-            self.at = np.arange(len(self.ids))
-            self.of = np.zeros(len(self.ids), dtype=np.int64)
-            self.low = np.full(len(self.ids), NONE + 1)
-            self.high = np.full(len(self.ids), np.iinfo(np.int64).max)
+        count = len(self.ids)
+        self.vectors = np.frombuffer(row["vectors"], np.int32).reshape(count, -1).astype(float)
+        self.norm = np.square(self.vectors).sum(axis=1).max() ** 0.5
+        if row["positives"] is None:
+            self.floor, self.high = np.full((count, 1), -FAR), np.full((count, 1), FAR)
         else:
-            windows = np.array(sorted(tuple(w.values()) for w in row["windows"]), dtype=np.int64).reshape(-1, 4)
-            self.at, self.of, self.low, self.high = windows.T
-
-    def hits(self, windows: np.ndarray, floor: np.ndarray, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray,
-             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(window, score, row)`` of rows that may be among the ``k`` best of a window."""
-        used, back = np.unique(self.at[windows], return_inverse=True)
-        scores = (self.vectors[used] @ vectors.T).astype(np.int64)
-        fits = (self.labels[used, None] == labels[None, :]) == self.same
-        fits &= self.ids[used, None] != ids[None, :]
-        scores = np.where(fits, scores, NONE)[back]
-        scores[(scores > self.high[windows, None]) | (scores < floor[windows, None])] = NONE
-        if scores.shape[1] > k:
-            least = np.partition(scores, -k, axis=1)[:, -k]
-            scores[scores < least[:, None]] = NONE
-        window, row = np.nonzero(scores > NONE)
-        return windows[window], scores[window, row], row
-
-    def needed(self, low: np.ndarray, high: np.ndarray, first: np.ndarray, last: np.ndarray, k: int) -> np.ndarray:
-        """Which windows may find rows in which blocks, from the blocks' bounds.  A window
-        need not look below the ``k``-th score that the group itself offers."""
+            high = np.frombuffer(row["positive_scores"], np.int64).reshape(count, -1)
+            known = np.where(high > NONE, high, 0)
+            floor = -(-known * least // 100)
+            usable = (high > NONE) & (floor <= high)
+            self.floor, self.high = np.where(usable, floor, FAR), np.where(usable, high, -FAR)
+        self.scores = np.full((self.floor.size, k), NONE)
+        self.found = np.zeros((self.floor.size, k), dtype=np.int64)
+
+    def search(self, blocks: list[Block]) -> None:
+        """Compare with the blocks, the most promising first, as far as their bounds and
+        the scores found so far leave a chance."""
+        low, high = (np.stack([getattr(b, c) for b in blocks]).astype(float) for c in ("low", "high"))
         up, down = np.maximum(self.vectors, 0), np.minimum(self.vectors, 0)
         most, least = up @ high.T + down @ low.T, up @ low.T + down @ high.T
-        floor = self.low.copy()
-        for i in range(0, len(self.at), TILE):
-            tile = np.arange(i, min(i + TILE, len(self.at)))
-            window, score, _ = self.hits(tile, self.low, self.ids, self.labels, self.vectors, k)
-            order = np.lexsort((-score, window))
-            window, score = window[order], score[order]
-            kth = np.flatnonzero(np.arange(len(window)) - np.searchsorted(window, window) == k - 1)
-            floor[window[kth]] = score[kth]
-        own = self.labels[:, None]
-        fits = (first <= own) & (own <= last) if self.same else (first != last) | (first != own)
-        return (most[self.at] >= floor[:, None]) & (least[self.at] <= self.high[:, None]) & fits[self.at]
-
-
-def _choose(batches: Iterator[pa.RecordBatch], same: bool, k: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of a group and a block of its page that must meet, with the windows concerned."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            group = Anchors(row, same)
-            zones = row["zones"]
-            low, high = (np.stack([np.frombuffer(z[c], np.int32) for z in zones]).astype(float) for c in ("low", "high"))
-            first, last = (np.array([z[c] for z in zones]) for c in ("first", "last"))
-            needed = group.needed(low, high, first, last, k)
-            at = np.flatnonzero(needed.any(axis=0))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([row["group"]] * len(at), pa.int64()), pa.array([row["page"]] * len(at), pa.int64()),
-                pa.array([zones[i]["block"] for i in at], pa.int64()),
-                pa.array([np.packbits(needed[:, i]).tobytes() for i in at], pa.binary())],
-                ["group", "page", "block", "asks"])
-
-
-def _search(batches: Iterator[pa.RecordBatch], same: bool, k: int) -> Iterator[pa.RecordBatch]:
-    """Walk through units of one group, which comes first, and the blocks it must read."""
-    group, number, best = None, None, None
-
-    def result() -> pa.RecordBatch:
-        window, score, found = best
-        at = group.at[window]
-        columns = (np.full(len(at), number), at, group.ids[at], group.of[window], group.high[window], found, score)
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                          ["group", "at", "anchor_id", "positive_id", "positive_score", "vec_id", "score"])
-
+        # sums below 2**24 are exact in single precision, whatever the order of addition
+        small = self.norm * max(b.norm for b in blocks) < 1 << 24
+        kind = np.float32 if small else np.float64
+        points = self.vectors.astype(kind)
+        for i in np.argsort(-most.max(axis=0)):
+            block = blocks[i]
+            one = block.first == block.last
+            fits = ((block.first <= self.labels) & (self.labels <= block.last) if self.same
+                    else ~(one & (self.labels == block.first)))
+            asks = np.flatnonzero(fits & (most[:, i] >= self.floor.min(axis=1)) & (least[:, i] <= self.high.max(axis=1)))
+            vectors = block.vectors.astype(kind)
+            for at in range(0, len(asks), TILE):
+                tile = asks[at: at + TILE]
+                self._read(tile, points[tile] @ vectors.T, block)
+
+    def _read(self, tile: np.ndarray, scores: np.ndarray, block: Block) -> None:
+        low, high = self.floor[tile].min(axis=1), self.high[tile].max(axis=1)
+        near = scores >= low.astype(scores.dtype)[:, None]
+        if high.min() < FAR:
+            near &= scores <= high.astype(scores.dtype)[:, None]
+        at = np.flatnonzero(near)
+        if len(at) > CROWD * len(tile):
+            at = np.flatnonzero(self._leaders(tile, scores, block))
+        anchor, row = np.divmod(at, len(block.ids))
+        score, anchor = scores.ravel()[at].astype(np.int64), tile[anchor]
+        fits = (self.labels[anchor] == block.labels[row]) == self.same
+        fits &= self.ids[anchor] != block.ids[row]
+        score, anchor, found = score[fits], anchor[fits], block.ids[row[fits]]
+        slots = self.floor.shape[1]
+        for slot in range(slots):
+            inside = (self.floor[anchor, slot] <= score) & (score <= self.high[anchor, slot])
+            self.add(anchor[inside] * slots + slot, score[inside], found[inside])
+
+    def _leaders(self, tile: np.ndarray, scores: np.ndarray, block: Block) -> np.ndarray:
+        """The ``k`` best rows of a block for each window, equal scores by id, where many fit."""
+        count = len(block.ids)
+        place = np.empty(count, dtype=np.int64)
+        place[np.argsort(-block.ids)] = np.arange(count)
+        fits = (self.labels[tile, None] == block.labels) == self.same
+        fits &= self.ids[tile, None] != block.ids
+        whole = scores.astype(np.int64)
+        keys, lowest = whole * count + place, np.iinfo(np.int64).min
+        leaders = np.zeros(scores.shape, dtype=bool)
+        for low, high in zip(self.floor[tile].T, self.high[tile].T):
+            inside = np.where(fits & (whole >= low[:, None]) & (whole <= high[:, None]), keys, lowest)
+            if count > self.k:
+                inside[inside < np.partition(inside, -self.k, axis=1)[:, -self.k, None]] = lowest
+            leaders |= inside > lowest
+        return leaders
+
+    def add(self, window: np.ndarray, score: np.ndarray, found: np.ndarray) -> None:
+        """Take rows into the best of their windows."""
+        if not len(window):
+            return
+        order = np.lexsort((found, -score, window))
+        touched, start, counts = np.unique(window[order], return_index=True, return_counts=True)
+        place = np.arange(len(order)) - np.repeat(start, counts)
+        line, used = np.repeat(np.arange(len(touched)), counts)[place < self.k], order[place < self.k]
+        scores = np.full((len(touched), self.k), NONE)
+        ids = np.zeros_like(scores)
+        scores[line, place[place < self.k]], ids[line, place[place < self.k]] = score[used], found[used]
+        self.merge(touched, scores, ids)
+
+    def merge(self, windows: np.ndarray, scores: np.ndarray, found: np.ndarray) -> None:
+        """Take ``k`` rows for each of the windows, of which some may be missing."""
+        scores, found = np.hstack([self.scores[windows], scores]), np.hstack([self.found[windows], found])
+        order = np.lexsort((found, -scores), axis=1)[:, :self.k]
+        self.scores[windows], self.found[windows] = (np.take_along_axis(c, order, axis=1) for c in (scores, found))
+        self.floor.ravel()[windows] = np.maximum(self.floor.ravel()[windows], self.scores[windows, -1])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(len(batch)):
-            row = batch.slice(i, 1).to_pylist()[0]
-            if row["asks"] is None:
-                if group:
-                    yield result()
-                group, number, best = Anchors(row, same), row["group"], [np.zeros(0, dtype=np.int64)] * 3
-                floor = group.low.copy()
-                continue
-            ids, labels = (np.frombuffer(row[c], np.int64) for c in ("ids", "labels"))
-            vectors = np.frombuffer(row["vectors"], np.int32).reshape(len(ids), -1).astype(float)
-            asks = np.flatnonzero(np.unpackbits(np.frombuffer(row["asks"], np.uint8), count=len(group.at)))
-            for j in range(0, len(asks), TILE):
-                window, score, at = group.hits(asks[j: j + TILE], floor, ids, labels, vectors, k)
-                if len(window):
-                    window, score, found = (np.concatenate(p) for p in zip(best, (window, score, ids[at])))
-                    order = np.lexsort((found, -score, window))
-                    window, score, found = window[order], score[order], found[order]
-                    place = np.arange(len(window)) - np.searchsorted(window, window)
-                    floor[window[place == k - 1]] = score[place == k - 1]
-                    best = [c[place < k] for c in (window, score, found)]
-    if group:
-        yield result()
-
-
-def best_in_windows(groups: DataFrame, blocks: DataFrame, same: bool, k: int) -> DataFrame:
-    """For every window of the ``groups`` the ``k`` best rows of the ``blocks``, of the
-    anchor's own label if ``same``, else of others."""
-    spark = groups.sparkSession
-    count = blocks.count()
-    pages = max(1, -(-count // PAGE), min(count, default_buckets(spark)))
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _best(group: int, anchors: Anchors) -> pa.RecordBatch:
+    values = ([group], [anchors.found.tobytes()], [anchors.scores.tobytes()])
+    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, (pa.int64(), pa.binary(), pa.binary()))],
+                                      ["group", "found", "scores"])
+
+
+def _search(batches: Iterator[pa.RecordBatch], same: bool, k: int, least: int) -> Iterator[pa.RecordBatch]:
+    """Hold the blocks of a page, which come first, and compare every group with them."""
+    page, blocks = None, []
+    for row in _rows(batches):
+        if row["page"] != page:
+            page, blocks = row["page"], []
+        if row["group"] is None:
+            blocks.append(Block(row))
+            continue
+        equal = [b for b in blocks if b.width == row["width"]]
+        if equal:
+            anchors = Anchors(row, same, k, least)
+            anchors.search(equal)
+            if (anchors.scores > NONE).any():
+                yield _best(row["group"], anchors)
+
+
+def _merged(batches: Iterator[pa.RecordBatch], same: bool, k: int, least: int) -> Iterator[pa.RecordBatch]:
+    """The best rows of each group, which comes first, over what all pages found."""
+    group, anchors = None, None
+    for row in _rows(batches):
+        if row["found"] is None:
+            if anchors:
+                yield _best(group, anchors)
+            group, anchors = row["group"], Anchors(row, same, k, least)
+            continue
+        scores, found = (np.frombuffer(row[c], np.int64).reshape(-1, k) for c in ("scores", "found"))
+        anchors.merge(np.arange(len(scores)), scores, found)
+    if anchors:
+        yield _best(group, anchors)
+
+
+def best_in_windows(groups: DataFrame, blocks: DataFrame, same: bool, k: int, least: int = 100) -> DataFrame:
+    """``(group, found, scores)``: for every window of the ``groups`` the ``k`` best rows of
+    the ``blocks``, of the anchor's own label if ``same``, else of others.
+
+    The blocks stay in pages of about ``PAGE`` bytes and the anchors, which are few, go to
+    every page, so that a vector moves once and not once for each group."""
+    size, count = blocks.agg(F.sum(F.length("vectors")), F.count(F.lit(1))).first()
+    pages = max(1, min(count, max(-(-(size or 0) // PAGE), default_buckets(groups.sparkSession))))
     paged = blocks.withColumn("page", F.pmod(F.xxhash64("block"), F.lit(pages)))
-    zones = paged.groupBy("page", "width").agg(F.collect_list(F.struct("block", "low", "high", "first", "last")).alias("zones"))
-    asking = groups.withColumn("page", F.explode(F.expr(f"sequence(0L, {pages - 1}L)")))
-    chosen = stored(spark, asking.join(zones, ["page", "width"])
-                    .select("group", "page", "ids", "labels", "vectors", "windows", "zones")
-                    .mapInArrow(lambda it: _choose(it, same, k), "group long, page long, block long, asks binary"), "chosen")
-    sent = ["group", "page", "asks", "ids", "labels", "vectors"]
-    read = chosen.join(blocks, "block").select(*sent)
-    heads = chosen.select("group", "page").distinct().join(groups, "group").withColumn("asks", F.lit(None).cast("binary"))
-    found = (heads.select(*sent, "windows").unionByName(read, allowMissingColumns=True)
-             .repartition("group", "page").sortWithinPartitions("group", "page", F.asc_nulls_first("asks"))
-             .mapInArrow(lambda it: _search(it, same, k), FOUND))
-    order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    asking = groups.select(*ASKING, F.explode(F.expr(f"sequence(0L, {pages - 1}L)")).alias("page"))
+    parts = (paged.unionByName(asking, allowMissingColumns=True)
+             .repartition(pages, "page").sortWithinPartitions("page", F.asc_nulls_first("group"))
+             .mapInArrow(lambda it: _search(it, same, k, least), BEST))
+    return (groups.select(*ASKING).unionByName(parts, allowMissingColumns=True)
+            .repartition("group").sortWithinPartitions("group", F.asc_nulls_first("found"))
+            .mapInArrow(lambda it: _merged(it, same, k, least), BEST))
+
+
+def _listed(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Groups with their positives and negatives as one row per negative."""
+    for row in _rows(batches):
+        ids, positives, positive_scores, found, scores = (np.frombuffer(row[c], np.int64) for c in (
+            "ids", "positives", "positive_scores", "found", "scores"))
+        window, rank = np.nonzero(scores.reshape(-1, k) > NONE)
+        at = window * k + rank
+        columns = (ids[window // (len(positives) // len(ids))], positives[window], rank + 1, found[at],
+                   positive_scores[window], scores[at])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "rank" else pa.int64())
+                                          for n, c in zip(NEGATIVES, columns)], NEGATIVES)
 
 
 def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 5, least: int = 80,
@@ -249,15 +312,13 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
 
     blocks = packed_blocks(placed(rows), BLOCK, "blocks")
     groups = packed_blocks(placed(rows.where("asks")), GROUP, "anchors").withColumnRenamed("block", "group")
-    near = best_in_windows(groups.withColumn("windows", F.lit(None).cast(WINDOWS)), blocks, True, positives)
-    least_score = F.expr(f"(score * {least} + 99) div 100")
-    windows = (near.withColumn("low", least_score).where("low <= score").groupBy("group")
-               .agg(F.collect_list(F.struct("at", F.col("vec_id").alias("positive_id"), "low",
-                                            F.col("score").alias("high"))).alias("windows")))
-    asking = stored(spark, groups.join(windows, "group"), "windows")
-    return (best_in_windows(asking, blocks, False, negatives)
-            .select("anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
-                    F.col("score").alias("negative_score")))
+    groups = groups.withColumns({c: F.lit(None).cast("binary") for c in ("positives", "positive_scores")})
+    near = best_in_windows(groups, blocks, True, positives)
+    asking = stored(spark, groups.drop("positives", "positive_scores").join(near, "group").withColumnsRenamed(
+        {"found": "positives", "scores": "positive_scores"}), "positives")
+    best = best_in_windows(asking, blocks, False, negatives, least)
+    return asking.select("group", "ids", "positives", "positive_scores").join(best, "group").mapInArrow(
+        lambda it: _listed(it, negatives), ", ".join(f"{c} {'int' if c == 'rank' else 'long'}" for c in NEGATIVES))
 
 
 def quantized(vectors: DataFrame, steps: int = 256, vector_col: str = "embedding") -> DataFrame:

@@ -157,6 +157,19 @@ def test_hard_negatives_equal_full_comparison(spark, monkeypatch, spread):
     assert not hard_negatives(table.limit(0), F.lit(True)).collect()
 
 
+def test_search_moves_each_vector_once_however_many_anchor_groups(spark, monkeypatch):
+    monkeypatch.setattr(mining, "GROUP", 2)
+    table = spark.range(600).selectExpr("id vec_id", "id % 3 label", "array(double(id % 7), double(id % 11)) embedding")
+    frame, moved = type(table), []
+    original = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, *a, **k: moved.append(df) or original(df, *a, **k))
+    assert hard_negatives(table, F.col("vec_id") % 10 == 0).count()
+    searched = [df for df in moved if {"page", "vectors"} <= set(df.columns)]
+    assert len(searched) == 2
+    for df in searched:
+        assert df.where("block is not null").agg(F.sum(F.length("ids") / 8)).first()[0] == 600
+
+
 def test_quantized_rounds_down_and_drops_broken_vectors(spark):
     table = spark.createDataFrame([(1, [0.5, -0.001]), (2, [0.1, None]), (3, None), (4, [float("nan")])], "i int, embedding array<float>")
     assert [r.embedding for r in quantized(table).orderBy("i").collect()] == [[128.0, -1.0], None, None, None]
