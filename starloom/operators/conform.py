@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import blank_to_null
+from starloom.session import open_partitions
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,8 @@ def conform_to_tables(df: DataFrame, spec: dict[str, Field | Column],
     tidy = rows.select(F.when(ok, "staged").otherwise("rejected").alias("outcome"),
                        *[F.when(ok, F.col(n)).alias(n) for n in spec],
                        *[F.when(~ok, F.col(f"raw_{c}")).alias(f"raw_{c}") for c in df.columns])
-    tidy.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    with open_partitions(df.sparkSession):
+        tidy.write.mode("overwrite").partitionBy("outcome").parquet(out)
     stored = df.sparkSession.read.parquet(out)
     staged = stored.where(F.col("outcome") == "staged").select(
         *[F.col(n).cast(types[n]) for n in spec])
