@@ -11,7 +11,8 @@ from starloom.sources.tables import Lake
 
 # Views over the activity log, each built on the one before.
 LISTENING_VIEWS = {
-    "plays": "SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'",
+    "plays": ("SELECT DISTINCT userId, sessionId, itemInSession, ts, level, length FROM "
+              "(SELECT /*+ REPARTITION(userId, sessionId, itemInSession) */ * FROM listen_log WHERE page = 'NextSong')"),
     "known_plays": "SELECT * FROM plays WHERE userId IS NOT NULL AND userId <> ''",
     "plays_per_user_level": ("SELECT userId, level, COUNT(*) AS plays, SUM(length) AS seconds "
                              "FROM known_plays GROUP BY userId, level"),
