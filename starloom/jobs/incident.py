@@ -224,11 +224,16 @@ def drain_repeats(spark: SparkSession, folder: str, out: str, max_files_per_trig
     """Take what has landed in ``folder`` into the kept records stored under ``out``."""
     use_utc(spark)
     stream = router.read_feed(spark, folder, max_files_per_trigger, router.BATCH_BYTES)
-    query = (dedup.repeat_changes(stream).writeStream.format("parquet").option("path", f"{out}/changes")
+
+    def store(changes: DataFrame, _: int) -> None:
+        changes.where("first IS NOT NULL").write.mode("append").parquet(f"{out}/changes")
+
+    query = (dedup.repeat_changes(stream).writeStream.outputMode("update").foreachBatch(store)
              .option("checkpointLocation", f"{out}/_checkpoints/changes")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return dedup.kept_records(spark.read.schema(dedup.CHANGES).parquet(f"{out}/changes"))
+    stored = load.read_if_exists(spark, f"{out}/changes", dedup.CHANGES)
+    return dedup.kept_records(spark.createDataFrame([], dedup.CHANGES) if stored is None else stored)
 
 
 def stream_incremental_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

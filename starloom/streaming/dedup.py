@@ -4,92 +4,51 @@ A record is dropped when an earlier record with the same payload arrived at most
 ``horizon`` before it.  Time is cut into stretches as long as the horizon.  Inside a
 stretch every copy of a payload but the first has an earlier one near enough, so only
 the first can be kept, and only the latest copy of the stretch before decides on it.
-The state of a payload and stretch is therefore four numbers, however many copies there
-are.
+The state of a payload and stretch is therefore its first copy and one time, however many
+copies there are.
 
-A record that comes late can only turn kept records into dropped ones.  The stream
-reports a record when it is kept and again when that no longer holds; the current result
-is what was kept and not taken back.
+Both are a minimum and a maximum, so the stream is an aggregation that Spark keeps in its
+state store.  A record that comes late can only make the first copy earlier or the time
+later: the stream gives a payload and stretch again when records come to it, and all that
+it gave taken together is the current result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from starloom.streaming import feed
 
-CHANGES = "sequence_number bigint, arrival_time timestamp, payload string, kept boolean"
-STATE = "first_us long, first_number long, latest_before_us long, kept boolean"
+CHANGES = ("digest binary, stretch bigint, "
+           "first struct<arrival_time:timestamp, sequence_number:bigint, payload:string>, latest_before timestamp")
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-NEVER = -(1 << 62)
-
-
-class FirstOfStretch(StatefulProcessor):
-    """Follows the first copy of a payload in one stretch of time."""
-
-    def __init__(self, horizon_us: int):
-        self.horizon_us = horizon_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("first", STATE)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        first_us, number, before, was_kept = self.state.get() or (None, None, NEVER, False)
-        first = old = None if first_us is None else (first_us, number)
-        payload = None
-        for frame in rows:
-            earlier = frame["arrival_us"][frame["before"]]
-            if len(earlier):
-                before = max(before, int(earlier.max()))
-            own = frame[~frame["before"]]
-            if len(own):
-                row = own.sort_values(["arrival_us", "sequence_number"]).iloc[0]
-                place = int(row["arrival_us"]), int(row["sequence_number"])
-                if first is None or place < first:
-                    first, payload = place, row["payload"]
-        kept = first is not None and first[0] - before > self.horizon_us
-        self.state.update((*(first or (None, None)), before, kept))
-        changes = []
-        if was_kept and (not kept or first != old):
-            changes.append((old[1], old[0], None, False))
-        if kept and (not was_kept or first != old):
-            changes.append((first[1], first[0], payload, True))
-        if changes:
-            out = pd.DataFrame(changes, columns=["sequence_number", "arrival_time", "payload", "kept"])
-            out["arrival_time"] = pd.to_datetime(out["arrival_time"], unit="us", utc=True)
-            yield out
-
-    def close(self) -> None:
-        pass
 
 
 def repeat_changes(records: DataFrame, horizon_days: int = 7) -> DataFrame:
-    """A stream of raw feed records as changes to the set of kept ones.
+    """A stream of raw feed records as the first copy of each payload in each stretch, with
+    the latest arrival in the stretch before; for the update output mode.
 
     No record is dropped for being late, and one that is delivered again changes
-    nothing.  That is why no state expires: it grows by four numbers for every
-    payload and stretch, on disk.
+    nothing.  That is why no state expires: it grows by one copy of every payload
+    and stretch, on disk.
     """
-    spark = records.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    records.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     horizon_us = horizon_days * 86_400 * 1_000_000
-    rows = (feed.decode(records).where(F.col("route") != "bad")
-            .select("sequence_number", F.unix_micros("arrival_time").alias("arrival_us"), "payload",
-                    F.sha2("payload", 256).alias("digest"))
-            .withColumn("before", F.explode(F.array(F.lit(False), F.lit(True))))
-            .withColumn("stretch", F.floor(F.col("arrival_us") / horizon_us) + F.col("before").cast("long"))
-            .withColumn("payload", F.when(~F.col("before"), F.col("payload"))))
-    return rows.groupBy("digest", "stretch").transformWithStateInPandas(
-        FirstOfStretch(horizon_us), CHANGES, "Append", "None")
+    copy = F.struct("arrival_time", "sequence_number", "payload")
+    rows = (feed.decode(records).where((F.col("route") != "bad") & F.col("arrival_time").isNotNull())
+            .select(F.unhex(F.sha2("payload", 256)).alias("digest"), "arrival_time", copy.alias("copy"),
+                    F.floor(F.unix_micros("arrival_time") / horizon_us).alias("stretch"))
+            .withColumn("after", F.explode(F.array(F.lit(0), F.lit(1)))))
+    return (rows.groupBy("digest", (F.col("stretch") + F.col("after")).alias("stretch"))
+            .agg(F.min(F.when(F.col("after") == 0, F.col("copy"))).alias("first"),
+                 F.max(F.when(F.col("after") == 1, F.col("arrival_time"))).alias("latest_before")))
 
 
-def kept_records(changes: DataFrame) -> DataFrame:
+def kept_records(changes: DataFrame, horizon_days: int = 7) -> DataFrame:
     """The records that the stored changes leave kept."""
-    taken_back = changes.where("not kept").select("sequence_number")
-    return (changes.where("kept").join(taken_back, "sequence_number", "left_anti")
-            .select("sequence_number", "arrival_time", "payload"))
+    latest = (changes.where("first IS NOT NULL").groupBy("digest", "stretch")
+              .agg(F.min("first").alias("first"), F.max("latest_before").alias("latest_before")))
+    near = F.col("first.arrival_time") - F.col("latest_before") <= F.make_dt_interval(F.lit(horizon_days))
+    return (latest.where(F.col("latest_before").isNull() | ~near)
+            .select("first.sequence_number", "first.arrival_time", "first.payload"))

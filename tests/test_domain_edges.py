@@ -14,7 +14,7 @@ import pytest
 from starloom.jobs import incident as incident_jobs
 from starloom.plans import incident, music, rental, trips, weblog
 from starloom.sources.tables import SCHEMAS
-from starloom.streaming import feed, incremental, router
+from starloom.streaming import dedup, feed, incremental, router
 
 UTC = dt.timezone.utc
 
@@ -364,6 +364,14 @@ def test_streaming_repeats_equal_the_batch_rule_in_any_order(spark, seed):
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_streaming_repeats_call_no_python_for_each_payload(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="repeats-")
+    stream = router.read_feed(spark, landing + "/*")
+    plan = dedup.repeat_changes(stream)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
+    assert incident_jobs.drain_repeats(spark, landing + "/*", out).count() == 0
+
+
 def test_parse_job_writes_rejects_and_counts_them(spark):
     from starloom.jobs import weblog as weblog_jobs
     root = tempfile.mkdtemp(prefix="tables-")
