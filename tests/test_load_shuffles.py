@@ -30,6 +30,13 @@ def test_copies_are_dropped_where_rows_are_numbered(spark):
     assert sorted(map(tuple, got)) == [(i + 1, 49 - i, str(49 - i)) for i in range(50)]
 
 
+def test_numbered_and_loaded_tables_are_stored_compactly(spark, tmp_path):
+    rows = surrogate_key(spark.range(100).toDF("n"), "id", order=["n"])
+    load.load_replace(rows, str(tmp_path / "table"))
+    files = [*rows.inputFiles(), *spark.read.parquet(str(tmp_path / "table")).inputFiles()]
+    assert files and all(".zstd." in f for f in files)
+
+
 def test_open_partitions_holds_for_the_write_only(spark):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
