@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.jobs import music, sql
 from starloom.operators import load
 from starloom.operators.ids import surrogate_key
+from starloom.plans import music as plans
 from starloom.session import open_partitions
 
 
@@ -37,6 +38,18 @@ def test_numbered_and_loaded_tables_are_stored_compactly(spark, tmp_path):
     assert files and all(".zstd." in f for f in files)
 
 
+def test_plays_are_numbered_without_derived_columns(spark, sf0001, monkeypatch):
+    columns, number = [], plans.surrogate_key
+
+    def recorded(df, *args, **more):
+        columns.extend(df.columns)
+        return number(df, *args, **more)
+
+    monkeypatch.setattr(plans, "surrogate_key", recorded)
+    assert music.music_star_lookup_load(spark, sf0001).count()
+    assert "ts" in columns and not {"start_time", "session_id"} & set(columns)
+
+
 def test_open_partitions_holds_for_the_write_only(spark):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
