@@ -10,6 +10,7 @@ from starloom.operators import load
 from starloom.operators.ids import surrogate_key
 from starloom.plans import music as plans
 from starloom.session import open_partitions
+from starloom.sources.files import quarantine_corrupt
 
 
 @pytest.mark.parametrize("job", ["music_lake_etl", "music_star_hashed_load"])
@@ -50,6 +51,13 @@ def test_plays_are_numbered_without_derived_columns(spark, sf0001, monkeypatch):
     assert "ts" in columns and not {"start_time", "session_id"} & set(columns)
 
 
+def test_parsed_json_lines_are_stored_compactly(spark, tmp_path):
+    (tmp_path / "lines.json").write_text('{"n": 1}\n{"n": \n')
+    good, _ = quarantine_corrupt(spark, str(tmp_path / "lines.json"), "n int", str(tmp_path / "out"))
+    assert [tuple(r) for r in good.collect()] == [(1,)]
+    assert all(".zstd." in f for f in good.inputFiles())
+
+
 def test_open_partitions_holds_for_the_write_only(spark):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
