@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from starloom.jobs import music, sql
 from starloom.operators import load
 from starloom.operators.ids import surrogate_key
 from starloom.plans import music as plans
+from starloom.plans import rental
 from starloom.session import open_partitions
 from starloom.sources.files import quarantine_corrupt
 
@@ -69,3 +72,42 @@ def test_open_partitions_holds_for_the_write_only(spark):
 def test_views_carry_only_the_columns_that_are_asked_for(spark, sf0001):
     plan = sql.sql_over_views(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "userAgent" not in plan.split("Relation")[0]
+
+
+@pytest.fixture
+def store(spark):
+    """A small rental store whose tables count as too large to be broadcast."""
+    day = dt.datetime(2021, 5, 3)
+    tables = {
+        "payment": ([(1, 1, 1, 2.5, day), (2, 2, 2, 4.0, day), (3, 1, 3, 0.1, day), (4, 1, 1, 0.2, day)],
+                    "payment_id int, customer_id int, rental_id int, amount double, payment_date timestamp"),
+        "rental": ([(1, 1, 10), (2, 2, 10), (3, 1, 11)], "rental_id int, customer_id int, inventory_id int"),
+        "inventory": ([(10, 100, 1), (11, 101, 1)], "inventory_id int, film_id int, store_id int"),
+        "film": ([(100, "Ebb"), (101, "Flow")], "film_id int, title string"),
+        "customer": ([(1, 7), (2, 8)], "customer_id int, address_id int"),
+        "address": ([(7, "Oslo"), (8, "Bern")], "address_id int, city string")}
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield {t: spark.createDataFrame(rows, schema) for t, (rows, schema) in tables.items()}
+    spark.conf.set(name, before)
+
+
+def shuffles_above(df, column):
+    """How many shuffles the rows of the table that holds ``column`` go through."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    start = next(i for i, line in enumerate(lines) if "Scan" in line and column in line)
+    depth, found = len(lines[start]), 0
+    for line in reversed(lines[:start + 1]):
+        at = len(line) - len(line.lstrip(" :+-"))
+        if at < depth:
+            depth = at
+            found += line.lstrip(" :+-").startswith("Exchange")
+    return found
+
+
+def test_sales_are_shuffled_once_for_rental_and_item(spark, store):
+    fact = rental.fact_sales(store)
+    assert shuffles_above(fact, "amount") == 1
+    assert sorted(map(tuple, fact.collect())) == [
+        (20210503, 1, 100, 1, 0.2), (20210503, 1, 100, 1, 2.5), (20210503, 1, 101, 1, 0.1), (20210503, 2, 100, 1, 4.0)]
