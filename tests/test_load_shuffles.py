@@ -111,3 +111,10 @@ def test_sales_are_shuffled_once_for_rental_and_item(spark, store):
     assert shuffles_above(fact, "amount") == 1
     assert sorted(map(tuple, fact.collect())) == [
         (20210503, 1, 100, 1, 0.2), (20210503, 1, 100, 1, 2.5), (20210503, 1, 101, 1, 0.1), (20210503, 2, 100, 1, 4.0)]
+
+
+def test_revenue_report_shuffles_payments_by_rental_and_customer(spark, store):
+    report = rental.revenue_title_city_month(store)
+    assert shuffles_above(report, "amount") == 3  # the third one brings the groups together
+    assert sorted(map(tuple, report.collect())) == [
+        ("Ebb", "Bern", 5, 4.0), ("Ebb", "Oslo", 5, 2.7), ("Flow", "Oslo", 5, 0.1)]
