@@ -137,7 +137,8 @@ def _sorted_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 
 def _window_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Up to three blocks of neighbouring windows for each run, cut at fixed distances
-    from the anchor, so that runs which agree around it also agree in whole blocks."""
+    from the anchor, so that runs which agree around it also agree in whole blocks.
+    A block's core is the part that each of its windows would contain."""
     size = max(1, length * 64 // 200)
     third = (length - size) // 3 + 1
     for batch in batches:
@@ -156,13 +157,15 @@ def _window_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         first = np.flatnonzero(fresh)
         ends = np.append(first[1:], len(run))
         content = digest(at[first], at[ends - 1] + length)
+        core = offsets[run[first]] + anchor[run[first]] - block[first] * third
+        core = digest(core, core + length - third + 1)
         windows = pa.ListArray.from_arrays(pa.array(np.append(first, len(run)).astype(np.int32)),
                                            pa.array(digest(at, at + length).view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(content.view(np.int64)), batch.column("row").take(pa.array(run[first])),
              pa.array(batch.column("start").to_numpy()[run[first]] + position[first]),
-             batch.column("copies").take(pa.array(run[first])), windows],
-            ["content", "row", "start", "copies", "windows"])
+             batch.column("copies").take(pa.array(run[first])), pa.array(core.view(np.int64)), windows],
+            ["content", "row", "start", "copies", "core", "windows"])
 
 
 def _strip(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -204,7 +207,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     different surroundings, such as the edge of a passage that a third of the
     corpus quotes, would fill one task; blocks of its windows are spread by their
     digests and counted instead, then the single windows of one of each different
-    block, with the same result.
+    block, with the same result.  Blocks whose core occurs once hold no window that
+    repeats and are left out before that.
 
     Null and empty texts keep nothing and have no spans.  Rows are told apart by
     id and text together, so repeated and missing ids do no harm; a repeated row
@@ -239,12 +243,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                .mapInArrow(lambda it: _sorted_repeats(it, length), part))
     blocks = pieces.where(F.col("members") > group_limit).repartition("row", "start").mapInArrow(
         lambda it: _window_blocks(it, length),
-        "content long, row long, start long, copies long, windows array<long>")
+        "content long, row long, start long, copies long, core long, windows array<long>")
     contents = blocks.groupBy("content").agg(
-        F.count("*").alias("holders"), F.min(F.struct("row", "start", "copies", "windows")).alias("at"))
+        F.count("*").alias("holders"), F.min(F.struct("row", "start", "copies", "core", "windows")).alias("at"))
     by_block = (blocks.where("copies = 1").join(contents.where("holders > 1").select("content"), "content")
                 .select("row", "start", F.size("windows").alias("count")))
-    windows = (contents.select("holders", "at.*")
+    cores = contents.groupBy("at.core").count().where("count > 1").select("core")
+    windows = (contents.select("holders", "at.*").join(cores, "core")
                .select("holders", "row", "start", "copies", F.posexplode("windows").alias("at", "window")))
     twice = windows.groupBy("window").count().where("count > 1").select("window")
     by_window = (windows.where("copies = 1 AND holders = 1").join(twice, "window")
