@@ -118,3 +118,15 @@ def test_revenue_report_shuffles_payments_by_rental_and_customer(spark, store):
     assert shuffles_above(report, "amount") == 3  # the third one brings the groups together
     assert sorted(map(tuple, report.collect())) == [
         ("Ebb", "Bern", 5, 4.0), ("Ebb", "Oslo", 5, 2.7), ("Flow", "Oslo", 5, 0.1)]
+
+
+def test_log_is_staged_by_day_without_a_shuffle(spark, sf0001, monkeypatch):
+    staged, replace = {}, load.load_replace
+
+    def recorded(df, path, **more):
+        staged[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        replace(df, path, **more)
+
+    monkeypatch.setattr(load, "load_replace", recorded)
+    assert music.music_star_hashed_load(spark, sf0001).count()
+    assert "Repartition" not in staged["staging_events"] and "Rebalance" not in staged["staging_events"]
