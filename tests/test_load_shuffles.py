@@ -130,3 +130,19 @@ def test_log_is_staged_by_day_without_a_shuffle(spark, sf0001, monkeypatch):
     monkeypatch.setattr(load, "load_replace", recorded)
     assert music.music_star_hashed_load(spark, sf0001).count()
     assert "Repartition" not in staged["staging_events"] and "Rebalance" not in staged["staging_events"]
+
+
+def test_plays_meet_songs_without_titles(spark):
+    """Equal in two of three columns, or missing one, is no match."""
+    log = spark.createDataFrame(
+        [(1000 * i, "7", 1, i, "NextSong", artist, song, length, "free", "Oslo", "Opera")
+         for i, (artist, song, length) in enumerate([("A", "S", 1.5), ("A", "S", 2.5), (None, "S", 1.5), ("S", "A", 1.5)])],
+        "ts long, userId string, sessionId int, itemInSession int, page string, artist string, song string, "
+        "length double, level string, location string, userAgent string")
+    catalog = spark.createDataFrame([("s2", "S", "A", "a", 1.5), ("s1", "S", "A", "a", 1.5)],
+                                    "song_id string, title string, artist_name string, artist_id string, duration double")
+    fact = plans.plays_lookup(log, catalog)
+    assert [r[0] for r in fact.orderBy("songplay_id").select("song_id").collect()] == ["s1", None, None, None]
+    assert plans.plays_hashed(log, catalog).where("song_id IS NOT NULL").count() == 2
+    joins = [line for line in fact._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert any("song_key" in line for line in joins) and not any("title" in line for line in joins)
