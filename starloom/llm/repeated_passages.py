@@ -17,6 +17,11 @@ from starloom.sources.tables import read_table
 
 LENGTH = 200
 GROUP_LIMIT = 256
+BLOCKS = 6
+
+
+def _anchor_size(length: int) -> int:
+    return max(1, length * 64 // 200)
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -27,7 +32,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     Returns each run's anchor hash, hash of all its bytes, text, start and count
     of windows.
     """
-    size = max(1, length * 64 // 200)
+    size = _anchor_size(length)
     if len(data) < length:
         none = np.zeros(0, dtype=np.int64)
         return none.astype(U64), none.astype(U64), none, none, none
@@ -135,37 +140,62 @@ def _sorted_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield solve(held)
 
 
-def _window_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Up to three blocks of neighbouring windows for each run, cut at fixed distances
-    from the anchor, so that runs which agree around it also agree in whole blocks.
-    A block's core is the part that each of its windows would contain."""
-    size = max(1, length * 64 // 200)
-    third = (length - size) // 3 + 1
+def _with_distance(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Add how far each run's anchor lies behind the start of the run."""
+    size = _anchor_size(length)
     for batch in batches:
         data, offsets = column_bytes(batch.column("bytes"))
-        digest = SubstringHash(data)
-        counts = batch.column("count").to_numpy()
-        run, position = _windows(counts + length - size)
+        run, position = _windows(batch.column("count").to_numpy() + length - size)
         at = offsets[run] + position
-        hits = np.flatnonzero(digest(at, at + size).view(np.int64) == batch.column("anchor").to_numpy()[run])
-        anchor = position[hits[np.searchsorted(run[hits], np.arange(len(batch)))]]
-        run, position = _windows(counts)
-        at = offsets[run] + position
-        block = (anchor[run] - position) // third
+        hits = np.flatnonzero(SubstringHash(data)(at, at + size).view(np.int64)
+                              == batch.column("anchor").to_numpy()[run])
+        distance = position[hits[np.searchsorted(run[hits], np.arange(len(batch)))]]
+        yield batch.append_column("distance", pa.array(distance))
+
+
+def _cut_runs(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Cut runs into blocks of up to ``width`` neighbouring windows, at fixed distances
+    from the anchor, so that runs which agree around it also agree in whole blocks.
+    A block's new, longer anchor is the part that each of its windows would contain."""
+    for batch in batches:
+        data, offsets = column_bytes(batch.column("bytes"))
+        digest, raw = SubstringHash(data), data.tobytes()
+        run, position = _windows(batch.column("count").to_numpy())
+        distance = batch.column("distance").to_numpy()[run] - position
+        block = distance // width
         fresh = np.ones(len(run), dtype=bool)
         fresh[1:] = (run[1:] != run[:-1]) | (block[1:] != block[:-1])
         first = np.flatnonzero(fresh)
-        ends = np.append(first[1:], len(run))
-        content = digest(at[first], at[ends - 1] + length)
-        core = offsets[run[first]] + anchor[run[first]] - block[first] * third
-        core = digest(core, core + length - third + 1)
-        windows = pa.ListArray.from_arrays(pa.array(np.append(first, len(run)).astype(np.int32)),
-                                           pa.array(digest(at, at + length).view(np.int64)))
+        count = np.diff(np.append(first, len(run)))
+        run, position, distance, block = run[first], position[first], distance[first], block[first]
+        begin = offsets[run] + position
+        end = begin + count - 1 + length
+        core = begin + distance - block * width
+        rows = pa.array(run)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(content.view(np.int64)), batch.column("row").take(pa.array(run[first])),
-             pa.array(batch.column("start").to_numpy()[run[first]] + position[first]),
-             batch.column("copies").take(pa.array(run[first])), pa.array(core.view(np.int64)), windows],
-            ["content", "row", "start", "copies", "core", "windows"])
+            [pa.array(digest(core, core + length - width + 1).view(np.int64)),
+             pa.array(digest(begin, end).view(np.int64)), batch.column("row").take(rows),
+             pa.array(batch.column("start").to_numpy()[run] + position), pa.array(count.astype(np.int32)),
+             batch.column("copies").take(rows), pa.array(distance),
+             pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())],
+            ["anchor", "content", "row", "start", "count", "copies", "distance", "bytes"])
+
+
+def _split_crowded(crowded: DataFrame, length: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """Blocks of the runs of very common anchors: those that repeat as a whole, and one
+    of each different block whose longer anchor others share, with their number."""
+    blocks = crowded.repartition("row", "start").mapInArrow(
+        lambda it: _cut_runs(it, length, width),
+        "anchor long, content long, row long, start long, count int, copies long, distance long, bytes binary")
+    strings = stored(crowded.sparkSession, blocks.groupBy("anchor", "content").agg(
+        F.count("*").alias("holders"),
+        F.min(F.struct("row", "start", "count", "copies", "distance", "bytes")).alias("at")), "blocks")
+    whole = (blocks.where("copies = 1").join(strings.where("holders > 1").select("anchor", "content"),
+                                             ["anchor", "content"]).select("row", "start", "count"))
+    mixed = strings.groupBy("anchor").agg(F.count("*").alias("members")).where("members > 1")
+    return whole, strings.join(mixed, "anchor").select(
+        "anchor", "at.row", "at.start", "at.count", F.greatest("holders", "at.copies").alias("copies"),
+        "members", "at.bytes", "at.distance")
 
 
 def _strip(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -205,10 +235,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     left, texts that agree only in part around an anchor, is settled by sorting
     suffixes, an anchor at a time.  An anchor with more than ``group_limit``
     different surroundings, such as the edge of a passage that a third of the
-    corpus quotes, would fill one task; blocks of its windows are spread by their
-    digests and counted instead, then the single windows of one of each different
-    block, with the same result.  Blocks whose core occurs once hold no window that
-    repeats and are left out before that.
+    corpus quotes, would fill one task.  Its runs are cut into ``BLOCKS`` blocks with
+    longer anchors of their own, for which the same holds: most occur once, repeat as
+    a whole or are few enough to be sorted, and only what is left is cut again.
 
     Null and empty texts keep nothing and have no spans.  Rows are told apart by
     id and text together, so repeated and missing ids do no harm; a repeated row
@@ -238,24 +267,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         lambda it: _cut_out(it, length),
         "anchor long, row long, start long, count int, copies long, members long, bytes binary"), "pieces")
 
-    part = "row long, start long, count int"
-    by_sort = (pieces.where(F.col("members") <= group_limit).repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(lambda it: _sorted_repeats(it, length), part))
-    blocks = pieces.where(F.col("members") > group_limit).repartition("row", "start").mapInArrow(
-        lambda it: _window_blocks(it, length),
-        "content long, row long, start long, copies long, core long, windows array<long>")
-    contents = blocks.groupBy("content").agg(
-        F.count("*").alias("holders"), F.min(F.struct("row", "start", "copies", "core", "windows")).alias("at"))
-    by_block = (blocks.where("copies = 1").join(contents.where("holders > 1").select("content"), "content")
-                .select("row", "start", F.size("windows").alias("count")))
-    cores = contents.groupBy("at.core").count().where("count > 1").select("core")
-    windows = (contents.select("holders", "at.*").join(cores, "core")
-               .select("holders", "row", "start", "copies", F.posexplode("windows").alias("at", "window")))
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
-    by_window = (windows.where("copies = 1 AND holders = 1").join(twice, "window")
-                 .select("row", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("count")))
-    found = (whole.unionByName(by_sort).unionByName(by_block).unionByName(by_window)
-             .groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("runs")))
+    few = F.col("members") <= group_limit
+    repeats, groups = whole, pieces.where(few)
+    crowded = pieces.where(~few).mapInArrow(
+        lambda it: _with_distance(it, length), T.StructType(pieces.schema.fields).add("distance", "long"))
+    width = length - _anchor_size(length) + 1
+    while width > 1:
+        width = -(-width // BLOCKS)
+        whole, blocks = _split_crowded(crowded, length, width)
+        repeats = repeats.unionByName(whole)
+        groups = groups.unionByName(blocks.where(few).drop("distance"))
+        crowded = blocks.where(~few)
+    by_sort = groups.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        lambda it: _sorted_repeats(it, length), "row long, start long, count int")
+    found = repeats.unionByName(by_sort).groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     schema = T.StructType([texts.schema["doc"], *T.StructType.fromDDL(
         "n_bytes long, kept binary, spans array<struct<start: long, end: long>>").fields])
     return texts.join(found, "row", "left").select("doc", "text", "runs").mapInArrow(

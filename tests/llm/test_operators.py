@@ -130,15 +130,21 @@ def test_near_duplicates_compare_every_text_of_an_id(spark):
     assert len(found) == 8 and all(r.component_id == 1 for r in found)
 
 
+def without_repeats(texts: list[str | None], length: int) -> list[bytes]:
+    """What is left of each text, found by counting all of its strings."""
+    data = [(t or "").encode() for t in texts]
+    seen = Counter(t[p: p + length] for t in data for p in range(len(t) - length + 1))
+    left = []
+    for t in data:
+        gone = {q for p in range(len(t) - length + 1) if seen[t[p: p + length]] > 1 for q in range(p, p + length)}
+        left.append(bytes(b for q, b in enumerate(t) if q not in gone))
+    return left
+
+
 @pytest.mark.parametrize("limit", [256, 1])
 def test_repeated_passages_equal_brute_force(docs, nothing, limit):
     """With a limit of one every anchor goes the way of the very common ones."""
-    texts = [(t or "").encode() for _, t, _ in odd_texts()]
-    seen = Counter(t[p: p + 60] for t in texts for p in range(len(t) - 59))
-    expected = []
-    for (i, _, _), text in zip(odd_texts(), texts):
-        gone = {q for p in range(len(text) - 59) if seen[text[p: p + 60]] > 1 for q in range(p, p + 60)}
-        expected.append((str(i), bytes(b for q, b in enumerate(text) if q not in gone)))
+    expected = [(str(i), rest) for (i, _, _), rest in zip(odd_texts(), without_repeats([t for _, t, _ in odd_texts()], 60))]
     left = remove_repeated_passages(docs, length=60, group_limit=limit).select("doc.doc_id", "kept", "spans", "n_bytes")
     rows = left.collect()
     assert sorted((str(r.doc_id), bytes(r.kept)) for r in rows) == sorted(expected)
@@ -146,6 +152,26 @@ def test_repeated_passages_equal_brute_force(docs, nothing, limit):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def most_rows(plan) -> int:
+    """The largest number of rows that a step of an executed plan made."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return most_rows(plan.executedPlan())
+    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        return most_rows(plan.plan())
+    rows = plan.metrics().get("numOutputRows")
+    below = plan.children()
+    return max([rows.get().value() if rows.isDefined() else 0, *(most_rows(below.apply(i)) for i in range(below.size()))])
+
+
+def test_a_passage_that_all_texts_quote_makes_few_rows_a_text(spark):
+    rng = random.Random(5)
+    passage = prose(rng, 50)
+    texts = [f"{prose(rng, 10)} {passage} {prose(rng, 10)}" for _ in range(600)]
+    left = remove_repeated_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    assert {r.doc.doc_id: bytes(r.kept) for r in left.collect()} == dict(enumerate(without_repeats(texts, 200)))
+    assert most_rows(left._jdf.queryExecution().executedPlan()) < 20 * len(texts)
+
+
 def test_repeated_chunks_keep_the_first_copy(docs, nothing):
     found = sorted(remove_repeated_chunks(docs).collect(), key=lambda r: len(r.kept))
     assert [len(r.kept) > 0 for r in found if r.doc_id == 1] == [False, True]
